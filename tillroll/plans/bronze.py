@@ -21,6 +21,11 @@ STORE_SALES = {
     "ss_sold_date_sk": "date_id", "ss_quantity": "raw_quantity",
     "ss_net_paid": "raw_net_paid", "ss_net_profit": "raw_net_profit"}
 
+# The store sales job's bronze copy keeps every line column.
+STORE_SALES_RAW = {**STORE_SALES, "ss_promo_sk": "promo_id",
+                   "ss_list_price": "raw_unit_price",
+                   "ss_sales_price": "raw_sales_price"}
+
 WEB_SALES = {
     "ws_order_number": "order_id", "ws_item_sk": "item_id",
     "ws_bill_customer_sk": "customer_id", "ws_web_site_sk": "web_site_id",
@@ -49,11 +54,20 @@ SHOPPER = {
     "c_first_name": "first_name", "c_last_name": "last_name",
     "c_email_address": "email", "c_birth_country": "birth_country"}
 
+# The customer job's bronze copy also keeps the flag and review date.
+SHOPPER_RAW = {**SHOPPER, "c_preferred_cust_flag": "preferred_flag",
+               "c_last_review_date_sk": "last_review_date_id"}
+
 DEMOGRAPHICS = {
     "cd_demo_sk": "demo_sk", "cd_gender": "gender",
     "cd_marital_status": "marital_status",
     "cd_education_status": "education_status",
-    "cd_credit_rating": "credit_rating"}
+    "cd_credit_rating": "credit_rating",
+    "cd_purchase_estimate": "purchase_estimate", "cd_dep_count": "dep_count"}
+
+WEB_SALES_RAW = {**WEB_SALES, "ws_ship_customer_sk": "ship_customer_id",
+                 "ws_ship_mode_sk": "ship_mode_id", "ws_promo_sk": "promo_id",
+                 "ws_list_price": "raw_unit_price"}
 
 MAPPINGS = {"store_sales": STORE_SALES, "web_sales": WEB_SALES,
             "store_returns": STORE_RETURNS, "inventory": INVENTORY,
@@ -70,10 +84,33 @@ def ingest(raw: DataFrame, mapping: dict[str, str], limit: int | None = None,
     return stamp(out, "bronze", run_ts)
 
 
+class BronzeSources(Sources):
+    """Raw tables as landed in a bronze layer, under their source names.
+
+    Jobs that build silver from bronze read through this view, so their
+    silver logic is the same whether it starts from an extract or from the
+    bronze copy; tables not landed are read from the extract folder.
+    """
+
+    def __init__(self, wh: Warehouse, src: Sources,
+                 landed: dict[str, tuple[str, dict[str, str]]]):
+        super().__init__(src.spark, src.source_dir)
+        self.wh = wh
+        self.landed = landed
+
+    def table(self, name: str) -> DataFrame:
+        if name not in self.landed:
+            return super().table(name)
+        bronze_name, mapping = self.landed[name]
+        back = {dst: src_col for src_col, dst in mapping.items()}
+        return rename(self.wh.read("bronze", bronze_name), back)
+
+
 def land(wh: Warehouse, src: Sources, table: str, name: str | None = None,
+         mapping: dict[str, str] | None = None,
          run_ts: datetime | None = None, mode: str = "ignore"):
     """Ingest one raw table into the bronze layer and report its row count."""
-    df = ingest(src.table(table), MAPPINGS[table], run_ts=run_ts)
+    df = ingest(src.table(table), mapping or MAPPINGS[table], run_ts=run_ts)
     return wh.write(df, "bronze", name or table, mode)
 
 

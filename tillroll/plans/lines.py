@@ -43,22 +43,33 @@ def valid_sale(paid: str, quantity: str):
     return F.col(paid).isNotNull() & (F.col(quantity) > 0)
 
 
+# Column names of a store line in the raw extract and in the bronze layer.
+RAW_STORE_LINE = dict(
+    order_id="ss_ticket_number", item_id="ss_item_sk",
+    customer_key="ss_customer_sk", store_key="ss_store_sk",
+    promo_key="ss_promo_sk", date_key="ss_sold_date_sk",
+    quantity="ss_quantity", paid="ss_net_paid", profit="ss_net_profit")
+BRONZE_STORE_LINE = dict(
+    order_id="order_id", item_id="item_id", customer_key="customer_id",
+    store_key="store_id", date_key="date_id", quantity="raw_quantity",
+    paid="raw_net_paid", profit="raw_net_profit")
+
+
+def clean_lines(df: DataFrame, names: dict[str, str], src: Sources,
+                dated: bool = True) -> DataFrame:
+    """Clean sales lines from any frame whose columns ``names`` maps."""
+    kept = df.filter(valid_sale(names["paid"], names["quantity"]))
+    cols = [F.col(src_col).alias(dst) for dst, src_col in names.items()
+            if dst != "profit"]
+    cols.append(F.coalesce(F.col(names["profit"]),
+                           F.lit(0).cast("decimal(7,2)")).alias("profit"))
+    lines = kept.select(cols)
+    return attach_calendar(lines, src, "date_key") if dated else lines
+
+
 def store_lines(src: Sources, dated: bool = True) -> DataFrame:
     """Clean store lines with raw keys and exact money."""
-    ss = src.store_sales.filter(valid_sale("ss_net_paid", "ss_quantity"))
-    lines = ss.select(
-        F.col("ss_ticket_number").alias("order_id"),
-        F.col("ss_item_sk").alias("item_id"),
-        F.col("ss_customer_sk").alias("customer_key"),
-        F.col("ss_store_sk").alias("store_key"),
-        F.col("ss_promo_sk").alias("promo_key"),
-        F.col("ss_sold_date_sk").alias("date_key"),
-        F.col("ss_quantity").alias("quantity"),
-        F.col("ss_net_paid").alias("paid"),
-        F.coalesce(F.col("ss_net_profit"), F.lit(0).cast("decimal(7,2)"))
-        .alias("profit"),
-    )
-    return attach_calendar(lines, src, "date_key") if dated else lines
+    return clean_lines(src.store_sales, RAW_STORE_LINE, src, dated)
 
 
 def web_lines(src: Sources, dated: bool = True) -> DataFrame:
