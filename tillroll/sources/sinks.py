@@ -89,7 +89,9 @@ class Warehouse:
 
         ``ignore`` creates the table only if absent, so a rerun keeps a
         table already written; ``append`` adds rows; ``overwrite`` rebuilds
-        the table through a staging folder, so it may read its own target.
+        the table through a staging folder, so it may read its own target;
+        ``append_partition`` replaces only the partitions ``df`` holds, so
+        rewriting the same batch is idempotent.
         The count is observed during the write, without a second pass.
         """
         target = self.path(layer, name)
@@ -100,6 +102,16 @@ class Warehouse:
             self._write(df, staging, "overwrite", partition_by)
             staged = self.spark.read.parquet(staging)
             rows = self._write(staged, target, "overwrite", partition_by)
+        elif mode == "append_partition":
+            with_dynamic = self.spark.conf.get(
+                "spark.sql.sources.partitionOverwriteMode")
+            self.spark.conf.set("spark.sql.sources.partitionOverwriteMode",
+                                "dynamic")
+            try:
+                rows = self._write(df, target, "overwrite", partition_by)
+            finally:
+                self.spark.conf.set("spark.sql.sources.partitionOverwriteMode",
+                                    with_dynamic)
         else:
             rows = self._write(df, target,
                                "append" if mode == "append" else "overwrite",
