@@ -24,8 +24,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-OPEN_END = F.lit("9999-12-31").cast("date")
-DAY_ZERO = F.lit("1900-01-01").cast("date")
+def open_end() -> Column:
+    """The end date of a version that is still current."""
+    return F.lit("9999-12-31").cast("date")
+
+
+def _day_zero() -> Column:
+    return F.lit("1900-01-01").cast("date")
 
 
 def _null_safe_equal(cols: Sequence[str], other: str) -> Column:
@@ -72,7 +77,7 @@ def surrogate_key(key: str, valid_from: str = "valid_from") -> Column:
     fits.  Derived from data, never from row order.
     """
     return (F.col(key).cast("bigint") * F.lit(10_000_000)
-            + F.datediff(F.col(valid_from), DAY_ZERO).cast("bigint"))
+            + F.datediff(F.col(valid_from), _day_zero()).cast("bigint"))
 
 
 def with_intervals(v: DataFrame, key: str, closed: bool = False) -> DataFrame:
@@ -84,7 +89,7 @@ def with_intervals(v: DataFrame, key: str, closed: bool = False) -> DataFrame:
     """
     w = Window.partitionBy(key).orderBy("valid_from")
     nxt = F.lead("valid_from").over(w)
-    end = F.date_sub(nxt, 1) if closed else F.coalesce(nxt, OPEN_END)
+    end = F.date_sub(nxt, 1) if closed else F.coalesce(nxt, open_end())
     return (v.withColumn("_next", nxt).withColumn("valid_to", end)
             .withColumn("is_current", F.col("_next").isNull()).drop("_next"))
 
@@ -200,5 +205,5 @@ def snapshot_changes(history: DataFrame, snapshot: DataFrame, key: str,
         .otherwise(F.col("valid_to")).alias("valid_to"),
         (F.col("is_current") & F.col("_closing").isNull()).alias("is_current"))
     opened = changed.select(key, *tracked, d.alias("valid_from"),
-                            OPEN_END.alias("valid_to"), F.lit(True).alias("is_current"))
+                            open_end().alias("valid_to"), F.lit(True).alias("is_current"))
     return kept.unionByName(opened)

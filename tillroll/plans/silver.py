@@ -8,7 +8,7 @@ broadcast, growing ones are left to the planner.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions import labels as L
@@ -23,7 +23,10 @@ from tillroll.plans.lines import (
 from tillroll.plans.publish import run_warehouse
 from tillroll.sources.readers import Sources
 
-ZERO = F.lit(0).cast("bigint")
+
+
+def _zero() -> Column:
+    return F.lit(0).cast("bigint")
 
 
 # --------------------------------------------------------------- dimensions
@@ -247,8 +250,8 @@ def fct_sales_clean(bronze_sales: DataFrame, src: Sources) -> DataFrame:
     lines = attach_store(lines.withColumnRenamed("store_id", "store_key"), src)
     return lines.select(
         "order_id", "item_id",
-        F.coalesce("customer_id", ZERO).alias("customer_id"),
-        F.coalesce("store_key", ZERO).alias("store_id"),
+        F.coalesce("customer_id", _zero()).alias("customer_id"),
+        F.coalesce("store_key", _zero()).alias("store_id"),
         "store_name", "store_state", "order_date", "sales_year", "sales_month",
         F.col("raw_quantity").alias("quantity"),
         to_double("raw_net_paid").alias("net_revenue"),
@@ -276,8 +279,8 @@ def fct_web_sales_clean(bronze_web: DataFrame, src: Sources) -> DataFrame:
                    bounded=True)
     return lines.select(
         "order_id", "item_id",
-        F.coalesce("customer_id", ZERO).alias("customer_id"),
-        F.coalesce("web_site_id", ZERO).alias("web_site_id"),
+        F.coalesce("customer_id", _zero()).alias("customer_id"),
+        F.coalesce("web_site_id", _zero()).alias("web_site_id"),
         "sales_year", "sales_month", F.col("raw_quantity").alias("quantity"),
         to_double("raw_net_paid").alias("net_revenue"),
         to_double(F.coalesce("raw_net_profit", F.lit(0))).alias("net_profit"),
@@ -322,8 +325,8 @@ def sales_transactions(src: Sources) -> DataFrame:
     lines = attach_item(lines, src, L.UNCATEGORIZED, L.NO_BRAND)
     return lines.select(
         "order_id", "item_id", "product_name", "category", "brand",
-        F.coalesce("customer_key", ZERO).alias("customer_id"),
-        F.coalesce("store_key", ZERO).alias("store_id"),
+        F.coalesce("customer_key", _zero()).alias("customer_id"),
+        F.coalesce("store_key", _zero()).alias("store_id"),
         "store_name", "store_state", "sales_year", "sales_month",
         F.col("order_date").alias("sales_date"), "quantity",
         to_double("paid").alias("net_revenue"),
@@ -353,8 +356,8 @@ def clean_transactions(src: Sources) -> DataFrame:
     lines = store_lines(src, dated=False)
     return lines.select(
         "order_id", "item_id",
-        F.coalesce("customer_key", ZERO).alias("customer_id"),
-        F.coalesce("store_key", ZERO).alias("store_id"), "quantity",
+        F.coalesce("customer_key", _zero()).alias("customer_id"),
+        F.coalesce("store_key", _zero()).alias("store_id"), "quantity",
         to_double("paid").alias("net_revenue"),
         to_double("profit").alias("net_profit"))
 
@@ -372,7 +375,7 @@ FROM store_sales WHERE ss_net_paid IS NOT NULL AND ss_quantity > 0
 def omnichannel_sales_transactions(src: Sources) -> DataFrame:
     """Dated clean store and web lines stacked with a channel label."""
     cols = ["order_id", "item_id",
-            F.coalesce("customer_key", ZERO).alias("customer_id"),
+            F.coalesce("customer_key", _zero()).alias("customer_id"),
             "sales_year", "sales_month", "quantity",
             to_double("paid").alias("net_revenue"),
             to_double("profit").alias("net_profit")]
@@ -522,7 +525,7 @@ def returns_transactions(src: Sources) -> DataFrame:
     return sr.select(
         F.col("sr_ticket_number").alias("order_id"),
         F.col("sr_item_sk").alias("item_id"),
-        F.coalesce("sr_customer_sk", ZERO).alias("customer_id"),
+        F.coalesce("sr_customer_sk", _zero()).alias("customer_id"),
         F.coalesce(F.trim(F.concat(F.lit("Reason "),
                                    F.col("sr_reason_sk").cast("string"))),
                    F.lit(L.NOT_SPECIFIED)).alias("return_reason"),
