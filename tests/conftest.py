@@ -31,9 +31,8 @@ def mid_dir() -> str:
 
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
-    return os.path.join(os.path.dirname(data_root().rstrip("/")), "odd") \
-        if not os.path.isdir(os.path.join(data_root(), "odd")) \
-        else os.path.join(data_root(), "odd")
+    """Small tables with NULLs, repeated rows and repeated keys."""
+    return os.path.join(data_root(), "odd")
 
 
 @pytest.fixture(scope="session")
@@ -51,6 +50,10 @@ def spark():
     yield session
 
 
+def rows_of(df):
+    return [tuple(r) for r in df.collect()]
+
+
 def duck(sql: str, source_dir: str):
     """Run a DuckDB statement over the Parquet tables of ``source_dir``."""
     con = duckdb.connect()
