@@ -48,10 +48,12 @@ def test_upsert_updates_inserts_and_is_idempotent(spark, wh):
 
 
 def test_partition_rewrite_is_idempotent(spark, wh):
-    df = spark.createDataFrame([(1, "a", 0), (2, "b", 0)], "k bigint, v string, batch_id int")
-    for _ in range(2):
+    schema = "k bigint, v string, batch_id int"
+    first = spark.createDataFrame([(1, "a", 0), (2, "b", 0)], schema)
+    second = spark.createDataFrame([(3, "c", 1)], schema)
+    for df in (first, first, second, second):
         wh.write(df, "bronze", "log", "append_partition", partition_by=["batch_id"])
-    assert wh.read("bronze", "log").count() == 2
+    assert sorted(r.k for r in wh.read("bronze", "log").collect()) == [1, 2, 3]
 
 
 def test_tables_are_registered_for_sql(spark, wh):

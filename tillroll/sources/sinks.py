@@ -75,9 +75,11 @@ class Warehouse:
 
     # -- writes ---------------------------------------------------------
     def _write(self, df: DataFrame, path: str, mode: str,
-               partition_by: list[str] | None) -> int:
+               partition_by: list[str] | None,
+               options: dict[str, str] | None = None) -> int:
         obs = Observation()
-        writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode)
+        writer = (df.observe(obs, F.count(F.lit(1)).alias("rows")).write
+                  .mode(mode).options(**(options or {})))
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
@@ -103,15 +105,8 @@ class Warehouse:
             staged = self.spark.read.parquet(staging)
             rows = self._write(staged, target, "overwrite", partition_by)
         elif mode == "append_partition":
-            with_dynamic = self.spark.conf.get(
-                "spark.sql.sources.partitionOverwriteMode")
-            self.spark.conf.set("spark.sql.sources.partitionOverwriteMode",
-                                "dynamic")
-            try:
-                rows = self._write(df, target, "overwrite", partition_by)
-            finally:
-                self.spark.conf.set("spark.sql.sources.partitionOverwriteMode",
-                                    with_dynamic)
+            rows = self._write(df, target, "overwrite", partition_by,
+                               {"partitionOverwriteMode": "dynamic"})
         else:
             rows = self._write(df, target,
                                "append" if mode == "append" else "overwrite",

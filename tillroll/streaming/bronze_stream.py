@@ -12,7 +12,8 @@ from tillroll.streaming.common import read_stream, run_until_caught_up
 
 
 def start_bronze_stream(spark: SparkSession, source_dir: str, target: str,
-                        checkpoint: str, available_now: bool = True):
+                        checkpoint: str, available_now: bool = True,
+                        max_files_per_trigger: int | None = None):
     """Stream store sales lines into a bronze Parquet table.
 
     The file sink commits each micro-batch through its own log together with
@@ -20,7 +21,8 @@ def start_bronze_stream(spark: SparkSession, source_dir: str, target: str,
     even when the job stops and restarts mid-way.  ``_ingested_at`` is the
     time of the micro-batch that wrote the row.
     """
-    lines = rename(read_stream(spark, source_dir, "store_sales"), STORE_SALES)
+    lines = rename(read_stream(spark, source_dir, "store_sales",
+                               max_files_per_trigger), STORE_SALES)
     lines = lines.withColumn("_ingested_at", F.current_timestamp())
     writer = (lines.writeStream.format("parquet")
               .option("checkpointLocation", checkpoint).outputMode("append"))

@@ -28,7 +28,7 @@ def apply_changes(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
     rebuilt = scd.scd2_history(log.join(touched, KEY, "left_semi"), KEY, TRACKED)
     if wh.exists("silver", "customer_history"):
         kept = wh.read("silver", "customer_history").join(touched, KEY, "left_anti")
-        rebuilt = kept.unionByName(rebuilt)
+        rebuilt = kept.select(rebuilt.columns).unionByName(rebuilt)
     wh.write(rebuilt, "silver", "customer_history", "overwrite")
 
 

@@ -57,9 +57,9 @@ def apply_batch(wh: Warehouse, src: Sources, batch: DataFrame, batch_id: int
 
 
 def start_kpi_stream(spark: SparkSession, source_dir: str, wh: Warehouse,
-                     checkpoint: str):
+                     checkpoint: str, max_files_per_trigger: int | None = None):
     src = Sources(spark, source_dir)
-    lines = read_stream(spark, source_dir, "store_sales")
+    lines = read_stream(spark, source_dir, "store_sales", max_files_per_trigger)
     return (lines.writeStream.foreachBatch(
                 lambda df, bid: apply_batch(wh, src, df, bid))
             .option("checkpointLocation", checkpoint)
