@@ -22,8 +22,10 @@ def test_store_kpis_plan(spark, data_dir):
     assert "PythonUDF" not in text and "BatchEvalPython" not in text
     assert "CartesianProduct" not in text
     assert "BroadcastHashJoin" in text
-    assert "PushedFilters: [IsNotNull(ss_net_paid), IsNotNull(ss_quantity), " \
-           "GreaterThan(ss_quantity,0)" in text
+    pushed = text.split("PushedFilters:")[1].splitlines()[0]
+    for f in ("IsNotNull(ss_net_paid)", "GreaterThan(ss_quantity,0)",
+              "IsNotNull(ss_sold_date_sk)"):
+        assert f in pushed
     scan = text.split("ReadSchema:")[1].splitlines()[0]
     assert "ss_list_price" not in scan and "ss_promo_sk" not in scan
 
