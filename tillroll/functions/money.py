@@ -41,6 +41,17 @@ def money(c: str | Column, digits: int = 2) -> Column:
     return to_double(rounded(c, digits))
 
 
+def approx_distinct(c: str | Column, lg_k: int = 14) -> Column:
+    """Estimated distinct count from a mergeable HLL sketch.
+
+    Below a few thousand values the sketch keeps exact coupons, so small
+    groups come out exact; above that the relative error is about
+    ``1.04 / sqrt(2 ** lg_k)`` (0.8% at the default).  Sketches merge
+    map-side, so a group never gathers its values in one task.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col(c), lg_k))
+
+
 def ratio(num: str | Column, den: str | Column, scale: int = 1,
           digits: int | None = 2) -> Column:
     """``num / den * scale``; NULL when the divisor is zero or NULL.

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions import labels as L
-from tillroll.functions.money import money, ratio
+from tillroll.functions.money import approx_distinct, money, ratio
 from tillroll.plans import duck
 from tillroll.plans.publish import publish_gold
 from tillroll.plans.lines import (
@@ -178,7 +178,7 @@ def customer_ticket_spend(src: Sources) -> DataFrame:
 
 
 def mart_customer_segmentation(src: Sources, approximate: bool = False,
-                               rsd: float = 0.01) -> DataFrame:
+                               lg_k: int = 14) -> DataFrame:
     """Customers, store orders and spend per state and demographic segment.
 
     Customers without purchases are kept.  Customer counts come from the
@@ -187,11 +187,11 @@ def mart_customer_segmentation(src: Sources, approximate: bool = False,
     """
     customers = customer_segments(src)
     counted = customers.groupBy(*SEGMENT).agg(
-        (F.approx_count_distinct("c_customer_sk", rsd) if approximate
+        (approx_distinct("c_customer_sk", lg_k) if approximate
          else F.count(F.lit(1))).alias("total_customers"))
     spend = customer_ticket_spend(src)
     joined = spend.join(customers, spend.customer_key == customers.c_customer_sk)
-    orders = F.approx_count_distinct("order_id", rsd) if approximate \
+    orders = approx_distinct("order_id", lg_k) if approximate \
         else F.count_distinct("order_id")
     bought = joined.groupBy(*SEGMENT).agg(orders.alias("total_orders"),
                                           F.sum("spend").alias("spend"))
@@ -523,7 +523,7 @@ def mart_customer_segmentation_job(spark, source_dir):
 
 
 def approx_customer_segmentation_job(spark, source_dir):
-    """Segments with approximate distinct customers and orders (HyperLogLog++)."""
+    """Segments with approximate distinct customers and orders (HLL sketches)."""
     df = mart_customer_segmentation(Sources(spark, source_dir), approximate=True)
     return df.select(*SEGMENT, F.col("total_customers").alias("approx_customers"),
                      F.col("total_orders").alias("approx_orders"), "total_spend")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException, ParseException
 
-from tillroll.functions.money import money, to_double
+from tillroll.functions.money import approx_distinct, money, to_double
 from tillroll.operators.relational import STAMPS, cap, rename, run_timestamp, stamp
 from tillroll.plans import bronze, duck, etl, gold, kpis, metrics, silver
 from tillroll.plans.gold import STORE_GRAIN, STORE_KPI_LINES_SQL, store_month_lines
@@ -24,8 +24,8 @@ log = logging.getLogger(__name__)
 
 
 # ------------------------------------------------------- approximate KPIs
-def approx_store_sales_kpis(src: Sources, rsd: float = 0.01) -> DataFrame:
-    """Monthly store KPIs with a HyperLogLog++ estimate of distinct orders.
+def approx_store_sales_kpis(src: Sources, lg_k: int = 14) -> DataFrame:
+    """Monthly store KPIs with an HLL sketch estimate of distinct orders.
 
     Units and revenue stay exact.  The estimate needs a fixed-size sketch
     per group instead of a shuffle of every (group, ticket) pair, so it
@@ -34,7 +34,7 @@ def approx_store_sales_kpis(src: Sources, rsd: float = 0.01) -> DataFrame:
     agg = store_month_lines(src).groupBy(*STORE_GRAIN).agg(
         F.sum("quantity").cast("bigint").alias("total_units_sold"),
         F.sum("paid").alias("rev"),
-        F.approx_count_distinct("order_id", rsd).alias("approx_orders"))
+        approx_distinct("order_id", lg_k).alias("approx_orders"))
     return agg.select(*STORE_GRAIN, "total_units_sold",
                       money("rev").alias("total_revenue"), "approx_orders",
                       to_double(F.try_divide(F.col("rev"), F.col("approx_orders")))
