@@ -41,11 +41,39 @@ def relationships(child: DataFrame, parent: DataFrame, child_key: str,
             .join(keys, F.col(child_key) == F.col("_parent_key"), "left_anti"))
 
 
+WEIGHT = "_rows"
+
+
+def relationships_counted(child: DataFrame, parent: DataFrame, child_key: str,
+                          parent_key: str, bounded_parent: bool = False
+                          ) -> DataFrame:
+    """Orphan keys of ``child`` with the number of rows carrying each.
+
+    Child rows are counted per key first (map-side), so the anti join sees
+    one row per key instead of every row of a hot key.  The result's
+    ``_rows`` column weighs each key in a ``report``.
+    """
+    per_key = (child.filter(F.col(child_key).isNotNull())
+               .groupBy(child_key).agg(F.count(F.lit(1)).alias(WEIGHT)))
+    keys = parent.select(F.col(parent_key).alias("_parent_key"))
+    if bounded_parent:
+        keys = F.broadcast(keys)
+    return per_key.join(keys, F.col(child_key) == F.col("_parent_key"),
+                        "left_anti")
+
+
 def report(checks: Mapping[str, DataFrame], name_col: str = "check_name"
            ) -> DataFrame:
-    """One row per check: its name, failures and whether it passed."""
-    rows = [df.agg(F.count(F.lit(1)).alias("failures"))
-            .select(F.lit(name).alias(name_col), "failures")
+    """One row per check: its name, failures and whether it passed.
+
+    A violation frame with a ``_rows`` column counts that many rows per
+    violation; otherwise each row is one violation.
+    """
+    def failures(df: DataFrame):
+        n = F.sum(WEIGHT) if WEIGHT in df.columns else F.count(F.lit(1))
+        return F.coalesce(n, F.lit(0)).cast("bigint").alias("failures")
+
+    rows = [df.agg(failures(df)).select(F.lit(name).alias(name_col), "failures")
             for name, df in checks.items()]
     out = rows[0]
     for r in rows[1:]:

@@ -378,9 +378,10 @@ def dq_relationships(src: Sources) -> DataFrame:
     Lines are counted per key first (map-side), so the anti join sees one
     row per key instead of every line of the hot item.
     """
-    per_key = src.store_sales.groupBy(F.col("ss_item_sk").alias("item_key")).agg(
-        F.count(F.lit(1)).alias("row_count"))
-    return quality.relationships(per_key, src.item, "item_key", "i_item_sk")
+    orphans = quality.relationships_counted(src.store_sales, src.item,
+                                            "ss_item_sk", "i_item_sk")
+    return orphans.select(F.col("ss_item_sk").alias("item_key"),
+                          F.col(quality.WEIGHT).alias("row_count"))
 
 
 DQ_RELATIONSHIPS_SQL = """
@@ -399,12 +400,13 @@ def raw_checks(src: Sources) -> dict[str, DataFrame]:
             ss, ["ss_ticket_number", "ss_item_sk"]),
         "accepted_shopper_flag": quality.accepted_values(
             src.shopper, "c_preferred_cust_flag", ["Y", "N"]),
-        "rel_store_sales_item": quality.relationships(
+        "rel_store_sales_item": quality.relationships_counted(
             ss, src.item, "ss_item_sk", "i_item_sk"),
-        "rel_inventory_warehouse": quality.relationships(
-            src.inventory, src.warehouse, "inv_warehouse_sk", "w_warehouse_sk"),
-        "rel_store_sales_store": quality.relationships(
-            ss, src.store, "ss_store_sk", "s_store_sk"),
+        "rel_inventory_warehouse": quality.relationships_counted(
+            src.inventory, src.warehouse, "inv_warehouse_sk", "w_warehouse_sk",
+            bounded_parent=True),
+        "rel_store_sales_store": quality.relationships_counted(
+            ss, src.store, "ss_store_sk", "s_store_sk", bounded_parent=True),
     }
 
 

@@ -85,13 +85,20 @@ class Warehouse:
         writer.parquet(path)
         return int(obs.get["rows"])
 
+    @staticmethod
+    def _reads(df: DataFrame, target: str) -> bool:
+        """Whether ``df`` scans files below ``target``."""
+        prefix = target.rstrip("/") + "/"
+        return any(prefix in f for f in df.inputFiles())
+
     def write(self, df: DataFrame, layer: str, name: str, mode: str = "ignore",
               partition_by: list[str] | None = None) -> WriteResult:
         """Write ``df`` as a layer table and report its row count.
 
         ``ignore`` creates the table only if absent, so a rerun keeps a
         table already written; ``append`` adds rows; ``overwrite`` rebuilds
-        the table through a staging folder, so it may read its own target;
+        the table, through a staging folder when ``df`` reads its own
+        target;
         ``append_partition`` replaces only the partitions ``df`` holds, so
         rewriting the same batch is idempotent.
         The count is observed during the write, without a second pass.
@@ -99,7 +106,7 @@ class Warehouse:
         target = self.path(layer, name)
         if mode == "ignore" and self.exists(layer, name):
             return WriteResult(self.qualified(layer, name), False, None)
-        if mode == "overwrite":
+        if mode == "overwrite" and self._reads(df, target):
             staging = f"{self.root}/_staging/{layer}/{name}-{uuid.uuid4().hex[:8]}"
             self._write(df, staging, "overwrite", partition_by)
             staged = self.spark.read.parquet(staging)
