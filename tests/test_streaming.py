@@ -68,6 +68,6 @@ def test_customer_stream_equals_batch_history(spark, arriving):
     wh = Warehouse(spark, root)
     run_until_caught_up(start_customer_stream(spark, arriving, wh, f"{root}/cp",
                                               max_files_per_trigger=1))
-    streamed = wh.read("silver", "customer_history")
+    streamed = wh.read("silver", "customer_history").drop("_bucket")
     batch = customers.history(Sources(spark, arriving))
     assert sorted(rows_of(streamed), key=str) == sorted(rows_of(batch), key=str)

@@ -26,21 +26,30 @@ def check_schema(found: StructType, declared: StructType, name: str) -> None:
             f"declared {declared.simpleString()}")
 
 
+# Parquet paths whose file schema has been checked in this application.
+_CHECKED: set[tuple[str, str]] = set()
+
+
 def read_source(spark: SparkSession, source_dir: str, name: str,
                 fmt: str = "parquet", options: dict[str, str] | None = None
                 ) -> DataFrame:
     """Scan raw table ``name`` below ``source_dir`` and check its schema.
 
-    Parquet files carry their own schema, which must equal the declared one.
+    Parquet files carry their own schema, which must equal the declared one;
+    it is checked once per path and application, and later scans use the
+    declared schema directly, so planning reads no file footers again.
     CSV and other text formats are read with the declared schema in
     ``FAILFAST`` mode, so a malformed row stops the read.
     """
     declared = SCHEMAS[name]
     path = f"{source_dir.rstrip('/')}/{name}.{fmt}"
     if fmt == "parquet":
-        df = spark.read.options(**(options or {})).parquet(path)
-        check_schema(df.schema, declared, name)
-        return df
+        key = (spark.sparkContext.applicationId, path)
+        if key not in _CHECKED:
+            found = spark.read.options(**(options or {})).parquet(path).schema
+            check_schema(found, declared, name)
+            _CHECKED.add(key)
+        return spark.read.options(**(options or {})).schema(declared).parquet(path)
     reader = spark.read.schema(declared).option("mode", "FAILFAST")
     return reader.options(**(options or {})).format(fmt).load(path)
 

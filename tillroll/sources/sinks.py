@@ -10,6 +10,7 @@ concurrent writers.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from dataclasses import dataclass
 
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 
 LAYERS = ("bronze", "silver", "gold")
 
+log = logging.getLogger(__name__)
+
 
 @dataclass
 class WriteResult:
@@ -59,15 +62,27 @@ class Warehouse:
             f"USING parquet LOCATION '{self.path(layer, name)}'")
         self.spark.catalog.refreshTable(self.qualified(layer, name))
 
-    def _fs_exists(self, path: str) -> bool:
+    def _fs(self, path: str):
         jvm = self.spark.sparkContext._jvm
         hpath = jvm.org.apache.hadoop.fs.Path(path)
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        return hpath.getFileSystem(conf).exists(hpath)
+        return hpath.getFileSystem(conf), hpath
 
     def exists(self, layer: str, name: str) -> bool:
-        """A table exists once a write to it has committed."""
-        return self._fs_exists(f"{self.path(layer, name)}/_SUCCESS")
+        """A table exists once a write to it has committed.
+
+        A plain write commits a ``_SUCCESS`` marker.  A partition rewrite
+        moves finished partition folders into place only at commit, so a
+        visible partition folder means a committed write too.
+        """
+        fs, root = self._fs(self.path(layer, name))
+        if not fs.exists(root):
+            return False
+        if fs.exists(self._fs(f"{self.path(layer, name)}/_SUCCESS")[1]):
+            return True
+        return any("=" in st.getPath().getName()
+                   and not st.getPath().getName().startswith(".")
+                   for st in fs.listStatus(root))
 
     # -- reads ----------------------------------------------------------
     def read(self, layer: str, name: str) -> DataFrame:
@@ -106,19 +121,21 @@ class Warehouse:
         target = self.path(layer, name)
         if mode == "ignore" and self.exists(layer, name):
             return WriteResult(self.qualified(layer, name), False, None)
-        if mode == "overwrite" and self._reads(df, target):
+        dynamic = {"partitionOverwriteMode": "dynamic"} \
+            if mode == "append_partition" else None
+        if mode in ("overwrite", "append_partition") and self._reads(df, target):
             staging = f"{self.root}/_staging/{layer}/{name}-{uuid.uuid4().hex[:8]}"
-            self._write(df, staging, "overwrite", partition_by)
+            self._write(df, staging, "overwrite", None)
             staged = self.spark.read.parquet(staging)
-            rows = self._write(staged, target, "overwrite", partition_by)
+            rows = self._write(staged, target, "overwrite", partition_by, dynamic)
         elif mode == "append_partition":
-            rows = self._write(df, target, "overwrite", partition_by,
-                               {"partitionOverwriteMode": "dynamic"})
+            rows = self._write(df, target, "overwrite", partition_by, dynamic)
         else:
             rows = self._write(df, target,
                                "append" if mode == "append" else "overwrite",
                                partition_by)
         self.register(layer, name)
+        log.info("wrote %s rows to %s (%s)", rows, self.qualified(layer, name), mode)
         return WriteResult(self.qualified(layer, name), True, rows)
 
     def upsert(self, source: DataFrame, layer: str, name: str,

@@ -10,7 +10,7 @@ gathers an unbounded group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import scd
@@ -20,16 +20,37 @@ from tillroll.sources.sinks import Warehouse
 from tillroll.streaming.common import read_stream, run_until_caught_up
 
 
+BUCKETS = 64
+
+
+def key_bucket() -> Column:
+    """A stable bucket of the customer key, used to partition the change log."""
+    return F.pmod(F.xxhash64(F.col(KEY)), F.lit(BUCKETS)).cast("int")
+
+
 def apply_changes(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
-    wh.write(batch.withColumn("batch_id", F.lit(batch_id)), "bronze",
-             "customer_change_log", "append_partition", partition_by=["batch_id"])
-    touched = batch.select(KEY).distinct()
+    """Fold one micro-batch of changes into the log and the history.
+
+    The log is partitioned by key bucket and batch id: a replayed batch
+    rewrites exactly its own partitions, and rebuilding the touched keys
+    reads only their buckets.
+    """
+    logged = batch.withColumns({"_bucket": key_bucket(), "batch_id": F.lit(batch_id)})
+    wh.write(logged, "bronze", "customer_change_log", "append_partition",
+             partition_by=["_bucket", "batch_id"])
     log = wh.read("bronze", "customer_change_log")
-    rebuilt = scd.scd2_history(log.join(touched, KEY, "left_semi"), KEY, TRACKED)
+    touched = (log.filter(F.col("batch_id") == batch_id)
+               .select("_bucket", KEY).distinct())
+    log = log.join(touched, ["_bucket", KEY], "left_semi")
+    rebuilt = scd.scd2_history(log, KEY, TRACKED).withColumn("_bucket", key_bucket())
     if wh.exists("silver", "customer_history"):
-        kept = wh.read("silver", "customer_history").join(touched, KEY, "left_anti")
+        history = wh.read("silver", "customer_history")
+        kept = (history.join(touched.select("_bucket").distinct(), "_bucket", "left_semi")
+                .join(touched.select(KEY), KEY, "left_anti"))
         rebuilt = kept.select(rebuilt.columns).unionByName(rebuilt)
-    wh.write(rebuilt, "silver", "customer_history", "overwrite")
+    # Only the touched buckets are rewritten; the others stay as they are.
+    wh.write(rebuilt, "silver", "customer_history", "append_partition",
+             partition_by=["_bucket"])
 
 
 def start_customer_stream(spark: SparkSession, source_dir: str, wh: Warehouse,
@@ -48,4 +69,4 @@ def stream_customer_scd2_job(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = Warehouse(spark, root)
     run_until_caught_up(start_customer_stream(spark, source_dir, wh,
                                               f"{root}/_checkpoints/scd2"))
-    return wh.read("silver", "customer_history")
+    return wh.read("silver", "customer_history").drop("_bucket")

@@ -45,14 +45,24 @@ def kpis_from_partials(partials: DataFrame) -> DataFrame:
         ratio("prof", "rev", 100).alias("profit_margin_pct"))
 
 
+PARTIAL_PARTITIONS = ["sales_year", "sales_month", "batch_id"]
+
+
 def apply_batch(wh: Warehouse, src: Sources, batch: DataFrame, batch_id: int
                 ) -> None:
+    """Fold one micro-batch into the partials table and the mart.
+
+    Partials are partitioned by month and batch id: a replayed batch
+    rewrites exactly its own partitions, and recomputing the touched groups
+    reads only the touched months (the semi join prunes partitions).
+    """
     part = ticket_partials(batch, src).withColumn("batch_id", F.lit(batch_id))
     wh.write(part, "silver", "kpi_partials", "append_partition",
-             partition_by=["batch_id"])
-    touched = part.select(*STORE_GRAIN).distinct()
-    partials = wh.read("silver", "kpi_partials")
-    fresh = kpis_from_partials(partials.join(touched, STORE_GRAIN, "left_semi"))
+             partition_by=PARTIAL_PARTITIONS)
+    written = wh.read("silver", "kpi_partials")
+    touched = (written.filter(F.col("batch_id") == batch_id)
+               .select(*STORE_GRAIN).distinct())
+    fresh = kpis_from_partials(written.join(touched, STORE_GRAIN, "left_semi"))
     wh.upsert(fresh, "gold", "mart_store_sales_kpis", STORE_GRAIN)
 
 
