@@ -71,3 +71,15 @@ def test_mismatched_source_file_is_rejected(spark):
     pq.write_table(table, os.path.join(folder, "warehouse.parquet"))
     with pytest.raises(SchemaMismatch):
         read_source(spark, folder, "warehouse")
+
+
+def test_update_where_sees_the_old_row(spark):
+    from tillroll.operators.relational import update_where
+    df = spark.createDataFrame([(1, "a", 10), (2, "b", 20)], "k bigint, v string, n int")
+    out = update_where(df, "k = 1", {"n": "n + 1", "v": "CAST(n AS STRING)"})
+    assert sorted(rows_of(out)) == [(1, "10", 11), (2, "b", 20)]
+
+
+def test_create_table_from_rows(spark, wh):
+    wh.create_table([(1, "a")], "k bigint, v string", "silver", "small")
+    assert rows_of(wh.read("silver", "small")) == [(1, "a")]

@@ -51,6 +51,19 @@ def impute(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
                            for c, v in defaults.items()})
 
 
+def update_where(df: DataFrame, condition: str | Column,
+                 sets: Mapping[str, str | Column]) -> DataFrame:
+    """Row update as a projection: every right-hand side sees the old row.
+
+    ``sets`` maps a column to its new value (an SQL expression or Column)
+    for the rows meeting ``condition``; other rows keep their values.
+    """
+    cond = F.expr(condition) if isinstance(condition, str) else condition
+    return df.withColumns({
+        c: F.when(cond, F.expr(v) if isinstance(v, str) else v).otherwise(F.col(c))
+        for c, v in sets.items()})
+
+
 def where_all(df: DataFrame, predicates: Iterable[str | Column]) -> DataFrame:
     """Apply every predicate on its own; an empty list keeps all rows.
 

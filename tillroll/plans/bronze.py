@@ -69,6 +69,50 @@ WEB_SALES_RAW = {**WEB_SALES, "ws_ship_customer_sk": "ship_customer_id",
                  "ws_ship_mode_sk": "ship_mode_id", "ws_promo_sk": "promo_id",
                  "ws_list_price": "raw_unit_price"}
 
+ITEM = {
+    "i_item_sk": "item_id", "i_item_id": "item_code", "i_item_desc": "item_desc",
+    "i_current_price": "current_price", "i_wholesale_cost": "wholesale_cost",
+    "i_brand": "brand", "i_class": "class", "i_category": "category"}
+
+STORE = {
+    "s_store_sk": "store_id", "s_store_id": "store_code",
+    "s_store_name": "store_name", "s_number_employees": "number_employees",
+    "s_floor_space": "floor_space", "s_city": "city", "s_state": "state",
+    "s_country": "country"}
+
+DATE_DIM = {
+    "d_date_sk": "date_id", "d_date_id": "date_code", "d_date": "calendar_date",
+    "d_month_seq": "month_seq", "d_year": "calendar_year",
+    "d_moy": "month_of_year", "d_qoy": "quarter_of_year", "d_day_name": "day_name"}
+
+CUSTOMER = {
+    "c_customer_sk": "customer_id", "c_customer_id": "customer_code",
+    "c_first_name": "first_name", "c_last_name": "last_name",
+    "c_current_addr_sk": "address_id", "c_current_cdemo_sk": "cdemo_id",
+    "c_email_address": "email"}
+
+CUSTOMER_ADDRESS = {
+    "ca_address_sk": "address_id", "ca_street_name": "street_name",
+    "ca_city": "city", "ca_state": "state", "ca_zip": "zip_code",
+    "ca_country": "country"}
+
+STG_DEMOGRAPHICS = {
+    "cd_demo_sk": "cdemo_id", "cd_gender": "gender",
+    "cd_marital_status": "marital_status",
+    "cd_education_status": "education_status",
+    "cd_credit_rating": "credit_rating"}
+
+STG_WAREHOUSE = {**{k: v for k, v in WAREHOUSE.items() if k != "w_warehouse_sq_ft"},
+                 "w_warehouse_sq_ft": "warehouse_sq_ft"}
+
+# The staging model of every delivered extract: source table -> mapping.
+STAGING = {"store_sales": STORE_SALES, "web_sales": WEB_SALES,
+           "store_returns": STORE_RETURNS, "inventory": INVENTORY,
+           "item": ITEM, "store": STORE, "warehouse": STG_WAREHOUSE,
+           "date_dim": DATE_DIM, "shopper": CUSTOMER,
+           "customer_address": CUSTOMER_ADDRESS,
+           "customer_demographics": STG_DEMOGRAPHICS}
+
 MAPPINGS = {"store_sales": STORE_SALES, "web_sales": WEB_SALES,
             "store_returns": STORE_RETURNS, "inventory": INVENTORY,
             "warehouse": WAREHOUSE, "shopper": SHOPPER,

@@ -312,8 +312,9 @@ def declared_tests(wh: Warehouse, src: Sources, ts: datetime | None = None
     }
     layer = {"fct_sales_clean": "silver", "dim_products": "silver",
              "dim_stores": "silver"}
-    for name, df in models.items():
-        wh.write(stamp(df, layer.get(name, "gold"), ts), layer.get(name, "gold"), name)
+    for lay in ("silver", "gold"):
+        wh.write_many({name: stamp(df, lay, ts) for name, df in models.items()
+                       if layer.get(name, "gold") == lay}, lay)
     read = {name: wh.read(layer.get(name, "gold"), name) for name in models}
     read["stg_store_sales"] = b
     tests = [("stg_store_sales", "order_id"), ("fct_sales_clean", "order_id"),

@@ -169,8 +169,8 @@ def build_all(wh: Warehouse, src: Sources) -> DataFrame:
     Returns the declared test report; ``gate`` on it fails the build.
     """
     ts = run_timestamp()
-    for table in ("store_sales", "web_sales", "store_returns", "inventory"):
-        bronze.land(wh, src, table, f"stg_{table}", run_ts=ts)
+    wh.write_many({f"stg_{table}": bronze.ingest(src.table(table), mapping, run_ts=ts)
+                   for table, mapping in bronze.STAGING.items()}, "bronze")
     silver_models = {
         "dim_date": silver.dim_date(src), "dim_products": silver.dim_products(src),
         "dim_stores": silver.dim_stores(src),
@@ -182,16 +182,15 @@ def build_all(wh: Warehouse, src: Sources) -> DataFrame:
         "fct_inventory_balance": silver.fct_inventory_balance(src),
         "time_spine": silver.time_spine(src),
     }
-    for name, df in silver_models.items():
-        wh.write(stamp(df, "silver", ts), "silver", name)
+    wh.write_many({n: stamp(df, "silver", ts) for n, df in silver_models.items()},
+                  "silver")
     gold_models = {
         "mart_customer_segmentation": gold.mart_customer_segmentation(src),
         "mart_inventory_sales_velocity": gold.mart_inventory_sales_velocity(src),
         "mart_product_return_rates": gold.mart_product_return_rates(src),
         "metrics_daily": metrics.metrics_daily(src),
     }
-    for name, df in gold_models.items():
-        wh.write(stamp(df, "gold", ts), "gold", name)
+    wh.write_many({n: stamp(df, "gold", ts) for n, df in gold_models.items()}, "gold")
     return etl.declared_tests(wh, src, ts)
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import logging
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -36,6 +37,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.prefix = prefix
+        self._ensured: set[str] = set()
 
     # -- naming ---------------------------------------------------------
     def path(self, layer: str, name: str) -> str:
@@ -51,16 +53,31 @@ class Warehouse:
     def ensure_layers(self, layers=LAYERS) -> None:
         """Create the layer schemas if absent."""
         for layer in layers:
+            if layer in self._ensured:
+                continue
             self.spark.sql(
                 f"CREATE DATABASE IF NOT EXISTS {self.database(layer)} "
                 f"LOCATION '{self.root}/{layer}'")
+            self._ensured.add(layer)
 
-    def register(self, layer: str, name: str) -> None:
+    def register(self, layer: str, name: str, schema=None,
+                 partition_by: list[str] | None = None) -> None:
+        """Name the table in the catalog as ``<prefix>_<layer>.<name>``.
+
+        A table already named is refreshed so that its next read lists the
+        new files.  The table keeps pointing at the folder; nothing is copied.
+        """
         self.ensure_layers([layer])
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.qualified(layer, name)} "
-            f"USING parquet LOCATION '{self.path(layer, name)}'")
-        self.spark.catalog.refreshTable(self.qualified(layer, name))
+        qualified = self.qualified(layer, name)
+        if self.spark.catalog.tableExists(qualified):
+            self.spark.catalog.refreshTable(qualified)
+            return
+        if schema is None or partition_by:
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} "
+                           f"USING parquet LOCATION '{self.path(layer, name)}'")
+        else:
+            self.spark.catalog.createTable(qualified, path=self.path(layer, name),
+                                           source="parquet", schema=schema)
 
     def _fs(self, path: str):
         jvm = self.spark.sparkContext._jvm
@@ -134,10 +151,23 @@ class Warehouse:
             rows = self._write(df, target,
                                "append" if mode == "append" else "overwrite",
                                partition_by)
-        self.register(layer, name)
+        self.register(layer, name, df.schema, partition_by)
         log.info("wrote %s rows to %s (%s)", rows, self.qualified(layer, name), mode)
         return WriteResult(self.qualified(layer, name), True, rows)
 
+    def write_many(self, frames: dict[str, DataFrame], layer: str,
+                   mode: str = "ignore", parallelism: int = 4
+                   ) -> dict[str, WriteResult]:
+        """Write independent tables of one layer as concurrent Spark jobs.
+
+        The models of a layer do not read each other, so their jobs can
+        share the cluster at once instead of running one after another.
+        """
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            futures = {name: pool.submit(self.write, df, layer, name, mode)
+                       for name, df in frames.items()}
+            return {name: f.result() for name, f in futures.items()}
+
     def upsert(self, source: DataFrame, layer: str, name: str,
                keys: list[str], update_columns: list[str] | None = None
                ) -> WriteResult:
@@ -154,6 +184,12 @@ class Warehouse:
         merged = merge_rows(target, source, keys, update_columns)
         return self.write(merged, layer, name, "overwrite")
 
+    def create_table(self, rows: list, schema: str, layer: str, name: str
+                     ) -> WriteResult:
+        """Drop and create a small table from literal rows of a typed schema."""
+        return self.write(self.spark.createDataFrame(rows, schema), layer, name,
+                          "overwrite")
+
     def publish_view(self, df: DataFrame, name: str) -> DataFrame:
         """Publish ``df`` as a view that stores no data."""
         df.createOrReplaceTempView(name)
