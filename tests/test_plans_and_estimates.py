@@ -60,3 +60,15 @@ def test_approximate_segments_within_five_percent(spark, mid_dir):
         assert abs(a.approx_customers - e.total_customers) <= 0.05 * e.total_customers
         assert abs(a.approx_orders - e.total_orders) <= 0.05 * e.total_orders
         assert a.total_spend == e.total_spend
+
+
+def test_month_end_stock_never_exceeds_summed_stock(spark, data_dir):
+    src = Sources(spark, data_dir)
+    summed = {tuple(r[:3]): r.stock for r in gold.item_month_stock(src).collect()}
+    last = {tuple(r[:3]): r.stock
+            for r in gold.item_month_stock(src, True, stock="last").collect()}
+    nonneg = {tuple(r[:3]): r.stock
+              for r in gold.item_month_stock(src, True).collect()}
+    assert set(last) <= set(summed)
+    for k, v in last.items():
+        assert v <= nonneg[k]

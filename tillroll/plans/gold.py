@@ -282,24 +282,42 @@ def item_month_sales(src: Sources) -> DataFrame:
                  F.sum("paid").alias("revenue")))
 
 
-def item_month_stock(src: Sources, non_negative: bool = False) -> DataFrame:
-    """Stock per item and month, summed over snapshot dates."""
-    return (stock_rows(src, non_negative)
-            .groupBy("item_id", F.col("inventory_year").alias("sales_year"),
-                     F.col("inventory_month").alias("sales_month"))
+def item_month_stock(src: Sources, non_negative: bool = False,
+                     stock: str = "sum") -> DataFrame:
+    """Stock per item and month.
+
+    ``stock="sum"`` adds the counts of every snapshot date of the month (the
+    published marts' rule); ``stock="last"`` takes each warehouse's count at
+    its last snapshot of the month and adds those, which is the stock level
+    at month end, since stock levels do not add up over time.
+    """
+    rows = stock_rows(src, non_negative)
+    month = [F.col("inventory_year").alias("sales_year"),
+             F.col("inventory_month").alias("sales_month")]
+    if stock == "last":
+        rows = (rows.filter(F.col("quantity_on_hand").isNotNull())
+                .groupBy("item_id", "warehouse_id", *month)
+                .agg(F.max_by("quantity_on_hand", "inventory_date")
+                     .alias("quantity_on_hand"))
+                .withColumnsRenamed({"sales_year": "inventory_year",
+                                     "sales_month": "inventory_month"}))
+    elif stock != "sum":
+        raise ValueError(f"stock must be 'sum' or 'last', not {stock!r}")
+    return (rows.groupBy("item_id", *month)
             .agg(F.sum("quantity_on_hand").cast("bigint").alias("stock")))
 
 
-def mart_inventory_sales_velocity(src: Sources) -> DataFrame:
+def mart_inventory_sales_velocity(src: Sources, stock: str = "sum") -> DataFrame:
     """Days of supply and stock status per month, category and brand.
 
-    Only item-months with both sales and stock count.  The stock value of
+    Only item-months with both sales and stock count; ``stock`` chooses how
+    snapshots of a month combine (see ``item_month_stock``).  The stock value of
     an item-month is its price times its summed stock: each row's value
     ``quantity x price`` is already whole cents, so no per-row rounding is
     lost, and inventory rows never need the item table.
     """
     keys = ["item_id", "sales_year", "sales_month"]
-    both = item_month_sales(src).join(item_month_stock(src), keys)
+    both = item_month_sales(src).join(item_month_stock(src, stock=stock), keys)
     both = attach_item(both, src, L.GENERAL_CATEGORY, L.UNKNOWN_BRAND,
                        how="inner")
     both = both.withColumn("value", F.col("stock").cast("decimal(20,0)")
