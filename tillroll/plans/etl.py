@@ -62,7 +62,8 @@ def run_store_sales_etl(wh: Warehouse, src: Sources,
     bsrc = BronzeSources(wh, src, {"store_sales": ("store_sales_raw",
                                                    bronze.STORE_SALES_RAW)})
     s = wh.write(stamp(silver.sales_transactions(bsrc), "silver", ts),
-                 "silver", "sales_transactions")
+                 "silver", "sales_transactions",
+                 partition_by=silver.MONTH_PARTITIONS)
     g = wh.write(stamp(monthly_store_performance(
         wh.read("silver", "sales_transactions")), "gold", ts),
         "gold", "mart_monthly_store_performance")
@@ -136,13 +137,17 @@ def omnichannel_sales_etl_job(spark: SparkSession, source_dir: str) -> DataFrame
     src = Sources(spark, source_dir)
     wh = run_warehouse(spark, "omnichannel_sales_etl")
     ts = run_timestamp()
-    land(wh, src, "store_sales", "store_sales_raw", bronze.STORE_SALES_RAW, run_ts=ts)
-    land(wh, src, "web_sales", "web_sales_raw", bronze.WEB_SALES_RAW, run_ts=ts)
+    wh.write_many({
+        "store_sales_raw": bronze.ingest(src.store_sales, bronze.STORE_SALES_RAW,
+                                         run_ts=ts),
+        "web_sales_raw": bronze.ingest(src.web_sales, bronze.WEB_SALES_RAW, run_ts=ts),
+    }, "bronze")
     bsrc = BronzeSources(wh, src, {
         "store_sales": ("store_sales_raw", bronze.STORE_SALES_RAW),
         "web_sales": ("web_sales_raw", bronze.WEB_SALES_RAW)})
     wh.write(stamp(silver.omnichannel_sales_transactions(bsrc), "silver", ts),
-             "silver", "omnichannel_sales_transactions")
+             "silver", "omnichannel_sales_transactions",
+             partition_by=silver.MONTH_PARTITIONS)
     wh.write(stamp(channel_mart(wh.read("silver", "omnichannel_sales_transactions")),
                    "gold", ts), "gold", "mart_channel_monthly")
     return wh.read("gold", "mart_channel_monthly").drop(*ALL_STAMPS)
@@ -249,9 +254,11 @@ def customer_360_etl_job(spark: SparkSession, source_dir: str) -> DataFrame:
     src = Sources(spark, source_dir)
     wh = run_warehouse(spark, "customer_360_etl")
     ts = run_timestamp()
-    land(wh, src, "shopper", "customer_raw", bronze.SHOPPER_RAW, run_ts=ts)
-    land(wh, src, "customer_demographics", "customer_demographics_raw",
-         bronze.DEMOGRAPHICS, run_ts=ts)
+    wh.write_many({
+        "customer_raw": bronze.ingest(src.shopper, bronze.SHOPPER_RAW, run_ts=ts),
+        "customer_demographics_raw": bronze.ingest(
+            src.customer_demographics, bronze.DEMOGRAPHICS, run_ts=ts),
+    }, "bronze")
     bsrc = BronzeSources(wh, src, {
         "shopper": ("customer_raw", bronze.SHOPPER_RAW),
         "customer_demographics": ("customer_demographics_raw", bronze.DEMOGRAPHICS)})
@@ -276,18 +283,22 @@ def supply_chain_inventory_etl_job(spark: SparkSession, source_dir: str
     src = Sources(spark, source_dir)
     wh = run_warehouse(spark, "supply_chain_inventory_etl")
     ts = run_timestamp()
-    land(wh, src, "warehouse", "warehouse_raw", run_ts=ts)
-    land(wh, src, "inventory", "inventory_raw", run_ts=ts)
+    wh.write_many({
+        "warehouse_raw": bronze.ingest(src.warehouse, bronze.WAREHOUSE, run_ts=ts),
+        "inventory_raw": bronze.ingest(src.inventory, bronze.INVENTORY, run_ts=ts),
+    }, "bronze")
     bsrc = BronzeSources(wh, src, {
         "warehouse": ("warehouse_raw", bronze.WAREHOUSE),
         "inventory": ("inventory_raw", bronze.INVENTORY)})
-    wh.write(stamp(silver.dim_warehouse(bsrc), "silver", ts), "silver", "dim_warehouse")
-    wh.write(stamp(silver.inventory_snapshot(bsrc), "silver", ts),
-             "silver", "inventory_snapshot")
-    wh.write(stamp(kpis.mart_inventory_turnover(bsrc), "gold", ts),
-             "gold", "mart_inventory_turnover")
-    wh.write(stamp(gold.mart_warehouse_utilization(bsrc), "gold", ts),
-             "gold", "mart_warehouse_utilization")
+    wh.write_many({
+        "dim_warehouse": stamp(silver.dim_warehouse(bsrc), "silver", ts),
+        "inventory_snapshot": stamp(silver.inventory_snapshot(bsrc), "silver", ts),
+    }, "silver")
+    wh.write_many({
+        "mart_inventory_turnover": stamp(kpis.mart_inventory_turnover(bsrc), "gold", ts),
+        "mart_warehouse_utilization": stamp(gold.mart_warehouse_utilization(bsrc),
+                                            "gold", ts),
+    }, "gold")
     return wh.read("gold", "mart_inventory_turnover").drop(*ALL_STAMPS)
 
 

@@ -298,6 +298,11 @@ FROM ({duck.CLEAN_WEB_LINES})
 """
 
 
+# Silver facts are stored partitioned by calendar month, so time-bounded
+# reads and incremental rebuilds touch only the months they need.
+MONTH_PARTITIONS = ["sales_year", "sales_month"]
+
+
 def _silver_from_bronze(spark: SparkSession, source_dir: str, table: str,
                         mapping: dict, name: str, build) -> DataFrame:
     """Land bronze, build silver from it, write both, return silver rows."""
@@ -305,8 +310,9 @@ def _silver_from_bronze(spark: SparkSession, source_dir: str, table: str,
     wh = run_warehouse(spark, name)
     wh.write(ingest(src.table(table), mapping), "bronze", table)
     silver = stamp(build(wh.read("bronze", table), src), "silver")
-    wh.write(silver, "silver", name)
-    return wh.read("silver", name).drop(STAMPS["bronze"], STAMPS["silver"])
+    wh.write(silver, "silver", name, partition_by=MONTH_PARTITIONS)
+    columns = [c for c in silver.columns if c not in STAMPS.values()]
+    return wh.read("silver", name).select(columns)
 
 
 def fct_sales_clean_job(spark, source_dir):
