@@ -112,3 +112,20 @@ def test_configured_run_counts_match_brute_force(spark, data_dir):
     assert counts[("inventory_by_warehouse", "gold")] == len(
         {r["inv_warehouse_sk"] for r in inv if r["inv_quantity_on_hand"] is not None
          and r["inv_quantity_on_hand"] >= 0})
+
+
+def test_store_sales_job_resumes_after_a_stop(spark, data_dir, tmp_path):
+    from tillroll.plans.bronze import STORE_SALES_RAW, land
+    from tillroll.sources import Warehouse
+    wh = Warehouse(spark, str(tmp_path))
+    src = Sources(spark, data_dir)
+    land(wh, src, "store_sales", "store_sales_raw", STORE_SALES_RAW)
+    landed_at = wh.read("bronze", "store_sales_raw").first()._ingested_at
+    first = etl.run_store_sales_etl(wh, src)
+    assert wh.read("bronze", "store_sales_raw").first()._ingested_at == landed_at
+    gold_rows = sorted(tuple(r) for r in wh.read(
+        "gold", "mart_monthly_store_performance").drop("_calculated_at").collect())
+    again = etl.run_store_sales_etl(wh, src)
+    assert first == again
+    assert gold_rows == sorted(tuple(r) for r in wh.read(
+        "gold", "mart_monthly_store_performance").drop("_calculated_at").collect())
