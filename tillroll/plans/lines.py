@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import labels as L
-from tillroll.operators.relational import lookup
+from tillroll.operators.relational import lookup, union_channels
 from tillroll.sources.readers import Sources
 
 
@@ -72,21 +72,16 @@ def store_lines(src: Sources, dated: bool = True) -> DataFrame:
     return clean_lines(src.store_sales, RAW_STORE_LINE, src, dated)
 
 
+RAW_WEB_LINE = dict(
+    order_id="ws_order_number", item_id="ws_item_sk",
+    customer_key="ws_bill_customer_sk", site_key="ws_web_site_sk",
+    promo_key="ws_promo_sk", date_key="ws_sold_date_sk",
+    quantity="ws_quantity", paid="ws_net_paid", profit="ws_net_profit")
+
+
 def web_lines(src: Sources, dated: bool = True) -> DataFrame:
     """Clean web lines (billed customer) with raw keys and exact money."""
-    ws = src.web_sales.filter(valid_sale("ws_net_paid", "ws_quantity"))
-    lines = ws.select(
-        F.col("ws_order_number").alias("order_id"),
-        F.col("ws_item_sk").alias("item_id"),
-        F.col("ws_bill_customer_sk").alias("customer_key"),
-        F.col("ws_web_site_sk").alias("site_key"),
-        F.col("ws_sold_date_sk").alias("date_key"),
-        F.col("ws_quantity").alias("quantity"),
-        F.col("ws_net_paid").alias("paid"),
-        F.coalesce(F.col("ws_net_profit"), F.lit(0).cast("decimal(7,2)"))
-        .alias("profit"),
-    )
-    return attach_calendar(lines, src, "date_key") if dated else lines
+    return clean_lines(src.web_sales, RAW_WEB_LINE, src, dated)
 
 
 def channel_lines(src: Sources, store_label: str = "Store",
@@ -94,9 +89,8 @@ def channel_lines(src: Sources, store_label: str = "Store",
     """Dated clean store and web lines stacked under one channel label."""
     cols = ["order_id", "item_id", "customer_key", "sales_year",
             "sales_month", "quantity", "paid", "profit"]
-    store = store_lines(src).select(F.lit(store_label).alias(label), *cols)
-    web = web_lines(src).select(F.lit(web_label).alias(label), *cols)
-    return store.unionByName(web)
+    return union_channels({store_label: store_lines(src).select(cols),
+                           web_label: web_lines(src).select(cols)}, label)
 
 
 def store_labels(src: Sources, name_default: str = L.ONLINE_STORE,
