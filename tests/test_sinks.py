@@ -83,3 +83,16 @@ def test_update_where_sees_the_old_row(spark):
 def test_create_table_from_rows(spark, wh):
     wh.create_table([(1, "a")], "k bigint, v string", "silver", "small")
     assert rows_of(wh.read("silver", "small")) == [(1, "a")]
+
+
+def test_overwrite_replaces_every_partition(spark, wh):
+    schema = "k bigint, month int"
+    wh.write(spark.createDataFrame([(1, 1), (2, 2)], schema), "silver", "p",
+             "overwrite", partition_by=["month"])
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        wh.write(spark.createDataFrame([(3, 2)], schema), "silver", "p",
+                 "overwrite", partition_by=["month"])
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+    assert rows_of(wh.read("silver", "p")) == [(3, 2)]

@@ -138,19 +138,22 @@ class Warehouse:
         target = self.path(layer, name)
         if mode == "ignore" and self.exists(layer, name):
             return WriteResult(self.qualified(layer, name), False, None)
-        dynamic = {"partitionOverwriteMode": "dynamic"} \
-            if mode == "append_partition" else None
+        # The overwrite flavour is stated on every write, so that a session
+        # default never turns a full rebuild into a partial one.
+        flavour = {"partitionOverwriteMode": "dynamic"} \
+            if mode == "append_partition" else {"partitionOverwriteMode": "static"}
         if mode in ("overwrite", "append_partition") and self._reads(df, target):
             staging = f"{self.root}/_staging/{layer}/{name}-{uuid.uuid4().hex[:8]}"
-            self._write(df, staging, "overwrite", None)
+            self._write(df, staging, "overwrite", None,
+                        {"partitionOverwriteMode": "static"})
             staged = self.spark.read.parquet(staging)
-            rows = self._write(staged, target, "overwrite", partition_by, dynamic)
+            rows = self._write(staged, target, "overwrite", partition_by, flavour)
         elif mode == "append_partition":
-            rows = self._write(df, target, "overwrite", partition_by, dynamic)
+            rows = self._write(df, target, "overwrite", partition_by, flavour)
         else:
             rows = self._write(df, target,
                                "append" if mode == "append" else "overwrite",
-                               partition_by)
+                               partition_by, flavour)
         self.register(layer, name, df.schema, partition_by)
         log.info("wrote %s rows to %s (%s)", rows, self.qualified(layer, name), mode)
         return WriteResult(self.qualified(layer, name), True, rows)
