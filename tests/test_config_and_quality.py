@@ -63,3 +63,31 @@ def test_adhoc_sql_reads_and_rejects_writes(spark, data_dir):
                  "SELECT 1; DROP TABLE store", "DROP VIEW store"]:
         with pytest.raises(WriteRejected):
             run_readonly_sql(spark, text)
+
+
+def test_csv_extract_uses_declared_schema_and_fails_fast(spark, tmp_path):
+    from tillroll.sources import read_source
+    folder = tmp_path / "extracts"
+    (folder / "store.csv").mkdir(parents=True)
+    # A made-up store extract: one good row, then one with a bad employee count.
+    (folder / "store.csv" / "part-0.csv").write_text(
+        "1,AAAA,2020-01-01,Main,10,500,Hue,HU,VN\n"
+        "2,BBBB,2020-01-01,Side,many,500,Hue,HU,VN\n")
+    df = read_source(spark, str(folder), "store", fmt="csv")
+    assert df.schema["s_number_employees"].dataType.simpleString() == "int"
+    with pytest.raises(Exception):
+        df.collect()
+
+
+def test_metrics_at_a_coarser_grain_match_sql(spark, data_dir):
+    from conftest import compare_with_sql
+    from tillroll.plans import duck
+    from tillroll.plans.lines import store_lines
+    from tillroll.plans.metrics import metrics
+    got = metrics(store_lines(Sources(spark, data_dir)), [], ["revenue", "orders"],
+                  grain="quarter", where=["quantity > 1"])
+    compare_with_sql(got, f"""
+        SELECT CAST(date_trunc('quarter', d_date) AS DATE) AS metric_quarter,
+               CAST(SUM(ss_net_paid) AS DOUBLE) AS revenue,
+               COUNT(DISTINCT ss_ticket_number) AS orders
+        FROM ({duck.CLEAN_STORE_LINES}) WHERE ss_quantity > 1 GROUP BY 1""", data_dir)
