@@ -141,14 +141,15 @@ def copy_source_tables(spark: SparkSession, source_dir: str, wh: Warehouse,
                        plan: dict[str, int | None] = COPY_PLAN) -> DataFrame:
     """Drop and recopy source tables, capping some; log and skip failures.
 
-    A capped copy takes the first rows in key order, so it is repeatable.
+    A capped copy takes the first rows in the order of all their columns,
+    so it is repeatable even when a task is recomputed.
     """
     rows = []
     for name, limit in plan.items():
         try:
             df = read_source(spark, source_dir, name)
             if limit is not None:
-                df = cap(df, limit, order_by=df.columns[:2])
+                df = cap(df, limit, order_by=df.columns)
             res = wh.write(df, "bronze", name, "overwrite")
             rows.append((name, "copied", res.rows, limit))
         except (AnalysisException, KeyError, ValueError) as exc:
