@@ -138,7 +138,7 @@ class BronzeSources(Sources):
 
     def __init__(self, wh: Warehouse, src: Sources,
                  landed: dict[str, tuple[str, dict[str, str]]]):
-        super().__init__(src.spark, src.source_dir)
+        super().__init__(src.spark, src.source_dir, src.fmt, src.options)
         self.wh = wh
         self.landed = landed
 

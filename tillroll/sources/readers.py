@@ -66,15 +66,20 @@ class Sources:
     """Lazily scanned raw tables of one source folder.
 
     Each attribute is a DataFrame over one extract; column pruning and
-    filter pushdown reach the Parquet scan because nothing is cached.
+    filter pushdown reach the scan because nothing is cached.  Extracts are
+    Parquet by default; ``fmt`` and ``options`` read CSV or JSON instead.
     """
 
-    def __init__(self, spark: SparkSession, source_dir: str):
+    def __init__(self, spark: SparkSession, source_dir: str,
+                 fmt: str = "parquet", options: dict[str, str] | None = None):
         self.spark = spark
         self.source_dir = source_dir
+        self.fmt = fmt
+        self.options = options
 
     def table(self, name: str) -> DataFrame:
-        return read_source(self.spark, self.source_dir, name)
+        return read_source(self.spark, self.source_dir, name, self.fmt,
+                           self.options)
 
     @cached_property
     def store_sales(self) -> DataFrame:
