@@ -129,3 +129,16 @@ def test_store_sales_job_resumes_after_a_stop(spark, data_dir, tmp_path):
     assert first == again
     assert gold_rows == sorted(tuple(r) for r in wh.read(
         "gold", "mart_monthly_store_performance").drop("_calculated_at").collect())
+
+
+def test_supply_chain_gold_from_silver_equals_direct_marts(spark, folder, tmp_path):
+    from tillroll.plans import gold
+    from tillroll.sources import Warehouse
+    wh = Warehouse(spark, str(tmp_path))
+    etl.supply_chain_inventory_etl_job(spark, folder, wh)
+    src = Sources(spark, folder)
+    for name, direct in [("mart_inventory_turnover", kpis.mart_inventory_turnover(src)),
+                         ("mart_warehouse_utilization",
+                          gold.mart_warehouse_utilization(src))]:
+        stored = wh.read("gold", name).drop("_calculated_at")
+        assert sorted(map(str, stored.collect())) == sorted(map(str, direct.collect()))

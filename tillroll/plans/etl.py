@@ -277,11 +277,11 @@ FROM ({silver.DIM_CUSTOMER_360_SQL}) GROUP BY 1, 2, 3, 4
 
 
 # ----------------------------------------------------------- supply chain
-def supply_chain_inventory_etl_job(spark: SparkSession, source_dir: str
-                                   ) -> DataFrame:
+def supply_chain_inventory_etl_job(spark: SparkSession, source_dir: str,
+                                   wh: Warehouse | None = None) -> DataFrame:
     """Land warehouses and stock, clean them, publish turnover and utilization."""
     src = Sources(spark, source_dir)
-    wh = run_warehouse(spark, "supply_chain_inventory_etl")
+    wh = wh or run_warehouse(spark, "supply_chain_inventory_etl")
     ts = run_timestamp()
     wh.write_many({
         "warehouse_raw": bronze.ingest(src.warehouse, bronze.WAREHOUSE, run_ts=ts),
@@ -294,10 +294,17 @@ def supply_chain_inventory_etl_job(spark: SparkSession, source_dir: str
         "dim_warehouse": stamp(silver.dim_warehouse(bsrc), "silver", ts),
         "inventory_snapshot": stamp(silver.inventory_snapshot(bsrc), "silver", ts),
     }, "silver")
+    # Gold reads the stored silver snapshot and warehouse dimension, so the
+    # inventory rows are not cleaned and priced a second time.
+    snapshot = wh.read("silver", "inventory_snapshot")
+    warehouses = wh.read("silver", "dim_warehouse").select(
+        "warehouse_id", "warehouse_name", "city", "state", "total_sq_ft")
+    turnover = kpis.reconcile(kpis.category_month_stock_from_snapshot(snapshot),
+                              kpis.category_month_sales(bsrc))
     wh.write_many({
-        "mart_inventory_turnover": stamp(kpis.mart_inventory_turnover(bsrc), "gold", ts),
-        "mart_warehouse_utilization": stamp(gold.mart_warehouse_utilization(bsrc),
-                                            "gold", ts),
+        "mart_inventory_turnover": stamp(kpis.turnover_mart(turnover), "gold", ts),
+        "mart_warehouse_utilization": stamp(gold.utilization(
+            warehouses, gold.warehouse_stock_from_snapshot(snapshot)), "gold", ts),
     }, "gold")
     return wh.read("gold", "mart_inventory_turnover").drop(*ALL_STAMPS)
 

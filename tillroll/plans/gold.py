@@ -462,32 +462,51 @@ FROM g
 
 
 # ------------------------------------------------------ warehouse utilization
-def mart_warehouse_utilization(src: Sources) -> DataFrame:
-    """Distinct items, units, stock value and density per warehouse.
+def warehouse_stock(src: Sources) -> DataFrame:
+    """Counted stock and its value per warehouse and item (all dates).
 
-    Warehouses holding no stock keep a row with 0 items and NULL sums.
     Stock is aggregated per (warehouse, item) before the item price is
-    attached, so inventory rows never shuffle against the item table.
+    attached, so inventory rows never shuffle against the item table; each
+    row's value ``quantity x price`` is whole cents, so pricing the summed
+    quantity loses no rounding.
     """
     per_item = (stock_rows(src, non_negative=True)
                 .groupBy("warehouse_id", "item_id")
                 .agg(F.sum("quantity_on_hand").cast("bigint").alias("units")))
     prices = item_labels(src, L.GENERAL_CATEGORY, L.UNKNOWN_BRAND)
     per_item = per_item.join(prices, per_item.item_id == prices._item_sk, "left")
-    per_item = per_item.withColumn(
-        "value", F.col("units").cast("decimal(20,0)")
-        * F.coalesce("price", F.lit(0).cast("decimal(7,2)")))
-    stock = per_item.groupBy("warehouse_id").agg(
-        F.count(F.lit(1)).alias("skus"), F.sum("units").alias("units"),
-        F.sum("value").alias("value"))
-    wh = src.warehouse.select(
+    return per_item.select(
+        "warehouse_id", "item_id", "units",
+        (F.col("units").cast("decimal(20,0)")
+         * F.coalesce("price", F.lit(0).cast("decimal(7,2)"))).alias("value"))
+
+
+def warehouse_stock_from_snapshot(snapshot: DataFrame) -> DataFrame:
+    """The same per-(warehouse, item) stock from a stored snapshot table."""
+    return snapshot.groupBy("warehouse_id", "item_id").agg(
+        F.sum("qty_on_hand").cast("bigint").alias("units"),
+        F.sum(F.col("inventory_value").cast("decimal(12,2)")).alias("value"))
+
+
+def warehouse_dimension(src: Sources) -> DataFrame:
+    return src.warehouse.select(
         F.col("w_warehouse_sk").alias("warehouse_id"),
         F.coalesce(F.trim("w_warehouse_name"), F.lit(L.UNKNOWN_WAREHOUSE))
         .alias("warehouse_name"),
         F.coalesce("w_city", F.lit(L.UNKNOWN)).alias("city"),
         F.coalesce("w_state", F.lit(L.UNKNOWN)).alias("state"),
         F.coalesce("w_warehouse_sq_ft", F.lit(0)).alias("total_sq_ft"))
-    out = wh.join(stock, "warehouse_id", "left")
+
+
+def utilization(warehouses: DataFrame, per_item: DataFrame) -> DataFrame:
+    """Distinct items, units, value and density per warehouse row.
+
+    Warehouses holding no stock keep a row with 0 items and NULL sums.
+    """
+    stock = per_item.groupBy("warehouse_id").agg(
+        F.count(F.lit(1)).alias("skus"), F.sum("units").alias("units"),
+        F.sum("value").alias("value"))
+    out = warehouses.join(stock, "warehouse_id", "left")
     return out.select(
         "warehouse_id", "warehouse_name", "city", "state", "total_sq_ft",
         F.coalesce("skus", F.lit(0)).cast("bigint").alias("total_unique_skus"),
@@ -497,6 +516,11 @@ def mart_warehouse_utilization(src: Sources) -> DataFrame:
         .alias("density_units_per_sq_ft"))
 
 
+def mart_warehouse_utilization(src: Sources) -> DataFrame:
+    """Distinct items, units, stock value and density per warehouse."""
+    return utilization(warehouse_dimension(src), warehouse_stock(src))
+
+
 MART_WAREHOUSE_UTILIZATION_SQL = f"""
 WITH st AS (
   SELECT inv.inv_warehouse_sk AS wid,

@@ -39,22 +39,25 @@ GROUP BY 1, 2, 3
 
 
 # ------------------------------------------------ turnover reconciliation
-def turnover(src: Sources) -> DataFrame:
-    """Monthly stock against monthly shelf sales per category.
+def category_month_sales(src: Sources) -> DataFrame:
+    """Units and revenue of clean, dated store lines per month and category.
 
-    Stock (counts of zero or more, summed over snapshot dates) and sales
-    are aggregated per item and month first, labelled with their category
-    after that, and then reconciled with a full outer join so that a month
-    present on only one side keeps its row with zeros on the other.
+    Lines are aggregated per item and month before the item table is
+    joined, so the (growing) item table meets one row per item-month.
     """
     keys = ["item_id", "sales_year", "sales_month"]
     sales = (store_lines(src).groupBy(*keys)
              .agg(F.sum("quantity").cast("bigint").alias("units"),
                   F.sum("paid").alias("revenue")))
     sales = attach_item(sales, src, L.UNCATEGORIZED, L.NO_BRAND)
-    sales = sales.groupBy(*MONTH, "category").agg(
+    return sales.groupBy(*MONTH, "category").agg(
         F.sum("units").cast("bigint").alias("units"),
         F.sum("revenue").alias("revenue"))
+
+
+def category_month_stock(src: Sources) -> DataFrame:
+    """Counted stock (zero or more, every snapshot date) and its value per
+    month and category, aggregated per item-month before the item join."""
     stock = (stock_rows(src, non_negative=True)
              .groupBy("item_id", F.col("inventory_year").alias("sales_year"),
                       F.col("inventory_month").alias("sales_month"))
@@ -62,9 +65,22 @@ def turnover(src: Sources) -> DataFrame:
     stock = attach_item(stock, src, L.UNCATEGORIZED, L.NO_BRAND)
     stock = stock.withColumn("value", F.col("stock").cast("decimal(20,0)")
                              * F.col("price"))
-    stock = stock.groupBy(*MONTH, "category").agg(
+    return stock.groupBy(*MONTH, "category").agg(
         F.sum("stock").cast("bigint").alias("stock"),
         F.sum("value").alias("value"))
+
+
+def category_month_stock_from_snapshot(snapshot: DataFrame) -> DataFrame:
+    """The same stock measures from a stored inventory snapshot table."""
+    return snapshot.groupBy(F.col("inventory_year").alias("sales_year"),
+                            F.col("inventory_month").alias("sales_month"),
+                            "category").agg(
+        F.sum("qty_on_hand").cast("bigint").alias("stock"),
+        F.sum(F.col("inventory_value").cast("decimal(12,2)")).alias("value"))
+
+
+def reconcile(stock: DataFrame, sales: DataFrame) -> DataFrame:
+    """Full outer join of monthly stock and sales per category; zeros fill."""
     both = stock.join(sales, [*MONTH, "category"], "full")
     zero = F.lit(0)
     return both.select(
@@ -76,9 +92,18 @@ def turnover(src: Sources) -> DataFrame:
         F.coalesce("revenue", zero.cast("decimal(7,2)")).alias("revenue"))
 
 
-def mart_inventory_turnover(src: Sources) -> DataFrame:
-    """Stock, valuation, shelf units and revenue, and their ratio, per month."""
-    t = turnover(src)
+def turnover(src: Sources) -> DataFrame:
+    """Monthly stock against monthly shelf sales per category.
+
+    Stock (counts of zero or more, summed over snapshot dates) and sales
+    are reconciled with a full outer join, so that a month present on only
+    one side keeps its row with zeros on the other.
+    """
+    return reconcile(category_month_stock(src), category_month_sales(src))
+
+
+def turnover_mart(t: DataFrame) -> DataFrame:
+    """Rounded turnover measures and the shelf-to-warehouse ratio."""
     return t.select(
         "report_year", "report_month", "category", "total_warehouse_stock",
         money("valuation").alias("total_inventory_valuation"),
@@ -87,6 +112,11 @@ def mart_inventory_turnover(src: Sources) -> DataFrame:
               "total_warehouse_stock", digits=4).alias("shelf_to_warehouse_ratio"))
 
 
+def mart_inventory_turnover(src: Sources) -> DataFrame:
+    """Stock, valuation, shelf units and revenue, and their ratio, per month."""
+    return turnover_mart(turnover(src))
+
+
 TURNOVER_SQL = f"""
 WITH s AS (
   SELECT d_year AS y, d_moy AS m, COALESCE(i.i_category, 'Uncategorized') AS category,
