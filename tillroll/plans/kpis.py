@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import labels as L
-from tillroll.functions.money import money, ratio, to_double
+from tillroll.functions.money import money, ratio
 from tillroll.plans import duck
 from tillroll.plans.gold import channel_months
-from tillroll.plans.lines import attach_item, stock_rows, store_lines, web_lines
+from tillroll.plans.lines import attach_item, stock_rows, store_lines
 from tillroll.sources.readers import Sources
 
 MONTH = ["sales_year", "sales_month"]

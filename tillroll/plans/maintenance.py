@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException, ParseException
 
 from tillroll.functions.money import approx_distinct, money, to_double
-from tillroll.operators.relational import STAMPS, cap, rename, run_timestamp, stamp
+from tillroll.operators.relational import cap, rename, run_timestamp, stamp
 from tillroll.plans import bronze, duck, etl, gold, kpis, metrics, silver
 from tillroll.plans.gold import STORE_GRAIN, STORE_KPI_LINES_SQL, store_month_lines
 from tillroll.plans.publish import run_warehouse
