@@ -96,3 +96,27 @@ def test_overwrite_replaces_every_partition(spark, wh):
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
     assert rows_of(wh.read("silver", "p")) == [(3, 2)]
+
+
+def test_merge_matches_a_dictionary_model(spark):
+    """Upsert against a plain dictionary on made-up keys, NULL key included."""
+    from hypothesis import given, settings, HealthCheck
+    from hypothesis import strategies as st
+    from tillroll.sources import merge_rows
+
+    rows = st.lists(st.tuples(st.sampled_from([1, 2, 3, None]),
+                              st.sampled_from(["a", "b", None])),
+                    max_size=4, unique_by=lambda t: t[0])
+
+    @settings(max_examples=10, deadline=None,
+              suppress_health_check=[HealthCheck.function_scoped_fixture])
+    @given(rows, rows)
+    def check(target, source):
+        schema = "k bigint, v string"
+        merged = merge_rows(spark.createDataFrame(target, schema),
+                            spark.createDataFrame(source, schema), ["k"])
+        model = dict(target)
+        model.update(dict(source))
+        assert sorted(rows_of(merged), key=str) == sorted(model.items(), key=str)
+
+    check()
