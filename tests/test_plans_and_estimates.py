@@ -72,3 +72,21 @@ def test_month_end_stock_never_exceeds_summed_stock(spark, data_dir):
     assert set(last) <= set(summed)
     for k, v in last.items():
         assert v <= nonneg[k]
+
+
+def test_no_plan_pairs_every_row_or_leaves_the_jvm(spark, data_dir):
+    """No cartesian or nested-loop join and no Python UDF in any pure job."""
+    import inspect
+    from test_restated_sql import CASES
+    src = Sources(spark, data_dir)
+    checked = 0
+    for module, name in CASES:
+        build = getattr(module, name, None)
+        if build is None or list(inspect.signature(build).parameters)[:1] != ["src"]:
+            continue
+        text = plan_text(build(src))
+        for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "PythonUDF",
+                    "BatchEvalPython", "ArrowEvalPython"):
+            assert bad not in text, (name, bad)
+        checked += 1
+    assert checked >= 40
