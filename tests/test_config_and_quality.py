@@ -17,6 +17,7 @@ def test_each_filter_applies_on_its_own(spark):
     config = load_config("store_sales")
     config["silver"]["filters"] = ["raw_quantity > 0 OR raw_quantity IS NULL",
                                    "raw_net_paid IS NOT NULL"]
+    # Made-up sales lines: a negative quantity, a missing amount, a good line.
     raw = spark.createDataFrame(
         [(1, 1, None, None, None, -1, 5.0, 1.0), (2, 1, None, None, None, 2, None, 1.0),
          (3, 1, None, None, None, 2, 3.0, None)],
