@@ -110,6 +110,11 @@ class Warehouse:
                partition_by: list[str] | None,
                options: dict[str, str] | None = None) -> int:
         obs = Observation()
+        if partition_by:
+            # Rebalance on the partition columns: each partition folder gets
+            # few, large files however the input is ordered, and adaptive
+            # execution splits a hot partition (a peak month) over tasks.
+            df = df.hint("rebalance", *partition_by)
         writer = (df.observe(obs, F.count(F.lit(1)).alias("rows")).write
                   .mode(mode).options(**(options or {})))
         if partition_by:
