@@ -142,3 +142,76 @@ def test_supply_chain_gold_from_silver_equals_direct_marts(spark, folder, tmp_pa
                           gold.mart_warehouse_utilization(src))]:
         stored = wh.read("gold", name).drop("_calculated_at")
         assert sorted(map(str, stored.collect())) == sorted(map(str, direct.collect()))
+
+
+def test_optional_extracts_widen_returns_and_promotions(spark, data_dir, tmp_path):
+    """Made-up web returns, reasons and promotions beside the real tables."""
+    import shutil
+    import pyarrow as pa
+    folder = tmp_path / "delivery"
+    folder.mkdir()
+    for name in ("store_returns", "store_sales", "web_sales"):
+        shutil.copy(os.path.join(data_dir, f"{name}.parquet"), folder)
+    money = pa.decimal128(7, 2)
+    pq.write_table(pa.table({
+        "wr_order_number": pa.array([1, 2], pa.int64()),
+        "wr_item_sk": pa.array([5, 6], pa.int64()),
+        "wr_returned_date_sk": pa.array([2459500, None], pa.int64()),
+        "wr_refunded_customer_sk": pa.array([None, 3], pa.int64()),
+        "wr_reason_sk": pa.array([1, 99], pa.int64()),
+        "wr_return_quantity": pa.array([1, 2], pa.int32()),
+        "wr_return_amt": pa.array([Decimal("1.50"), None], money),
+        "wr_extra": ["x", "y"]}), folder / "web_returns.parquet")
+    pq.write_table(pa.table({
+        "r_reason_sk": pa.array([1], pa.int64()), "r_reason_id": ["R1"],
+        "r_reason_desc": ["  Too big  "]}), folder / "reason.parquet")
+    pq.write_table(pa.table({
+        "p_promo_sk": pa.array([7], pa.int64()), "p_promo_id": [" P7 "],
+        "p_promo_name": pa.array([None], pa.string()), "p_cost": pa.array([Decimal("100.00")],
+                                                   pa.decimal128(15, 2)),
+        "p_channel_email": ["Y"], "p_channel_tv": pa.array([None], pa.string()),
+        "p_discount_active": ["N"]}), folder / "promotion.parquet")
+    src = Sources(spark, str(folder))
+    unified = silver.fct_returns_unified(src)
+    web = sorted((r.return_order_id, r.reason_desc, r.return_amount)
+                 for r in unified.filter("return_channel = 'Web'").collect())
+    assert web == [(1, "  Too big  ", 1.5), (2, "Not Specified", 0.0)]
+    assert unified.filter("return_channel = 'Store'").count() == \
+        len(table(data_dir, "store_returns"))
+    labels = {r.return_reason for r in silver.returns_transactions(src).collect()}
+    assert labels <= {"Too big", "Not Specified"}
+    promo = kpis.dim_promotion(src).collect()
+    assert [(p.promo_id, p.promo_code, p.promo_name, p.promo_cost,
+             p.has_email_campaign, p.has_tv_campaign, p.is_active) for p in promo] == \
+        [(7, "P7", "Standard Promotion", 100.0, True, False, False)]
+    roi = kpis.kpi_promotion_roi(src).collect()
+    assert roi[0].promo_roi_pct == round((roi[0].promo_revenue - 100.0), 2)
+
+
+def test_catalog_channel_joins_on_request(spark, data_dir, tmp_path):
+    """A made-up catalog extract with one clean and one unpaid line."""
+    import shutil
+    import pyarrow as pa
+    from tillroll.plans import gold
+    folder = tmp_path / "delivery"
+    folder.mkdir()
+    for name in ("store_sales", "web_sales", "date_dim"):
+        shutil.copy(os.path.join(data_dir, f"{name}.parquet"), folder)
+    money = pa.decimal128(7, 2)
+    pq.write_table(pa.table({
+        "cs_order_number": pa.array([1, 2], pa.int64()),
+        "cs_item_sk": pa.array([5, 6], pa.int64()),
+        "cs_sold_date_sk": pa.array([2459216, 2459216], pa.int64()),
+        "cs_bill_customer_sk": pa.array([None, 3], pa.int64()),
+        "cs_call_center_sk": pa.array([1, 1], pa.int64()),
+        "cs_quantity": pa.array([2, 1], pa.int32()),
+        "cs_net_paid": pa.array([Decimal("10.00"), None], money),
+        "cs_net_profit": pa.array([None, Decimal("1.00")], money)}),
+        folder / "catalog_sales.parquet")
+    src = Sources(spark, str(folder))
+    plain = gold.mart_omnichannel_performance(src)
+    assert {r.channel for r in plain.collect()} == {"Store", "Web"}
+    wide = gold.mart_omnichannel_performance(src, with_catalog=True)
+    cat = [r for r in wide.collect() if r.channel == "Catalog"]
+    assert [(r.total_orders, r.total_units_sold, r.total_revenue, r.total_profit)
+            for r in cat] == [(1, 2, 10.0, 0.0)]

@@ -107,9 +107,11 @@ FROM (
 
 
 # --------------------------------------------------------- channel KPIs
-def channel_months(src: Sources) -> DataFrame:
-    """Monthly channel rows ('Store', 'Web') with rounded money (decimal)."""
-    agg = (channel_lines(src).groupBy("channel", "sales_year", "sales_month")
+def channel_months(src: Sources, with_catalog: bool = False) -> DataFrame:
+    """Monthly channel rows ('Store', 'Web', and 'Catalog' on request when
+    delivered) with rounded money (decimal)."""
+    lines = channel_lines(src, catalog_label="Catalog" if with_catalog else None)
+    agg = (lines.groupBy("channel", "sales_year", "sales_month")
            .agg(*sales_measures()))
     return agg.select("channel", "sales_year", "sales_month", "total_orders",
                       "total_units_sold",
@@ -117,9 +119,10 @@ def channel_months(src: Sources) -> DataFrame:
                       F.round("profit", 2).alias("profit"))
 
 
-def mart_omnichannel_performance(src: Sources) -> DataFrame:
+def mart_omnichannel_performance(src: Sources, with_catalog: bool = False
+                                 ) -> DataFrame:
     """Monthly orders, units, revenue, profit, order value and margin per channel."""
-    m = channel_months(src)
+    m = channel_months(src, with_catalog)
     return m.select(
         "channel", "sales_year", "sales_month", "total_orders",
         "total_units_sold", money("revenue").alias("total_revenue"),

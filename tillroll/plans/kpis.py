@@ -243,11 +243,23 @@ FROM ({duck.CHANNEL_MONTHS})
 def dim_promotion(src: Sources) -> DataFrame:
     """Promotion dimension: trimmed code and name, cost, campaign flags.
 
-    No promotion extract is delivered, so the dimension is derived from the
-    promotion keys that store and web lines carry.  Code is the key's text,
-    the name takes its business default, cost is 0 and the flags are false
-    (a missing 'Y' counts as false), exactly as a NULL source value would.
+    From the promotion extract when it is delivered: code and name trimmed,
+    a missing name reads 'Standard Promotion', cost is a double (0 when
+    missing), and each flag is true only for 'Y'.  Without the extract the
+    dimension is derived from the promotion keys that store and web lines
+    carry, every attribute taking the value a NULL source field would give.
     """
+    promo = src.optional("promotion")
+    if promo is not None:
+        return promo.select(
+            F.col("p_promo_sk").alias("promo_id"),
+            F.trim("p_promo_id").alias("promo_code"),
+            F.coalesce(F.trim("p_promo_name"), F.lit(L.STANDARD_PROMOTION))
+            .alias("promo_name"),
+            F.coalesce(F.col("p_cost").cast("double"), F.lit(0.0)).alias("promo_cost"),
+            F.col("p_channel_email").eqNullSafe("Y").alias("has_email_campaign"),
+            F.col("p_channel_tv").eqNullSafe("Y").alias("has_tv_campaign"),
+            F.col("p_discount_active").eqNullSafe("Y").alias("is_active"))
     keys = (src.store_sales.select(F.col("ss_promo_sk").alias("promo_id"))
             .unionByName(src.web_sales.select(F.col("ws_promo_sk").alias("promo_id")))
             .filter(F.col("promo_id").isNotNull()).distinct())

@@ -84,13 +84,35 @@ def web_lines(src: Sources, dated: bool = True) -> DataFrame:
     return clean_lines(src.web_sales, RAW_WEB_LINE, src, dated)
 
 
+RAW_CATALOG_LINE = dict(
+    order_id="cs_order_number", item_id="cs_item_sk",
+    customer_key="cs_bill_customer_sk", site_key="cs_call_center_sk",
+    date_key="cs_sold_date_sk", quantity="cs_quantity", paid="cs_net_paid",
+    profit="cs_net_profit")
+
+
+def catalog_lines(src: Sources, dated: bool = True) -> DataFrame | None:
+    """Clean catalog lines when the catalog extract is delivered, else None."""
+    cs = src.optional("catalog_sales")
+    return None if cs is None else clean_lines(cs, RAW_CATALOG_LINE, src, dated)
+
+
 def channel_lines(src: Sources, store_label: str = "Store",
-                  web_label: str = "Web", label: str = "channel") -> DataFrame:
-    """Dated clean store and web lines stacked under one channel label."""
+                  web_label: str = "Web", label: str = "channel",
+                  catalog_label: str | None = None) -> DataFrame:
+    """Dated clean store and web lines stacked under one channel label.
+
+    With ``catalog_label`` the catalog lines join the stack when their
+    extract is delivered.
+    """
     cols = ["order_id", "item_id", "customer_key", "sales_year",
             "sales_month", "quantity", "paid", "profit"]
-    return union_channels({store_label: store_lines(src).select(cols),
-                           web_label: web_lines(src).select(cols)}, label)
+    parts = {store_label: store_lines(src).select(cols),
+             web_label: web_lines(src).select(cols)}
+    catalog = catalog_lines(src) if catalog_label else None
+    if catalog is not None:
+        parts[catalog_label] = catalog.select(cols)
+    return union_channels(parts, label)
 
 
 def store_labels(src: Sources, name_default: str = L.ONLINE_STORE,

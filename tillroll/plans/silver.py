@@ -501,40 +501,89 @@ LEFT JOIN item i ON inv.inv_item_sk = i.i_item_sk
 """
 
 
+# Column names of a return line per channel: (order, customer, amount).
+RETURN_CHANNELS = {
+    "Store": ("store_returns", "sr_", "sr_ticket_number", "sr_customer_sk",
+              "sr_return_amt"),
+    "Web": ("web_returns", "wr_", "wr_order_number", "wr_refunded_customer_sk",
+            "wr_return_amt"),
+    "Catalog": ("catalog_returns", "cr_", "cr_order_number",
+                "cr_refunded_customer_sk", "cr_return_amount"),
+}
+
+
+def reason_labels(src: Sources) -> DataFrame | None:
+    """Reason key to description, when the reason extract is delivered."""
+    reason = src.optional("reason")
+    if reason is None:
+        return None
+    return reason.select(F.col("r_reason_sk").alias("_reason_sk"),
+                         F.col("r_reason_desc").alias("_reason_desc"))
+
+
+def return_lines(src: Sources) -> DataFrame:
+    """Return lines of every delivered channel, stacked with a channel label."""
+    parts = []
+    for channel, (table, p, order, customer, amount) in RETURN_CHANNELS.items():
+        df = src.store_returns if table == "store_returns" else src.optional(table)
+        if df is None:
+            continue
+        parts.append(df.select(
+            F.lit(channel).alias("return_channel"),
+            F.col(order).alias("return_order_id"),
+            F.col(f"{p}item_sk").alias("item_id"),
+            F.col(customer).alias("customer_id"),
+            F.col(f"{p}returned_date_sk").alias("return_date_id"),
+            F.col(f"{p}reason_sk").alias("reason_id"),
+            F.col(f"{p}return_quantity").alias("return_quantity"),
+            F.col(amount).alias("amount")))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def fct_returns_unified(src: Sources) -> DataFrame:
-    """Returns of every channel under one schema with a channel label.
+    """Returns of every delivered channel under one schema with a channel label.
 
-    Only store returns are delivered; each channel's returns would be
-    stacked the same way.  The reason description is not delivered either,
-    so every return reads 'Not Specified' unless a reason table is joined.
+    Store returns are always delivered; web and catalog returns are stacked
+    when their extracts exist.  The reason description comes from the
+    reason extract; without one, or for an
+    unknown key, it reads 'Not Specified'.  No row is filtered.
     """
-    sr = src.store_returns
-    return sr.select(
-        F.lit("Store").alias("return_channel"),
-        F.col("sr_ticket_number").alias("return_order_id"),
-        F.col("sr_item_sk").alias("item_id"),
-        F.col("sr_customer_sk").alias("customer_id"),
-        F.col("sr_returned_date_sk").alias("return_date_id"),
-        F.col("sr_reason_sk").alias("reason_id"),
-        F.lit(L.NOT_SPECIFIED).alias("reason_desc"),
-        F.col("sr_return_quantity").alias("return_quantity"),
-        to_double(F.coalesce("sr_return_amt", F.lit(0))).alias("return_amount"))
+    lines = return_lines(src)
+    reasons = reason_labels(src)
+    if reasons is not None:
+        lines = lookup(lines, reasons, "reason_id", "_reason_sk")
+        desc = F.coalesce("_reason_desc", F.lit(L.NOT_SPECIFIED))
+    else:
+        desc = F.lit(L.NOT_SPECIFIED)
+    return lines.select(
+        "return_channel", "return_order_id", "item_id", "customer_id",
+        "return_date_id", "reason_id", desc.alias("reason_desc"),
+        "return_quantity",
+        to_double(F.coalesce("amount", F.lit(0))).alias("return_amount"))
 
 
 def returns_transactions(src: Sources) -> DataFrame:
     """Store returns with non-negative refunds, unknown keys filled.
 
-    The reason label is the reason key's text form, trimmed; returns
-    without a reason read 'Not Specified'.
+    The reason label is the trimmed reason description when the reason
+    extract is delivered; otherwise it is the reason key ('Reason 7').
+    Returns without a known reason read 'Not Specified'.
     """
     sr = src.store_returns.filter(F.col("sr_return_amt") >= 0)
+    reasons = reason_labels(src)
+    if reasons is not None:
+        sr = lookup(sr, reasons, "sr_reason_sk", "_reason_sk")
+        label = F.trim("_reason_desc")
+    else:
+        label = F.concat(F.lit("Reason "), F.col("sr_reason_sk").cast("string"))
     return sr.select(
         F.col("sr_ticket_number").alias("order_id"),
         F.col("sr_item_sk").alias("item_id"),
         F.coalesce("sr_customer_sk", _zero()).alias("customer_id"),
-        F.coalesce(F.trim(F.concat(F.lit("Reason "),
-                                   F.col("sr_reason_sk").cast("string"))),
-                   F.lit(L.NOT_SPECIFIED)).alias("return_reason"),
+        F.coalesce(label, F.lit(L.NOT_SPECIFIED)).alias("return_reason"),
         F.coalesce("sr_return_quantity", F.lit(0)).alias("return_qty"),
         to_double("sr_return_amt").alias("refund_amt"))
 

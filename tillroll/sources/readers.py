@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillroll.sources.schemas import SCHEMAS
+from tillroll.sources.schemas import OPTIONAL_SCHEMAS, SCHEMAS
 
 
 class SchemaMismatch(ValueError):
@@ -54,6 +54,29 @@ def read_source(spark: SparkSession, source_dir: str, name: str,
     return reader.options(**(options or {})).format(fmt).load(path)
 
 
+def read_optional(spark: SparkSession, source_dir: str, name: str,
+                  fmt: str = "parquet") -> DataFrame | None:
+    """Scan an extract that not every delivery includes; None when absent.
+
+    The declared columns must be present with their types; extra columns
+    are dropped, so a full-width extract works as well as a narrow one.
+    """
+    declared = OPTIONAL_SCHEMAS[name]
+    path = f"{source_dir.rstrip('/')}/{name}.{fmt}"
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    if not hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath):
+        return None
+    df = spark.read.format(fmt).load(path) if fmt == "parquet" else \
+        spark.read.schema(declared).option("mode", "FAILFAST").format(fmt).load(path)
+    found = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+    missing = [(f.name, f.dataType.simpleString()) for f in declared.fields
+               if found.get(f.name) != f.dataType.simpleString()]
+    if missing:
+        raise SchemaMismatch(f"{name}: missing or mistyped columns {missing}")
+    return df.select([f.name for f in declared.fields])
+
+
 def read_jdbc(spark: SparkSession, url: str, table: str, name: str,
               properties: dict[str, str] | None = None) -> DataFrame:
     """Read a raw table from a relational database and check its schema."""
@@ -76,11 +99,19 @@ class Sources:
         self.source_dir = source_dir
         self.fmt = fmt
         self.options = options
+        self._optional: dict[str, DataFrame | None] = {}
 
     def table(self, name: str) -> DataFrame:
         return read_source(self.spark, self.source_dir, name, self.fmt,
                            self.options)
 
+    def optional(self, name: str) -> DataFrame | None:
+        """An extract that may be missing from this delivery (else None)."""
+        if name not in self._optional:
+            self._optional[name] = read_optional(self.spark, self.source_dir,
+                                                 name, self.fmt)
+        return self._optional[name]
+
     @cached_property
     def store_sales(self) -> DataFrame:
         return self.table("store_sales")

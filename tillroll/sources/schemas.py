@@ -14,7 +14,7 @@ from pyspark.sql.types import (
 MONEY = DecimalType(7, 2)
 _T = {"bigint": LongType(), "int": IntegerType(), "money": MONEY,
       "string": StringType(), "date": DateType(), "timestamp": TimestampType(),
-      "boolean": BooleanType()}
+      "boolean": BooleanType(), "decimal15": DecimalType(15, 2)}
 
 
 def _schema(spec: str) -> StructType:
@@ -79,6 +79,28 @@ SCHEMAS: dict[str, StructType] = {
         " cd_credit_rating string, cd_dep_count int"),
 }
 
+# Extracts some deliveries include.  Only the listed columns are required:
+# a file may carry more, and the listed ones must have these types.
+OPTIONAL_SCHEMAS: dict[str, StructType] = {
+    "catalog_sales": _schema(
+        "cs_order_number bigint, cs_item_sk bigint, cs_sold_date_sk bigint,"
+        " cs_bill_customer_sk bigint, cs_call_center_sk bigint,"
+        " cs_quantity int, cs_net_paid money, cs_net_profit money"),
+    "web_returns": _schema(
+        "wr_order_number bigint, wr_item_sk bigint, wr_returned_date_sk bigint,"
+        " wr_refunded_customer_sk bigint, wr_reason_sk bigint,"
+        " wr_return_quantity int, wr_return_amt money"),
+    "catalog_returns": _schema(
+        "cr_order_number bigint, cr_item_sk bigint, cr_returned_date_sk bigint,"
+        " cr_refunded_customer_sk bigint, cr_reason_sk bigint,"
+        " cr_return_quantity int, cr_return_amount money"),
+    "reason": _schema("r_reason_sk bigint, r_reason_id string, r_reason_desc string"),
+    "promotion": _schema(
+        "p_promo_sk bigint, p_promo_id string, p_promo_name string,"
+        " p_cost decimal15, p_channel_email string, p_channel_tv string,"
+        " p_discount_active string"),
+}
+
 # Dimensions whose row count does not grow with the data (a calendar, a
 # store list, warehouses, every demographic combination).  Only these are
 # broadcast unconditionally; growing dimensions are left to the planner's
