@@ -15,6 +15,7 @@ from tillroll.functions import labels as L
 from tillroll.functions.money import approx_distinct, money, ratio
 from tillroll.plans import duck
 from tillroll.plans.publish import publish_gold
+from tillroll.plans.silver import return_lines
 from tillroll.plans.lines import (
     attach_item, attach_store, channel_lines, item_labels, stock_rows,
     store_lines,
@@ -381,13 +382,17 @@ FROM g
 
 
 # ------------------------------------------------------------ return rates
-def item_month_returns(src: Sources) -> DataFrame:
-    """Store returns per item and month of return (undated returns drop)."""
-    sr = src.store_returns.select(
-        F.col("sr_item_sk").alias("item_id"),
-        F.col("sr_returned_date_sk").alias("date_key"),
-        F.col("sr_return_quantity").alias("qty"),
-        F.coalesce("sr_return_amt", F.lit(0).cast("decimal(7,2)")).alias("amt"))
+def item_month_returns(src: Sources, channels=("Store",)) -> DataFrame:
+    """Returns per item and month of return (undated returns drop).
+
+    ``channels`` picks the return channels counted ('Store', and 'Web' or
+    'Catalog' when those extracts are delivered).
+    """
+    sr = return_lines(src).filter(F.col("return_channel").isin(list(channels)))
+    sr = sr.select(
+        "item_id", F.col("return_date_id").alias("date_key"),
+        F.col("return_quantity").alias("qty"),
+        F.coalesce("amount", F.lit(0).cast("decimal(7,2)")).alias("amt"))
     cal = src.date_dim.select(F.col("d_date_sk").alias("_date_sk"),
                               F.col("d_year").alias("sales_year"),
                               F.col("d_moy").alias("sales_month"))
@@ -397,11 +402,13 @@ def item_month_returns(src: Sources) -> DataFrame:
                  F.sum("amt").alias("refund")))
 
 
-def mart_product_return_rates(src: Sources) -> DataFrame:
+def mart_product_return_rates(src: Sources, return_channels=("Store",)
+                              ) -> DataFrame:
     """Monthly return rate and refund loss per category and brand.
 
-    Returns match sales by item and by the month of the return; returns
-    in an item-month without store sales are not counted.
+    Returns match store sales by item and by the month of the return;
+    returns in an item-month without store sales are not counted.
+    ``return_channels`` chooses which channels' returns count.
     """
     keys = ["item_id", "sales_year", "sales_month"]
     sales = (store_lines(src).groupBy(*keys)
@@ -410,7 +417,7 @@ def mart_product_return_rates(src: Sources) -> DataFrame:
                   F.sum("paid").alias("revenue")))
     sales = attach_item(sales, src, L.GENERAL_CATEGORY, L.UNKNOWN_BRAND,
                         how="inner")
-    both = sales.join(item_month_returns(src), keys, "left")
+    both = sales.join(item_month_returns(src, return_channels), keys, "left")
     g = ["sales_year", "sales_month", "category", "brand"]
     agg = both.groupBy(*g).agg(
         F.sum("orders").cast("bigint").alias("total_orders"),
