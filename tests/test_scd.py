@@ -144,3 +144,10 @@ def test_snapshot_versions_only_changed_and_new_keys(spark, history):
 def test_replayed_feed_changes_nothing(spark, history):
     again = scd.scd2_history(feed(spark, ROWS + ROWS[:3]), "customer_sk", T)
     assert sorted(rows_of(again), key=str) == sorted(rows_of(history), key=str)
+
+
+def test_rebuilding_the_history_job_writes_the_same_rows(spark, data_dir):
+    from tillroll.plans.customers import scd2_history_job
+    first = sorted(rows_of(scd2_history_job(spark, data_dir)), key=str)
+    second = sorted(rows_of(scd2_history_job(spark, data_dir)), key=str)
+    assert first == second

@@ -68,11 +68,15 @@ SCD2_CLOSED_INTERVALS_SQL = _history_sql(closed=True)
 
 
 def scd2_history_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Write the type 2 history; a rerun with the same feed leaves it as is."""
+    """Write the type 2 history and return it.
+
+    The history is a function of the feed alone (surrogate keys come from
+    the key and the start date, never from row order), so rebuilding it
+    from the same feed writes the same rows.
+    """
     wh = run_warehouse(spark, "scd2_history")
-    h = history(Sources(spark, source_dir))
-    wh.write(h, "silver", "customer_history", "overwrite")
-    wh.write(h, "silver", "customer_history", "overwrite")
+    wh.write(history(Sources(spark, source_dir)), "silver", "customer_history",
+             "overwrite")
     return wh.read("silver", "customer_history")
 
 
