@@ -346,8 +346,9 @@ def declared_tests(wh: Warehouse, src: Sources, ts: datetime | None = None
 
 
 def dq_declared_tests_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the tested models, run the declared tests, fail on any failure."""
     wh = run_warehouse(spark, "dq_declared_tests")
-    return declared_tests(wh, Sources(spark, source_dir))
+    return quality.gate(declared_tests(wh, Sources(spark, source_dir)), "test_name")
 
 
 DQ_DECLARED_TESTS_SQL = """

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException, ParseException
 
 from tillroll.functions.money import approx_distinct, money, to_double
+from tillroll.operators import quality
 from tillroll.operators.relational import cap, rename, run_timestamp, stamp
 from tillroll.plans import bronze, duck, etl, gold, kpis, metrics, silver
 from tillroll.plans.gold import STORE_GRAIN, STORE_KPI_LINES_SQL, store_month_lines
@@ -196,8 +197,9 @@ def build_all(wh: Warehouse, src: Sources) -> DataFrame:
 
 
 def layered_build_and_test_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build every layer, test it, and fail the run if a declared test fails."""
     wh = run_warehouse(spark, "layered_build")
-    return build_all(wh, Sources(spark, source_dir))
+    return quality.gate(build_all(wh, Sources(spark, source_dir)), "test_name")
 
 
 LAYERED_BUILD_AND_TEST_SQL = etl.DQ_DECLARED_TESTS_SQL
