@@ -82,8 +82,13 @@ def report(checks: Mapping[str, DataFrame], name_col: str = "check_name"
 
 
 def gate(result: DataFrame, name_col: str = "check_name") -> DataFrame:
-    """Raise ``DataQualityError`` if any check in a collected report failed."""
-    failed = [r[name_col] for r in result.filter(~F.col("passed")).collect()]
+    """Raise ``DataQualityError`` if any check of a report failed.
+
+    The report holds one row per check, so it is collected once; the rows
+    that were judged are returned, and nothing is recounted later.
+    """
+    rows = result.collect()
+    failed = [r[name_col] for r in rows if not r["passed"]]
     if failed:
         raise DataQualityError(f"failed checks: {', '.join(failed)}")
-    return result
+    return result.sparkSession.createDataFrame(rows, result.schema)
