@@ -24,7 +24,7 @@ CASES = [
     (gold, "mart_omnichannel_performance"), (gold, "mart_customer_segmentation"),
     (gold, "mart_inventory_health"), (gold, "mart_inventory_sales_velocity"),
     (gold, "mart_product_return_rates"), (gold, "mart_warehouse_utilization"),
-    (kpis, "mart_inventory_turnover"), (kpis, "kpi_average_unit_price"),
+    (kpis, "mart_inventory_turnover"), (gold, "mart_inventory_month_end_velocity"), (kpis, "kpi_average_unit_price"),
     (kpis, "kpi_days_sales_of_inventory"), (kpis, "kpi_refund_impact"),
     (kpis, "kpi_channel_revenue_share"), (kpis, "kpi_promotion_aov"),
     (kpis, "sales_by_day_type"),

@@ -344,19 +344,35 @@ def mart_inventory_sales_velocity(src: Sources, stock: str = "sum") -> DataFrame
         .otherwise("HEALTHY").alias("inventory_health_status"))
 
 
-MART_INVENTORY_SALES_VELOCITY_SQL = f"""
-WITH s AS (
-  SELECT ss_item_sk AS item_id, d_year AS y, d_moy AS m,
-         SUM(ss_quantity) AS sold, SUM(ss_net_paid) AS revenue
-  FROM ({duck.CLEAN_STORE_LINES}) GROUP BY 1, 2, 3),
-inv AS (
+SUMMED_STOCK_SQL = """
   SELECT inv.inv_item_sk AS item_id, d.d_year AS y, d.d_moy AS m,
          SUM(inv.inv_quantity_on_hand) AS stock,
          SUM(ROUND(inv.inv_quantity_on_hand
                    * COALESCE(i.i_current_price, 0), 2)) AS value
   FROM inventory inv JOIN date_dim d ON inv.inv_date_sk = d.d_date_sk
   LEFT JOIN item i ON inv.inv_item_sk = i.i_item_sk
-  GROUP BY 1, 2, 3),
+  GROUP BY 1, 2, 3"""
+
+MONTH_END_STOCK_SQL = """
+  SELECT e.item_id, e.y, e.m, SUM(e.q) AS stock,
+         SUM(e.q * COALESCE(i.i_current_price, 0)) AS value
+  FROM (SELECT inv.inv_item_sk AS item_id, inv.inv_warehouse_sk AS w,
+               d.d_year AS y, d.d_moy AS m,
+               arg_max(inv.inv_quantity_on_hand, d.d_date) AS q
+        FROM inventory inv JOIN date_dim d ON inv.inv_date_sk = d.d_date_sk
+        WHERE inv.inv_quantity_on_hand IS NOT NULL
+        GROUP BY 1, 2, 3, 4) e
+  LEFT JOIN item i ON e.item_id = i.i_item_sk
+  GROUP BY 1, 2, 3"""
+
+
+def _velocity_sql(stock_sql: str) -> str:
+    return f"""
+WITH s AS (
+  SELECT ss_item_sk AS item_id, d_year AS y, d_moy AS m,
+         SUM(ss_quantity) AS sold, SUM(ss_net_paid) AS revenue
+  FROM ({duck.CLEAN_STORE_LINES}) GROUP BY 1, 2, 3),
+inv AS ({stock_sql}),
 g AS (
   SELECT s.y AS sales_year, s.m AS sales_month,
          COALESCE(i.i_category, 'General') AS category,
@@ -381,6 +397,10 @@ FROM g
 """
 
 
+MART_INVENTORY_SALES_VELOCITY_SQL = _velocity_sql(SUMMED_STOCK_SQL)
+MART_INVENTORY_MONTH_END_VELOCITY_SQL = _velocity_sql(MONTH_END_STOCK_SQL)
+
+
 # ------------------------------------------------------------ return rates
 def item_month_returns(src: Sources, channels=("Store",)) -> DataFrame:
     """Returns per item and month of return (undated returns drop).
@@ -589,6 +609,12 @@ def mart_inventory_sales_velocity_job(spark, source_dir):
     return mart_inventory_sales_velocity(Sources(spark, source_dir))
 
 
+def mart_inventory_month_end_velocity_job(spark, source_dir):
+    """Days of supply from month-end stock (each warehouse's last count of the
+    month) instead of stock summed over every snapshot date."""
+    return mart_inventory_sales_velocity(Sources(spark, source_dir), stock="last")
+
+
 def mart_product_return_rates_job(spark, source_dir):
     return mart_product_return_rates(Sources(spark, source_dir))
 
