@@ -560,8 +560,7 @@ def fct_returns_unified(src: Sources) -> DataFrame:
         desc = F.lit(L.NOT_SPECIFIED)
     return lines.select(
         "return_channel", "return_order_id", "item_id", "customer_id",
-        "return_date_id", "reason_id", desc.alias("reason_desc"),
-        "return_quantity",
+        "return_date_id", desc.alias("reason_desc"), "return_quantity",
         to_double(F.coalesce("amount", F.lit(0))).alias("return_amount"))
 
 
