@@ -34,11 +34,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder, as named by ``spark.checkpoint.dir``.
 
     Written tables and stream checkpoints live below it so that they survive
-    the loss of any executor.  Raises when the session names no such folder.
+    the loss of any executor.  Without that setting the session's table
+    warehouse (``spark.sql.warehouse.dir``), the place the cluster keeps its
+    managed tables, is used instead.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path:
+        path = spark.conf.get("spark.sql.warehouse.dir", None)
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder")
