@@ -17,8 +17,8 @@ from tillroll.operators.relational import STAMPS, lookup, stamp
 from tillroll.plans import duck
 from tillroll.plans.bronze import STORE_SALES, WEB_SALES, ingest
 from tillroll.plans.lines import (
-    attach_item, attach_store, calendar, stock_rows, store_lines, valid_sale,
-    web_lines,
+    BRONZE_STORE_LINE, attach_item, attach_store, clean_lines, stock_rows,
+    store_lines, web_lines,
 )
 from tillroll.plans.publish import run_warehouse
 from tillroll.sources.readers import Sources
@@ -244,19 +244,15 @@ def fct_sales_clean(bronze_sales: DataFrame, src: Sources) -> DataFrame:
     The bronze ingest time is carried; the caller adds the transform time.
     The store lookup uses the raw key, before unknown keys become 0.
     """
-    lines = bronze_sales.filter(valid_sale("raw_net_paid", "raw_quantity"))
-    lines = lookup(lines, calendar(src), "date_id", "_date_sk", "inner",
-                   bounded=True)
-    lines = attach_store(lines.withColumnRenamed("store_id", "store_key"), src)
+    names = {**BRONZE_STORE_LINE, "_ingested_at": "_ingested_at"}
+    lines = attach_store(clean_lines(bronze_sales, names, src), src)
     return lines.select(
         "order_id", "item_id",
-        F.coalesce("customer_id", _zero()).alias("customer_id"),
+        F.coalesce("customer_key", _zero()).alias("customer_id"),
         F.coalesce("store_key", _zero()).alias("store_id"),
         "store_name", "store_state", "order_date", "sales_year", "sales_month",
-        F.col("raw_quantity").alias("quantity"),
-        to_double("raw_net_paid").alias("net_revenue"),
-        to_double(F.coalesce("raw_net_profit", F.lit(0))).alias("net_profit"),
-        "_ingested_at")
+        "quantity", to_double("paid").alias("net_revenue"),
+        to_double("profit").alias("net_profit"), "_ingested_at")
 
 
 FCT_SALES_CLEAN_SQL = f"""
@@ -274,17 +270,17 @@ FROM ({duck.CLEAN_STORE_LINES}) l LEFT JOIN store s ON l.ss_store_sk = s.s_store
 
 def fct_web_sales_clean(bronze_web: DataFrame, src: Sources) -> DataFrame:
     """Clean, dated web lines from the bronze table, with year and month."""
-    lines = bronze_web.filter(valid_sale("raw_net_paid", "raw_quantity"))
-    lines = lookup(lines, calendar(src), "date_id", "_date_sk", "inner",
-                   bounded=True)
+    names = {**BRONZE_STORE_LINE, "site_key": "web_site_id",
+             "_ingested_at": "_ingested_at"}
+    del names["store_key"]
+    lines = clean_lines(bronze_web, names, src)
     return lines.select(
         "order_id", "item_id",
-        F.coalesce("customer_id", _zero()).alias("customer_id"),
-        F.coalesce("web_site_id", _zero()).alias("web_site_id"),
-        "sales_year", "sales_month", F.col("raw_quantity").alias("quantity"),
-        to_double("raw_net_paid").alias("net_revenue"),
-        to_double(F.coalesce("raw_net_profit", F.lit(0))).alias("net_profit"),
-        "_ingested_at")
+        F.coalesce("customer_key", _zero()).alias("customer_id"),
+        F.coalesce("site_key", _zero()).alias("web_site_id"),
+        "sales_year", "sales_month", "quantity",
+        to_double("paid").alias("net_revenue"),
+        to_double("profit").alias("net_profit"), "_ingested_at")
 
 
 FCT_WEB_SALES_CLEAN_SQL = f"""
