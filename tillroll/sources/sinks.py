@@ -153,6 +153,9 @@ class Warehouse:
                         {"partitionOverwriteMode": "static"})
             staged = self.spark.read.parquet(staging)
             rows = self._write(staged, target, "overwrite", partition_by, flavour)
+            # The staging copy was made by this call alone; drop it now.
+            fs, staged_path = self._fs(staging)
+            fs.delete(staged_path, True)
         elif mode == "append_partition":
             rows = self._write(df, target, "overwrite", partition_by, flavour)
         else:
