@@ -120,3 +120,16 @@ def test_merge_matches_a_dictionary_model(spark):
         assert sorted(rows_of(merged), key=str) == sorted(model.items(), key=str)
 
     check()
+
+
+def test_incremental_load_appends_or_merges_newer_rows(spark, wh):
+    from tillroll.plans.maintenance import incremental_append
+    schema = "k bigint, v string, day int"
+    wh.write(spark.createDataFrame([(1, "a", 1), (2, "b", 2)], schema), "bronze",
+             "t", "overwrite")
+    source = spark.createDataFrame([(2, "B", 3), (3, "c", 4), (4, "d", None),
+                                    (5, "e", 2)], schema)
+    assert incremental_append(wh, "bronze", "t", source, "day", keys=["k"]) == 3
+    assert incremental_append(wh, "bronze", "t", source, "day", keys=["k"]) == 3
+    assert sorted(rows_of(wh.read("bronze", "t"))) == [
+        (1, "a", 1), (2, "B", 3), (3, "c", 4)]

@@ -41,6 +41,11 @@ def relationships(child: DataFrame, parent: DataFrame, child_key: str,
             .join(keys, F.col(child_key) == F.col("_parent_key"), "left_anti"))
 
 
+def singular(spark, sql: str) -> DataFrame:
+    """A business-rule check written as a query returning violating rows."""
+    return spark.sql(sql)
+
+
 WEIGHT = "_rows"
 
 

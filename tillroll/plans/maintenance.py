@@ -92,16 +92,21 @@ FROM ({STORE_KPI_LINES_SQL}) GROUP BY 1, 2, 3, 4, 5
 
 # ------------------------------------------------------ incremental load
 def incremental_append(wh: Warehouse, layer: str, name: str, source: DataFrame,
-                       cursor: str) -> int:
-    """Append the source rows whose ``cursor`` exceeds the loaded maximum.
-
-    Only one value (the current maximum) comes back to the driver.  Rows
-    with a NULL cursor never load.  A rerun finds nothing newer.
+                       cursor: str, keys: list[str] | None = None) -> int:
+    """Load the source rows whose ``cursor`` exceeds the loaded maximum.
+
+    Without ``keys`` the new rows are appended; with ``keys`` they are
+    merged (a changed row updates its key).  Only one value, the current
+    maximum, comes back to the driver.  Rows with a NULL cursor never load,
+    and a rerun finds nothing newer.  Returns the rows written: the new rows
+    when appending, the whole merged table when merging.
     """
     latest = wh.read(layer, name).agg(F.max(cursor)).first()[0]
     new = source.filter(F.col(cursor).isNotNull())
     if latest is not None:
         new = new.filter(F.col(cursor) > F.lit(latest))
+    if keys:
+        return wh.upsert(new, layer, name, keys).rows or 0
     return wh.write(new, layer, name, "append").rows or 0
 
 
