@@ -16,7 +16,7 @@ from tillroll.functions.money import to_double
 from tillroll.operators import scd
 from tillroll.plans.duck import CLEAN_STORE_LINES
 from tillroll.plans.lines import store_lines
-from tillroll.plans.publish import run_warehouse
+from tillroll.plans.publish import run_warehouse, source_job
 from tillroll.sources.readers import Sources
 
 KEY = "customer_sk"
@@ -296,19 +296,11 @@ FROM ({CLEAN_STORE_LINES}) l JOIN ({SCD2_HISTORY_SQL}) h
 """
 
 
-def _job(build):
-    def job(spark, source_dir):
-        return build(Sources(spark, source_dir))
-    job.__name__ = f"{build.__name__}_job"
-    job.__doc__ = build.__doc__
-    return job
-
-
-scd_current_job = _job(scd_current)
-scd_point_in_time_job = _job(scd_point_in_time)
-scd3_previous_job = _job(scd3_previous)
-scd6_hybrid_job = _job(scd6_hybrid)
-scd0_retain_job = _job(scd0_retain)
-scd1_overwrite_job = _job(scd1_overwrite)
-scd2_snapshot_job = _job(scd2_snapshot)
-scd_as_of_join_job = _job(scd_as_of_join)
+scd_current_job = source_job(scd_current)
+scd_point_in_time_job = source_job(scd_point_in_time)
+scd3_previous_job = source_job(scd3_previous)
+scd6_hybrid_job = source_job(scd6_hybrid)
+scd0_retain_job = source_job(scd0_retain)
+scd1_overwrite_job = source_job(scd1_overwrite)
+scd2_snapshot_job = source_job(scd2_snapshot)
+scd_as_of_join_job = source_job(scd_as_of_join)

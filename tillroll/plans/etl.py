@@ -20,7 +20,7 @@ from tillroll.operators import quality
 from tillroll.operators.relational import STAMPS, run_timestamp, stamp
 from tillroll.plans import bronze, duck, gold, kpis, silver
 from tillroll.plans.bronze import BronzeSources, land
-from tillroll.plans.publish import run_warehouse
+from tillroll.plans.publish import run_warehouse, source_job
 from tillroll.sources.readers import Sources
 from tillroll.sources.sinks import Warehouse
 
@@ -463,13 +463,10 @@ SELECT check_name, CAST(failures AS BIGINT) AS failures, failures = 0 AS passed
 """
 
 
-def dq_unique_job(spark, source_dir):
-    return dq_unique(Sources(spark, source_dir))
+dq_unique_job = source_job(dq_unique)
 
 
-def dq_accepted_values_job(spark, source_dir):
-    return dq_accepted_values(Sources(spark, source_dir))
+dq_accepted_values_job = source_job(dq_accepted_values)
 
 
-def dq_relationships_job(spark, source_dir):
-    return dq_relationships(Sources(spark, source_dir))
+dq_relationships_job = source_job(dq_relationships)

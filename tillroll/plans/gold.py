@@ -18,7 +18,7 @@ from tillroll.plans.lines import (
     attach_item, attach_store, channel_lines, item_labels, stock_rows,
     store_lines,
 )
-from tillroll.plans.publish import publish_gold
+from tillroll.plans.publish import publish_gold, source_job
 from tillroll.plans.silver import return_lines
 from tillroll.sources.readers import Sources
 
@@ -583,16 +583,13 @@ def mart_store_sales_kpis_job(spark: SparkSession, source_dir: str) -> DataFrame
                         mart_store_sales_kpis)
 
 
-def mart_product_category_kpis_job(spark, source_dir):
-    return mart_product_category_kpis(Sources(spark, source_dir))
+mart_product_category_kpis_job = source_job(mart_product_category_kpis)
 
 
-def mart_omnichannel_performance_job(spark, source_dir):
-    return mart_omnichannel_performance(Sources(spark, source_dir))
+mart_omnichannel_performance_job = source_job(mart_omnichannel_performance)
 
 
-def mart_customer_segmentation_job(spark, source_dir):
-    return mart_customer_segmentation(Sources(spark, source_dir))
+mart_customer_segmentation_job = source_job(mart_customer_segmentation)
 
 
 def approx_customer_segmentation_job(spark, source_dir):
@@ -602,12 +599,10 @@ def approx_customer_segmentation_job(spark, source_dir):
                      F.col("total_orders").alias("approx_orders"), "total_spend")
 
 
-def mart_inventory_health_job(spark, source_dir):
-    return mart_inventory_health(Sources(spark, source_dir))
+mart_inventory_health_job = source_job(mart_inventory_health)
 
 
-def mart_inventory_sales_velocity_job(spark, source_dir):
-    return mart_inventory_sales_velocity(Sources(spark, source_dir))
+mart_inventory_sales_velocity_job = source_job(mart_inventory_sales_velocity)
 
 
 def mart_inventory_month_end_velocity_job(spark, source_dir):
@@ -616,9 +611,7 @@ def mart_inventory_month_end_velocity_job(spark, source_dir):
     return mart_inventory_sales_velocity(Sources(spark, source_dir), stock="last")
 
 
-def mart_product_return_rates_job(spark, source_dir):
-    return mart_product_return_rates(Sources(spark, source_dir))
+mart_product_return_rates_job = source_job(mart_product_return_rates)
 
 
-def mart_warehouse_utilization_job(spark, source_dir):
-    return mart_warehouse_utilization(Sources(spark, source_dir))
+mart_warehouse_utilization_job = source_job(mart_warehouse_utilization)

@@ -10,6 +10,7 @@ from tillroll.functions import labels as L
 from tillroll.functions.money import money, ratio
 from tillroll.plans import duck
 from tillroll.plans.gold import channel_months
+from tillroll.plans.publish import source_job
 from tillroll.plans.lines import attach_item, stock_rows, store_lines
 from tillroll.sources.readers import Sources
 
@@ -360,21 +361,13 @@ GROUP BY 1, 2
 """
 
 
-def _job(build):
-    def job(spark, source_dir):
-        return build(Sources(spark, source_dir))
-    job.__name__ = f"{build.__name__}_job"
-    job.__doc__ = build.__doc__
-    return job
-
-
-kpi_average_unit_price_job = _job(kpi_average_unit_price)
-kpi_days_sales_of_inventory_job = _job(kpi_days_sales_of_inventory)
-kpi_refund_impact_job = _job(kpi_refund_impact)
-kpi_channel_revenue_share_job = _job(kpi_channel_revenue_share)
-kpi_promotion_aov_job = _job(kpi_promotion_aov)
-kpi_promotion_roi_job = _job(kpi_promotion_roi)
-mart_promotion_sales_performance_job = _job(mart_promotion_sales_performance)
-dim_promotion_job = _job(dim_promotion)
-sales_by_day_type_job = _job(sales_by_day_type)
-mart_inventory_turnover_job = _job(mart_inventory_turnover)
+kpi_average_unit_price_job = source_job(kpi_average_unit_price)
+kpi_days_sales_of_inventory_job = source_job(kpi_days_sales_of_inventory)
+kpi_refund_impact_job = source_job(kpi_refund_impact)
+kpi_channel_revenue_share_job = source_job(kpi_channel_revenue_share)
+kpi_promotion_aov_job = source_job(kpi_promotion_aov)
+kpi_promotion_roi_job = source_job(kpi_promotion_roi)
+mart_promotion_sales_performance_job = source_job(mart_promotion_sales_performance)
+dim_promotion_job = source_job(dim_promotion)
+sales_by_day_type_job = source_job(sales_by_day_type)
+mart_inventory_turnover_job = source_job(mart_inventory_turnover)

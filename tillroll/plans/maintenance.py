@@ -16,7 +16,7 @@ from tillroll.operators import quality
 from tillroll.operators.relational import cap, rename, run_timestamp, stamp
 from tillroll.plans import bronze, duck, etl, gold, kpis, metrics, silver
 from tillroll.plans.gold import STORE_GRAIN, STORE_KPI_LINES_SQL, store_month_lines
-from tillroll.plans.publish import run_warehouse
+from tillroll.plans.publish import run_warehouse, source_job
 from tillroll.sources.readers import Sources, read_source
 from tillroll.sources.schemas import SCHEMAS
 from tillroll.sources.sinks import Warehouse
@@ -42,8 +42,7 @@ def approx_store_sales_kpis(src: Sources, lg_k: int = 14) -> DataFrame:
                       .alias("approx_order_value"))
 
 
-def approx_store_sales_kpis_job(spark, source_dir):
-    return approx_store_sales_kpis(Sources(spark, source_dir))
+approx_store_sales_kpis_job = source_job(approx_store_sales_kpis)
 
 
 # ------------------------------------------------------------ KPI upsert

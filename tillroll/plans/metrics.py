@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import ratio, to_double
 from tillroll.plans import duck
 from tillroll.plans.lines import attach_store, store_lines
+from tillroll.plans.publish import source_job
 from tillroll.sources.readers import Sources
 
 METRICS = ("revenue", "profit", "orders", "quantity", "average_order_value",
@@ -140,17 +141,13 @@ FROM date_dim d LEFT JOIN daily ON daily.d_date = d.d_date
 """
 
 
-def metrics_daily_job(spark, source_dir):
-    return metrics_daily(Sources(spark, source_dir))
+metrics_daily_job = source_job(metrics_daily)
 
 
-def metrics_by_store_month_job(spark, source_dir):
-    return metrics_by_store_month(Sources(spark, source_dir))
+metrics_by_store_month_job = source_job(metrics_by_store_month)
 
 
-def metrics_by_customer_job(spark, source_dir):
-    return metrics_by_customer(Sources(spark, source_dir))
+metrics_by_customer_job = source_job(metrics_by_customer)
 
 
-def metrics_on_spine_job(spark, source_dir):
-    return metrics_on_spine(Sources(spark, source_dir))
+metrics_on_spine_job = source_job(metrics_on_spine)

@@ -13,6 +13,17 @@ from tillroll.sources.readers import Sources
 from tillroll.sources.sinks import Warehouse
 
 
+def source_job(build: Callable[[Sources], DataFrame]
+               ) -> Callable[[SparkSession, str], DataFrame]:
+    """Turn a job over ``Sources`` into a job over ``(spark, source_dir)``."""
+    def job(spark: SparkSession, source_dir: str) -> DataFrame:
+        return build(Sources(spark, source_dir))
+    job.__name__ = f"{build.__name__}_job"
+    job.__qualname__ = job.__name__
+    job.__doc__ = build.__doc__
+    return job
+
+
 def run_warehouse(spark: SparkSession, job: str) -> Warehouse:
     """A warehouse in a fresh folder below the shared folder."""
     return Warehouse(spark, run_dir(spark, job))

@@ -14,6 +14,7 @@ from tillroll.functions.money import money, ratio
 from tillroll.operators.relational import top_k, where_in
 from tillroll.plans import duck
 from tillroll.plans.gold import STORE_KPI_LINES_SQL, STORE_GRAIN, channel_months, store_month_lines
+from tillroll.plans.publish import source_job
 from tillroll.sources.readers import Sources
 
 
@@ -119,17 +120,13 @@ FROM g ORDER BY rev DESC, store_name, store_state LIMIT 10
 """
 
 
-def scorecard_kpis_job(spark, source_dir):
-    return scorecard_kpis(Sources(spark, source_dir))
+scorecard_kpis_job = source_job(scorecard_kpis)
 
 
-def scorecard_monthly_trend_job(spark, source_dir):
-    return scorecard_monthly_trend(Sources(spark, source_dir))
+scorecard_monthly_trend_job = source_job(scorecard_monthly_trend)
 
 
-def scorecard_channel_distribution_job(spark, source_dir):
-    return scorecard_channel_distribution(Sources(spark, source_dir))
+scorecard_channel_distribution_job = source_job(scorecard_channel_distribution)
 
 
-def scorecard_top_stores_job(spark, source_dir):
-    return scorecard_top_stores(Sources(spark, source_dir))
+scorecard_top_stores_job = source_job(scorecard_top_stores)

@@ -20,7 +20,7 @@ from tillroll.plans.lines import (
     BRONZE_STORE_LINE, attach_item, attach_store, clean_lines, stock_rows,
     store_lines, web_lines,
 )
-from tillroll.plans.publish import run_warehouse
+from tillroll.plans.publish import run_warehouse, source_job
 from tillroll.sources.readers import Sources
 
 
@@ -644,26 +644,18 @@ def semantic_sales_mart_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.table("semantic_sales_mart")
 
 
-def _simple(build):
-    def job(spark: SparkSession, source_dir: str) -> DataFrame:
-        return build(Sources(spark, source_dir))
-    job.__name__ = f"{build.__name__}_job"
-    job.__doc__ = build.__doc__
-    return job
-
-
-dim_date_job = _simple(dim_date)
-time_spine_job = _simple(time_spine)
-dim_products_job = _simple(dim_products)
-dim_stores_job = _simple(dim_stores)
-dim_warehouses_job = _simple(dim_warehouses)
-dim_warehouse_job = _simple(dim_warehouse)
-dim_customers_job = _simple(dim_customers)
-dim_customer_360_job = _simple(dim_customer_360)
-sales_transactions_job = _simple(sales_transactions)
-clean_transactions_job = _simple(clean_transactions)
-omnichannel_sales_transactions_job = _simple(omnichannel_sales_transactions)
-inventory_snapshot_job = _simple(inventory_snapshot)
-fct_inventory_balance_job = _simple(fct_inventory_balance)
-fct_returns_unified_job = _simple(fct_returns_unified)
-returns_transactions_job = _simple(returns_transactions)
+dim_date_job = source_job(dim_date)
+time_spine_job = source_job(time_spine)
+dim_products_job = source_job(dim_products)
+dim_stores_job = source_job(dim_stores)
+dim_warehouses_job = source_job(dim_warehouses)
+dim_warehouse_job = source_job(dim_warehouse)
+dim_customers_job = source_job(dim_customers)
+dim_customer_360_job = source_job(dim_customer_360)
+sales_transactions_job = source_job(sales_transactions)
+clean_transactions_job = source_job(clean_transactions)
+omnichannel_sales_transactions_job = source_job(omnichannel_sales_transactions)
+inventory_snapshot_job = source_job(inventory_snapshot)
+fct_inventory_balance_job = source_job(fct_inventory_balance)
+fct_returns_unified_job = source_job(fct_returns_unified)
+returns_transactions_job = source_job(returns_transactions)
