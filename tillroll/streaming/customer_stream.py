@@ -54,13 +54,17 @@ def apply_changes(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
 
 
 def start_customer_stream(spark: SparkSession, source_dir: str, wh: Warehouse,
-                          checkpoint: str, max_files_per_trigger: int | None = None):
+                          checkpoint: str, max_files_per_trigger: int | None = None,
+                          available_now: bool = True):
+    """Keep the history current; ``available_now=False`` runs every minute."""
     changes = read_stream(spark, source_dir, "customer_changes",
                           max_files_per_trigger)
-    return (changes.writeStream.foreachBatch(
-                lambda df, bid: apply_changes(wh, df, bid))
-            .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+    writer = (changes.writeStream.foreachBatch(
+                  lambda df, bid: apply_changes(wh, df, bid))
+              .option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if available_now \
+        else writer.trigger(processingTime="1 minute")
+    return writer.start()
 
 
 def stream_customer_scd2_job(spark: SparkSession, source_dir: str) -> DataFrame:

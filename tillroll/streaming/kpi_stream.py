@@ -67,13 +67,17 @@ def apply_batch(wh: Warehouse, src: Sources, batch: DataFrame, batch_id: int
 
 
 def start_kpi_stream(spark: SparkSession, source_dir: str, wh: Warehouse,
-                     checkpoint: str, max_files_per_trigger: int | None = None):
+                     checkpoint: str, max_files_per_trigger: int | None = None,
+                     available_now: bool = True):
+    """Keep the mart current; ``available_now=False`` runs every minute."""
     src = Sources(spark, source_dir)
     lines = read_stream(spark, source_dir, "store_sales", max_files_per_trigger)
-    return (lines.writeStream.foreachBatch(
-                lambda df, bid: apply_batch(wh, src, df, bid))
-            .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+    writer = (lines.writeStream.foreachBatch(
+                  lambda df, bid: apply_batch(wh, src, df, bid))
+              .option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if available_now \
+        else writer.trigger(processingTime="1 minute")
+    return writer.start()
 
 
 def stream_store_sales_kpis_job(spark: SparkSession, source_dir: str
