@@ -87,3 +87,13 @@ def test_missing_stock_counts_as_healthy(spark, data_dir, tmp_path):
     rows = gold.mart_inventory_sales_velocity(Sources(spark, str(folder))).collect()
     assert [(r.total_sold_qty, r.total_stock_on_hand, r.days_of_supply,
              r.inventory_health_status) for r in rows] == [(3, None, None, "HEALTHY")]
+
+
+def test_scorecard_channel_filter_keeps_only_chosen_channels(src):
+    from tillroll.plans import scorecard
+    web = scorecard.scorecard_kpis(src, channels=["Web"]).first()
+    months = [r for r in gold.channel_months(src).collect() if r.channel == "Web"]
+    assert web.total_orders == sum(r.total_orders for r in months)
+    assert cents(web.total_revenue) == sum(r.revenue for r in months)
+    trend = scorecard.scorecard_monthly_trend(src, channels=["Web"]).collect()
+    assert {r.channel for r in trend} == {"Web"}

@@ -133,3 +133,19 @@ def test_incremental_load_appends_or_merges_newer_rows(spark, wh):
     assert incremental_append(wh, "bronze", "t", source, "day", keys=["k"]) == 3
     assert sorted(rows_of(wh.read("bronze", "t"))) == [
         (1, "a", 1), (2, "B", 3), (3, "c", 4)]
+
+
+def test_extra_or_missing_columns_are_rejected(spark, tmp_path):
+    # Made-up store extracts: one with an extra column, one missing a column.
+    base = {"s_store_sk": pa.array([1], pa.int64()), "s_store_id": ["A"],
+            "s_rec_start_date": pa.array([None], pa.date32()),
+            "s_store_name": ["x"], "s_number_employees": pa.array([1], pa.int32()),
+            "s_floor_space": pa.array([1], pa.int32()), "s_city": ["c"],
+            "s_state": ["s"], "s_country": ["n"]}
+    for i, cols in enumerate([{**base, "s_extra": ["e"]},
+                              {k: v for k, v in base.items() if k != "s_city"}]):
+        folder = tmp_path / f"d{i}"
+        folder.mkdir()
+        pq.write_table(pa.table(cols), folder / "store.parquet")
+        with pytest.raises(SchemaMismatch):
+            read_source(spark, str(folder), "store")

@@ -10,6 +10,7 @@ import pytest
 
 from conftest import compare_with_sql, rows_of
 from tillroll.plans import customers, gold
+from tillroll.plans.bronze import STORE_SALES
 from tillroll.sources import Sources, Warehouse
 from tillroll.streaming.bronze_stream import start_bronze_stream
 from tillroll.streaming.common import run_until_caught_up
@@ -36,20 +37,22 @@ def split_source(src_dir: str, parts: int) -> str:
     return out
 
 
-@pytest.fixture(scope="module")
-def arriving(data_dir):
-    return split_source(data_dir, 4)
+@pytest.fixture(scope="module", params=["data_dir", "odd_dir"])
+def arriving(request):
+    return split_source(request.getfixturevalue(request.param), 4)
 
 
-def test_bronze_stream_restart_lands_each_row_once(spark, arriving, data_dir):
+def test_bronze_stream_restart_lands_each_row_once(spark, arriving):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     target, cp = f"{root}/bronze", f"{root}/cp"
     for _ in range(2):
         run_until_caught_up(start_bronze_stream(spark, arriving, target, cp,
                                                 max_files_per_trigger=1))
     got = spark.read.parquet(target).drop("_ingested_at")
-    expected = Sources(spark, data_dir).store_sales.count()
-    assert got.count() == expected
+    source = spark.read.parquet(f"{arriving}/store_sales.parquet").selectExpr(
+        *[f"{src} AS {dst}" for src, dst in STORE_SALES.items()])
+    assert got.count() == source.count()
+    assert got.exceptAll(source).count() == 0
 
 
 def test_kpi_stream_over_batches_equals_batch_mart(spark, arriving):
