@@ -43,7 +43,7 @@ CASES = [
     (etl, "store_performance_etl"), (etl, "customer_360_etl"),
     (etl, "supply_chain_inventory_etl"), (etl, "audit_row_counts"),
     (etl, "dq_unique"), (etl, "dq_accepted_values"), (etl, "dq_relationships"),
-    (etl, "dq_report"), (etl, "dq_declared_tests"),
+    (etl, "dq_report"), (etl, "dq_declared_tests"), (etl, "dq_source_keys"),
     (configured, "config_store_sales_etl"), (configured, "config_inventory_etl"),
     (maintenance, "incremental_sales_load"), (maintenance, "upsert_store_kpis_mart"),
     (maintenance, "adhoc_sql_query"),

@@ -463,6 +463,95 @@ SELECT check_name, CAST(failures AS BIGINT) AS failures, failures = 0 AS passed
 """
 
 
+# Keys every delivery must fill, and dimension keys that must be unique.
+FILLED_KEYS = {
+    "store_sales": ["ss_ticket_number", "ss_item_sk"],
+    "web_sales": ["ws_order_number", "ws_item_sk"],
+    "store_returns": ["sr_ticket_number", "sr_item_sk"],
+    "inventory": ["inv_date_sk", "inv_item_sk", "inv_warehouse_sk"],
+    "customer_changes": ["change_seq", "customer_sk", "effective_date"],
+}
+UNIQUE_KEYS = {
+    "item": "i_item_sk", "shopper": "c_customer_sk",
+    "customer_address": "ca_address_sk", "date_dim": "d_date_sk",
+    "store": "s_store_sk", "warehouse": "w_warehouse_sk",
+    "customer_demographics": "cd_demo_sk",
+}
+# Rows sharing these keys must be exact copies of each other.
+COPY_KEYS = {
+    "inventory": ["inv_date_sk", "inv_item_sk", "inv_warehouse_sk"],
+    "customer_changes": ["change_seq"],
+}
+
+
+def filled_key_counts(src: Sources) -> DataFrame:
+    """NULL counts of the filled keys, one scan and one row per table column.
+
+    All key columns of a table are counted in a single aggregation, so each
+    fact is read once however many of its keys are checked.
+    """
+    frames = []
+    for table, cols in FILLED_KEYS.items():
+        counts = src.table(table).agg(*[
+            F.count_if(F.col(c).isNull()).alias(f"not_null_{table}_{c}")
+            for c in cols])
+        frames.append(counts.unpivot([], counts.columns, "check_name", "failures"))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def source_key_checks(src: Sources) -> dict[str, DataFrame]:
+    """Violating rows of the unique-key and copy promises of the raw tables.
+
+    Dimension keys occur once; rows sharing a snapshot or change key are
+    copies (one distinct row per key).
+    """
+    checks: dict[str, DataFrame] = {}
+    for table, key in UNIQUE_KEYS.items():
+        checks[f"unique_{table}_{key}"] = quality.unique(src.table(table), [key])
+    for table, keys in COPY_KEYS.items():
+        distinct_rows = src.table(table).distinct()
+        checks[f"copies_{table}"] = quality.unique(distinct_rows, keys)
+    return checks
+
+
+def dq_source_keys_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Report the key promises of the raw tables, one row per check.
+
+    Run before a build, it catches a broken extract before it reaches a
+    mart: filled keys have no NULL, dimension keys are unique, and rows
+    sharing a snapshot or change key are copies.
+    """
+    src = Sources(spark, source_dir)
+    filled = filled_key_counts(src).select(
+        "check_name", F.col("failures").cast("bigint").alias("failures"),
+        (F.col("failures") == 0).alias("passed"))
+    return filled.unionByName(quality.report(source_key_checks(src)))
+
+
+def _key_checks_sql() -> str:
+    parts = []
+    for table, cols in FILLED_KEYS.items():
+        for c in cols:
+            parts.append(f"SELECT 'not_null_{table}_{c}' AS check_name, "
+                         f"COUNT(*) AS failures FROM {table} WHERE {c} IS NULL")
+    for table, key in UNIQUE_KEYS.items():
+        parts.append(f"SELECT 'unique_{table}_{key}', COUNT(*) FROM (SELECT {key} "
+                     f"FROM {table} GROUP BY {key} HAVING COUNT(*) > 1)")
+    for table, keys in COPY_KEYS.items():
+        k = ", ".join(keys)
+        parts.append(f"SELECT 'copies_{table}', COUNT(*) FROM (SELECT {k} FROM "
+                     f"(SELECT DISTINCT * FROM {table}) GROUP BY {k} "
+                     f"HAVING COUNT(*) > 1)")
+    return ("SELECT check_name, CAST(failures AS BIGINT) AS failures, "
+            "failures = 0 AS passed FROM (" + "\nUNION ALL\n".join(parts) + ")")
+
+
+DQ_SOURCE_KEYS_SQL = _key_checks_sql()
+
+
 dq_unique_job = source_job(dq_unique)
 
 
