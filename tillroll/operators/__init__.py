@@ -1,0 +1,2 @@
+"""Reusable DataFrame operators: relational helpers, slowly changing
+dimensions and data quality checks."""
