@@ -149,3 +149,12 @@ def test_extra_or_missing_columns_are_rejected(spark, tmp_path):
         pq.write_table(pa.table(cols), folder / "store.parquet")
         with pytest.raises(SchemaMismatch):
             read_source(spark, str(folder), "store")
+
+
+def test_a_table_name_follows_the_latest_warehouse(spark, tmp_path):
+    first = Warehouse(spark, str(tmp_path / "a"), prefix="moved")
+    second = Warehouse(spark, str(tmp_path / "b"), prefix="moved")
+    first.write(frame(spark, [(1, "a")]), "gold", "t", "overwrite")
+    second.write(frame(spark, [(2, "b")]), "gold", "t", "overwrite")
+    assert rows_of(spark.table("moved_gold.t")) == [(2, "b")]
+    assert rows_of(first.read("gold", "t")) == [(1, "a")]

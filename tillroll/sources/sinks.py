@@ -70,8 +70,12 @@ class Warehouse:
         self.ensure_layers([layer])
         qualified = self.qualified(layer, name)
         if self.spark.catalog.tableExists(qualified):
-            self.spark.catalog.refreshTable(qualified)
-            return
+            if self._location(qualified) == self._location_of(self.path(layer, name)):
+                self.spark.catalog.refreshTable(qualified)
+                return
+            # The name points at another warehouse's folder: re-point it.  The
+            # table is external, so dropping the name leaves every file alone.
+            self.spark.sql(f"DROP TABLE {qualified}")
         if schema is None or partition_by:
             self.spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} "
                            f"USING parquet LOCATION '{self.path(layer, name)}'")
@@ -79,6 +83,15 @@ class Warehouse:
             self.spark.catalog.createTable(qualified, path=self.path(layer, name),
                                            source="parquet", schema=schema)
 
+    def _location(self, qualified: str) -> str:
+        rows = (self.spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}")
+                .filter("col_name = 'Location'").collect())
+        return self._location_of(rows[0]["data_type"]) if rows else ""
+
+    def _location_of(self, path: str) -> str:
+        fs, hpath = self._fs(path)
+        return str(fs.makeQualified(hpath)).rstrip("/")
+
     def _fs(self, path: str):
         jvm = self.spark.sparkContext._jvm
         hpath = jvm.org.apache.hadoop.fs.Path(path)
