@@ -26,7 +26,7 @@ def main(argv: list[str] | None = None) -> int:
     c = sub.add_parser("config", help="run a configured bronze-silver-gold job")
     c.add_argument("config")
     c.add_argument("source_dir")
-    k = sub.add_parser("check", help="run the source quality checks")
+    k = sub.add_parser("check", help="run the source key and quality checks")
     k.add_argument("source_dir")
     for p in (b, c, k):
         p.add_argument("--target", default=None)
@@ -47,8 +47,9 @@ def main(argv: list[str] | None = None) -> int:
             for layer, table, rows in run.counts:
                 print(f"{layer:7s} {table:32s} {rows}")
         else:
-            from tillroll.plans.etl import raw_checks
-            report = quality.report(raw_checks(src))
+            from tillroll.plans.etl import dq_source_keys_job, raw_checks
+            keys = dq_source_keys_job(spark, args.source_dir)
+            report = keys.unionByName(quality.report(raw_checks(src)))
             wh.write(report, "gold", "dq_report", "overwrite")
             report = wh.read("gold", "dq_report")
             report.show(truncate=False)
