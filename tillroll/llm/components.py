@@ -1,0 +1,33 @@
+"""Connected components of a graph that is too large for one machine."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillroll.llm import texts
+
+
+def components(links: DataFrame, job: str) -> DataFrame:
+    """``node`` and ``root``, the smallest id it is connected to, from links ``a``, ``b``.
+
+    Alternates two steps until nothing changes: every node tells its larger
+    neighbours, then its smaller ones, of the smallest neighbour it knows.
+    Only minima are gathered per node, so a node may have any number of links.
+    Each round is written to the shared folder.
+    """
+    ordered = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    links = texts.stored(ordered.distinct(), job)
+    state = None
+    while True:
+        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
+        if now == state:
+            return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
+        state = now
+        both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        least = large.groupBy("a").agg(F.min("b").alias("m"))
+        small = large.join(least, "a").select(F.when(F.col("b") == F.col("m"), F.col("a")).otherwise(F.col("b")).alias("a"),
+                                              F.col("m").alias("b"))
+        links = texts.stored(small.union(least).distinct(), job)
