@@ -99,6 +99,11 @@ class SpanHash:
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mixed((self.sums[ends] - self.sums[starts]) * SpanHash.inverses[starts])
 
+    def rolling(self, length: int) -> np.ndarray:
+        """Hashes of all spans of ``length`` bytes, by where they start."""
+        sums = self.sums[length:] - self.sums[:-length]
+        return mixed(sums * SpanHash.inverses[:len(sums)])
+
 
 def mixed(x: np.ndarray) -> np.ndarray:
     """Spread every bit of 64-bit values over all bits."""
