@@ -13,6 +13,7 @@ import json
 import os
 import re
 import unicodedata
+from collections.abc import Callable
 from struct import pack
 
 import numpy as np
@@ -24,8 +25,8 @@ from pyspark.sql import functions as F
 
 from tillroll.llm import texts
 
-#: Words whose ids a task keeps before it starts afresh.
-KNOWN_WORDS = 300_000
+#: Words whose ids a task keeps; once that many are new, those not seen since the last time go.
+KNOWN_WORDS = 200_000
 #: Token ids that are turned into text at a time.
 DECODED_AT_ONCE = 1 << 20
 
@@ -87,6 +88,23 @@ def merged(symbols: list[str], ranks: dict[tuple[str, str], int]) -> list[str]:
     return [s for s in symbols if s]
 
 
+class Memory(dict):
+    """Results of a function of a string, kept for the strings met lately."""
+
+    def __init__(self, make: Callable[[str], bytes]) -> None:
+        self.make, self.older = make, {}
+
+    def __missing__(self, text: str) -> bytes:
+        found = self.older.get(text)
+        if found is None:
+            found = self.make(text)
+        if len(self) >= KNOWN_WORDS:
+            self.older = dict(self)
+            self.clear()
+        self[text] = found
+        return found
+
+
 class Codec:
     """Encodes and decodes with a lower-casing, word-end byte-level BPE vocabulary.
 
@@ -103,8 +121,14 @@ class Codec:
         self.suffix = model["end_of_word_suffix"]
         self.special = [t["content"] for t in spec["added_tokens"]]
         self.split = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
-        self.known: dict[str, bytes] = {}
-        self.words: dict[str, bytes] = {}
+        self.chunks, self.words = Memory(self._chunk), Memory(self._word)
+
+    def __getstate__(self) -> dict:
+        return {k: v for k, v in self.__dict__.items() if k not in ("chunks", "words")}
+
+    def __setstate__(self, state: dict) -> None:
+        self.__dict__ = state
+        self.chunks, self.words = Memory(self._chunk), Memory(self._word)
 
     def _word(self, word: str) -> bytes:
         """Ids of one word, packed as 32-bit numbers."""
@@ -115,22 +139,9 @@ class Codec:
 
     def _chunk(self, chunk: str) -> bytes:
         """Packed ids of a run of text without white space."""
-        found = self.known.get(chunk)
-        if found is None:
-            text = chunk.lower() if chunk.isascii() else "".join(
-                [c.lower() for c in unicodedata.normalize("NFC", chunk)])
-            parts = []
-            for word in self.split(text):
-                ids = self.words.get(word)
-                if ids is None:
-                    if len(self.words) >= KNOWN_WORDS:
-                        self.words.clear()
-                    ids = self.words[word] = self._word(word)
-                parts.append(ids)
-            if len(self.known) >= KNOWN_WORDS:
-                self.known.clear()
-            found = self.known[chunk] = b"".join(parts)
-        return found
+        text = chunk.lower() if chunk.isascii() else "".join(
+            [c.lower() for c in unicodedata.normalize("NFC", chunk)])
+        return b"".join([self.words[word] for word in self.split(text)])
 
     def packed(self, text: str) -> bytes:
         if any(s in text for s in self.special):
@@ -139,11 +150,7 @@ class Codec:
                             for i, p in enumerate(parts))
         odd = any(c in text for c in _SEPARATORS)
         chunks = _CHUNK.findall(text) if odd else text.split()
-        known = self.known
-        try:
-            return b"".join([known[c] for c in chunks])
-        except KeyError:
-            return b"".join(map(self._chunk, chunks))
+        return b"".join([self.chunks[c] for c in chunks])
 
     def encode(self, text: str) -> list[int]:
         return np.frombuffer(self.packed(text), np.int32).tolist()

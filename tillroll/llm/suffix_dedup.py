@@ -221,6 +221,14 @@ def _exchange(strings: RDD, parts: int) -> RDD:
     return strings.mapPartitions(out).partitionBy(parts, int).mapPartitions(back).partitionBy(parts, int)
 
 
+def _zipped(source: RDD, found: RDD) -> RDD:
+    """``source`` with what was found beside it; further partitions of ``found`` are empty."""
+    more = found.getNumPartitions() - source.getNumPartitions()
+    if more > 0:
+        source = source.union(source.context.parallelize([], more))
+    return source.zip(found.mapPartitions(_beside, True))
+
+
 def _beside(found):
     """One element for each document of the partition; the first holds all that was found."""
     carried, sets = (0,), []
@@ -283,8 +291,9 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     """
     if length <= BLOCK:
         raise ValueError(f"length must be over {BLOCK}")
-    # The same partitions are read three times; what was found is zipped to them.
-    source = docs.select("doc_id", docs["text"].cast("string")).rdd.map(tuple)
+    # What was found is zipped to the texts, which are read three times.  From
+    # written files they come in the same order each time, whatever is lost.
+    source = texts.stored(docs.select("doc_id", docs["text"].cast("string").alias("text")), "suffixes").rdd.map(tuple)
     parts = source.getNumPartitions()
     schema = docs.select("doc_id").schema
     for field in ("n_bytes", "n_removed", "n_spans"):
@@ -345,9 +354,9 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
                 spans = int(lost[:1].sum() + (lost[1:] & ~lost[:-1]).sum())
                 yield i, int(b - a), int(lost.sum()), spans, bytearray(piece.data[a:b][~lost])
 
-    first = _exchange(source.mapPartitionsWithIndex(sample), parts).mapPartitions(_beside, True)
-    second = _exchange(source.zip(first).mapPartitionsWithIndex(edges), parts).mapPartitions(_beside, True)
-    return docs.sparkSession.createDataFrame(source.zip(second).mapPartitions(cut), schema, verifySchema=False)
+    first = _exchange(source.mapPartitionsWithIndex(sample), parts)
+    second = _exchange(_zipped(source, first).mapPartitionsWithIndex(edges), parts)
+    return docs.sparkSession.createDataFrame(_zipped(source, second).mapPartitions(cut), schema, verifySchema=False)
 
 
 def repeated_passages_job(spark: SparkSession, source_dir: str) -> DataFrame:
