@@ -271,7 +271,7 @@ def _paired(pairs: Iterator):
     """What came with a partition's first document, and all its documents."""
     first = next(pairs, None)
     if first is None:
-        return ((0,) + (_union(),) * 3, [_union()] * 3), iter(())
+        return None, iter(())
 
     def rows():
         yield first[0]
@@ -326,6 +326,9 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
 
     def edges(part, pairs):
         found, rows = _paired(pairs)
+        if found is None:
+            yield part, (0,), (_union(), _union())
+            return
         whole, own, several = known(found)
         documents, runs = 0, []
         for ids, piece in _pieces(rows, length):
@@ -338,6 +341,8 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
 
     def cut(pairs):
         found, rows = _paired(pairs)
+        if found is None:
+            return
         (_, whole, several, twice), (earlier, later, _) = found
         repeated = _union(twice, earlier, later)
         for ids, piece in _pieces(rows, length):
