@@ -25,6 +25,10 @@ from tillroll.llm.components import components
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 #: Fingerprints that one task compares with each other; fuller buckets are split.
 BUCKET = 1000
+#: Buckets of up to so many members are compared side by side.
+SMALL = 64
+#: Moving a fingerprint to a bucket costs as much as so many comparisons.
+ENTRY_COST = 100
 #: Fingerprints from which the parts and tolerances are planned.
 PLANNED_ON = 4000
 
@@ -90,7 +94,7 @@ def bucket_masks(sample: np.ndarray, total: float, distance: int) -> list[int]:
             cost = [0.0]
             for t in range(distance + 1):
                 alike = ((near <= t).sum() + 1) / (near.size + 1) if near.size else 0.0
-                cost.append(total * comb(len(group), t) + total**2 / 2 * alike)
+                cost.append(ENTRY_COST * total * comb(len(group), t) + total**2 / 2 * alike)
             new: dict[int, tuple[float, list[int]]] = {}
             for used, (spent, chosen) in plans.items():
                 for t, c in enumerate(cost[:distance + 2 - used]):
@@ -146,14 +150,14 @@ def close_pairs(distinct: DataFrame, distance: int) -> DataFrame:
             ids = batch.column(1).flatten().to_numpy()
             ends = np.cumsum(batch.column(0).value_lengths().to_numpy())
             left = np.repeat(ends, np.diff(ends, prepend=0)) - np.arange(len(ids))
-            small = np.repeat(np.diff(ends, prepend=0) <= 8, np.diff(ends, prepend=0))
+            small = np.repeat(np.diff(ends, prepend=0) <= SMALL, np.diff(ends, prepend=0))
             found = []
-            for step in range(1, 8):
+            for step in range(1, SMALL):
                 at = np.flatnonzero(small & (left > step))
                 at = at[np.bitwise_count(prints[at] ^ prints[at + step]) <= distance]
                 found.append((ids[at], ids[at + step]))
             for start, end in zip(np.append(0, ends[:-1]), ends):
-                if end - start > 8:
+                if end - start > SMALL:
                     found += spanning_links(prints[start:end], ids[start:end], distance)
             a, b = (np.concatenate(x) for x in zip(*found))
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
