@@ -155,14 +155,17 @@ class Index:
         begin = np.append(np.flatnonzero(new), len(row))
         follows = stretch[begin[:-1]] > 0
         use = np.flatnonzero((term >= 0) & self.rare[term])
-        count = self.count[term[use]]
-        posting = np.repeat(self.start[term[use]] - np.cumsum(count) + count, count) + np.arange(count.sum())
-        place = np.repeat(number[use], count)
+        place = number[use]
         back = follows[place]
-        key = np.concatenate([place, place[back] - 1]) * len(self.items) + np.concatenate(
-            [self.item[posting], self.item[posting[back]]])
-        weight = np.concatenate([self.weight[posting], self.weight[posting[back]]])
-        order = np.argsort(key, kind="stable")
+        # Each term counts once in a passage, so this is the exact score but for common terms.
+        pair = np.sort(np.concatenate([place, place[back] - 1]) * len(self.terms)
+                       + np.concatenate([term[use], term[use[back]]]))
+        pair = pair[np.append(True, np.diff(pair) != 0)[:len(pair)]]
+        place, held = pair // len(self.terms), pair % len(self.terms)
+        count = self.count[held]
+        posting = np.repeat(self.start[held] - np.cumsum(count) + count, count) + np.arange(count.sum())
+        key, weight = np.repeat(place, count) * len(self.items) + self.item[posting], self.weight[posting]
+        order = np.argsort(key)
         key, weight = key[order], weight[order]
         cut = np.flatnonzero(np.append(True, np.diff(key) != 0)[:len(key)])
         if not len(cut):
