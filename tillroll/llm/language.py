@@ -38,6 +38,8 @@ def letters(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     letter = _letters()[point]
     keep = letter.copy()
     keep[1:] |= letter[:-1]
+    begin = at[:-1][at[:-1] < at[1:]]
+    keep[begin] = letter[begin]
     moved = np.append(0, np.cumsum(keep))
     return np.where(letter, point, 0)[keep], moved[at]
 

@@ -60,7 +60,7 @@ def fingerprints(text: pa.Array, words: int = 4) -> list[pa.Array]:
 def bit_parts(sample: np.ndarray, parts: int) -> list[list[int]]:
     """The 64 bits dealt into ``parts`` groups, correlated ones together."""
     bits = (sample[:, None] >> np.arange(64, dtype=np.uint64) & np.uint64(1)).astype(float)
-    bits -= bits.mean(0)
+    bits -= bits.sum(0) / max(len(bits), 1)
     spread = np.sqrt((bits**2).sum(0)) + 1e-9
     together = np.abs(bits.T @ bits / spread / spread[:, None])
     left, groups = set(range(64)), []
