@@ -59,9 +59,12 @@ def test_adhoc_sql_reads_and_rejects_writes(spark, data_dir):
     register_views(spark, Sources(spark, data_dir))
     n = run_readonly_sql(spark, "WITH t AS (SELECT * FROM store) SELECT COUNT(*) FROM t")
     assert n.first()[0] == 12
+    assert run_readonly_sql(spark, "-- first\nSELECT 'a;b' AS x -- last").first()[0] == "a;b"
+    assert run_readonly_sql(spark, "SELECT order_date FROM fct_sales_clean").count() > 0
     for text in ["INSERT INTO store SELECT * FROM store",
                  "WITH t AS (SELECT 1) INSERT INTO store SELECT * FROM t",
-                 "SELECT 1; DROP TABLE store", "DROP VIEW store"]:
+                 "SELECT 1; DROP TABLE store", "DROP VIEW store",
+                 "SELECT java_method('java.lang.System', 'setProperty', 'a', 'b')"]:
         with pytest.raises(WriteRejected):
             run_readonly_sql(spark, text)
 

@@ -151,3 +151,30 @@ def test_rebuilding_the_history_job_writes_the_same_rows(spark, data_dir):
     first = sorted(rows_of(scd2_history_job(spark, data_dir)), key=str)
     second = sorted(rows_of(scd2_history_job(spark, data_dir)), key=str)
     assert first == second
+
+
+def test_snapshot_opens_new_keys_without_attributes(spark):
+    from datetime import date
+
+    from tillroll.operators.scd import snapshot_changes
+    history = spark.createDataFrame(
+        [(1, None, date(2023, 1, 1), None, True)],
+        "k int, city string, valid_from date, valid_to date, is_current boolean")
+    extract = spark.createDataFrame([(1, None), (2, None)], "k int, city string")
+    rows = snapshot_changes(history, extract, "k", ["city"], date(2024, 1, 1)).collect()
+    assert sorted((r.k, r.valid_from) for r in rows) == [(1, date(2023, 1, 1)), (2, date(2024, 1, 1))]
+
+
+def test_load_times_are_the_same_instant_in_any_zone(spark, monkeypatch):
+    import time
+
+    from tillroll.operators.relational import run_timestamp, stamp
+    monkeypatch.setenv("TZ", "Asia/Ho_Chi_Minh")
+    time.tzset()
+    try:
+        stamped = stamp(spark.range(1), "bronze", run_timestamp())
+        seconds = stamped.selectExpr("unix_timestamp(_ingested_at)").first()[0]
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+    assert abs(seconds - time.time()) < 600

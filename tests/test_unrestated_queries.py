@@ -84,18 +84,23 @@ def test_promotions_match_brute_force(spark, folder):
     assert all(r.promo_roi_pct is None for r in roi)
 
 
-def test_copies_round_trip(spark, data_dir, tmp_path):
+def test_copies_are_whole_and_skip_what_fails(spark, mid_dir, tmp_path):
     from tillroll.sources import Warehouse
-    wh = Warehouse(spark, str(tmp_path))
+    folder = tmp_path / "extracts"
+    folder.mkdir()
+    for name in ("store", "store_sales"):
+        (folder / f"{name}.parquet").symlink_to(os.path.join(mid_dir, f"{name}.parquet"))
+    # A deliberately corrupted extract, made up for this test.
+    (folder / "item.parquet").write_bytes(b"PAR1 not a table PAR1")
+    wh = Warehouse(spark, str(tmp_path / "copies"))
     report = {r.table_name: r for r in maintenance.copy_source_tables(
-        spark, data_dir, wh, {"store": None, "store_sales": 100, "nothing": None}
-    ).collect()}
-    assert report["nothing"].status == "failed"
+        spark, str(folder), wh, ["item", "store", "nothing", "promotion", "store_sales"]).collect()}
+    assert [report[n].status for n in ("item", "nothing", "promotion")] == ["failed"] * 3
     assert report["store"].row_count == 12
-    copied = sorted(tuple(r)[:2] for r in wh.read("bronze", "store_sales").collect())
-    source = sorted((tuple(r.values()) for r in table(data_dir, "store_sales")),
-                    key=lambda t: (t[0], t[1]))[:100]
-    assert copied == sorted(t[:2] for t in source)
+    copied = wh.read("bronze", "store_sales")
+    source = spark.read.parquet(os.path.join(mid_dir, "store_sales.parquet"))
+    assert report["store_sales"].row_count == source.count() == copied.count()
+    assert copied.exceptAll(source).isEmpty()
 
 
 def test_configured_run_counts_match_brute_force(spark, data_dir):

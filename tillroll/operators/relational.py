@@ -31,8 +31,8 @@ def tag(df: DataFrame, name: str, value) -> DataFrame:
 
 
 def run_timestamp() -> datetime:
-    """One load time for a whole run (UTC, microseconds)."""
-    return datetime.now(timezone.utc).replace(tzinfo=None)
+    """One load time for a whole run, the same instant in every time zone."""
+    return datetime.now(timezone.utc)
 
 
 STAMPS = {"bronze": "_ingested_at", "silver": "_transformed_at",
@@ -107,14 +107,6 @@ def lookup(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
     return joined.drop(side[dim_key]) if dim_key != fact_key else joined
 
 
-def cap(df: DataFrame, n: int | None, order_by: list[str] | None = None
-        ) -> DataFrame:
-    """Take at most ``n`` rows; sorted first when given an order."""
-    if n is None:
-        return df
-    return (df.orderBy(*order_by) if order_by else df).limit(n)
-
-
 def top_k(df: DataFrame, k: int, order: list[Column]) -> DataFrame:
     """Highest ``k`` rows by ``order`` (planned as a bounded top-k)."""
     return df.orderBy(*order).limit(k)

@@ -192,9 +192,10 @@ def snapshot_changes(history: DataFrame, snapshot: DataFrame, key: str,
     """
     d = F.lit(snapshot_date).cast("date")
     cur = history.filter("is_current").select(
-        key, *[F.col(c).alias(f"_cur_{c}") for c in tracked])
+        key, F.lit(True).alias("_known"), *[F.col(c).alias(f"_cur_{c}") for c in tracked])
     cmp = snapshot.join(cur, key, "left")
-    same = F.lit(True)
+    # A new key may have no attribute at all, so values alone can't tell it.
+    same = F.col("_known").isNotNull()
     for c in tracked:
         same = same & F.col(c).eqNullSafe(F.col(f"_cur_{c}"))
     changed = cmp.filter(~same).select(key, *tracked)

@@ -10,7 +10,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators.relational import cap, rename, stamp
+from tillroll.operators.relational import rename, stamp
 from tillroll.plans.publish import run_warehouse
 from tillroll.sources.readers import Sources
 from tillroll.sources.sinks import Warehouse
@@ -119,13 +119,10 @@ MAPPINGS = {"store_sales": STORE_SALES, "web_sales": WEB_SALES,
             "customer_demographics": DEMOGRAPHICS}
 
 
-def ingest(raw: DataFrame, mapping: dict[str, str], limit: int | None = None,
+def ingest(raw: DataFrame, mapping: dict[str, str],
            run_ts: datetime | None = None) -> DataFrame:
-    """Rename, optionally cap (sorted, so repeatable), add ``_ingested_at``."""
-    out = rename(raw, mapping)
-    if limit is not None:
-        out = cap(out, limit, order_by=list(mapping.values()))
-    return stamp(out, "bronze", run_ts)
+    """Rename every row's columns and add ``_ingested_at``."""
+    return stamp(rename(raw, mapping), "bronze", run_ts)
 
 
 class BronzeSources(Sources):

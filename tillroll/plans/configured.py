@@ -2,8 +2,7 @@
 
 A configuration names a source table and, per layer, its output table:
 
-* ``bronze.columns``: ``{source, target}`` renames (an optional
-  ``source.limit`` caps the copy, sorted so that it is repeatable);
+* ``bronze.columns``: ``{source, target}`` renames of the copied rows;
 * ``silver.filters``: SQL predicates over the bronze names, each applied on
   its own; ``silver.transformations``: ``{target, expr}`` SQL expressions;
 * ``gold.group_by`` (optional) and ``gold.metrics``: ``{target, expr}``
@@ -23,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.relational import (
-    STAMPS, cap, derive, rename, run_timestamp, stamp, where_all,
+    STAMPS, derive, rename, run_timestamp, stamp, where_all,
 )
 from tillroll.plans.publish import run_warehouse
 from tillroll.sources.readers import read_source
@@ -52,9 +51,6 @@ def build_layers(raw: DataFrame, config: dict):
     b = config["bronze"]
     mapping = {c["source"]: c["target"] for c in b["columns"]}
     bronze = rename(raw, mapping)
-    limit = config["source"].get("limit")
-    if limit is not None:
-        bronze = cap(bronze, int(limit), order_by=list(mapping.values()))
     s = config["silver"]
 
     def silver_of(bronze_df: DataFrame) -> DataFrame:

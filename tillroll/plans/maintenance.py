@@ -5,19 +5,21 @@ from __future__ import annotations
 
 import logging
 import re
+from collections.abc import Sequence
 from datetime import date
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException, ParseException
+from pyspark.errors import ParseException, PySparkException
 
 from tillroll.functions.money import approx_distinct, money, to_double
 from tillroll.operators import quality
-from tillroll.operators.relational import cap, rename, run_timestamp, stamp
+from tillroll.operators.relational import rename, run_timestamp, stamp
 from tillroll.plans import bronze, duck, etl, gold, kpis, metrics, silver
 from tillroll.plans.gold import STORE_GRAIN, STORE_KPI_LINES_SQL, store_month_lines
 from tillroll.plans.publish import run_warehouse, source_job
-from tillroll.sources.readers import Sources, read_source
+from tillroll.sources.readers import Sources
 from tillroll.sources.schemas import SCHEMAS
 from tillroll.sources.sinks import Warehouse
 
@@ -138,30 +140,28 @@ WHERE ss_sold_date_sk < 2460127
 
 
 # --------------------------------------------------------- source copies
-COPY_PLAN = {"item": None, "date_dim": None, "store": None,
-             "store_sales": 50_000, "web_sales": 50_000, "promotion": None}
+COPIED = ("item", "date_dim", "store", "store_sales", "web_sales", "promotion")
 
 
 def copy_source_tables(spark: SparkSession, source_dir: str, wh: Warehouse,
-                       plan: dict[str, int | None] = COPY_PLAN) -> DataFrame:
-    """Drop and recopy source tables, capping some; log and skip failures.
+                       names: Sequence[str] = COPIED) -> DataFrame:
+    """Drop and recopy source tables in full; log and skip those that fail.
 
-    A capped copy takes the first rows in the order of all their columns,
-    so it is repeatable even when a task is recomputed.
+    A table that this delivery doesn't include, or whose files can't be read,
+    is reported as failed and the others are still copied.
     """
     rows = []
-    for name, limit in plan.items():
+    src = Sources(spark, source_dir)
+    for name in names:
         try:
-            df = read_source(spark, source_dir, name)
-            if limit is not None:
-                df = cap(df, limit, order_by=df.columns)
-            res = wh.write(df, "bronze", name, "overwrite")
-            rows.append((name, "copied", res.rows, limit))
-        except (AnalysisException, KeyError, ValueError) as exc:
+            df = src.table(name) if name in SCHEMAS else src.optional(name)
+            if df is None:
+                raise ValueError("not delivered")
+            rows.append((name, "copied", wh.write(df, "bronze", name, "overwrite").rows))
+        except (PySparkException, Py4JJavaError, KeyError, ValueError) as exc:
             log.error("copy of %s failed: %s", name, exc)
-            rows.append((name, "failed", None, limit))
-    return spark.createDataFrame(
-        rows, "table_name string, status string, row_count bigint, row_cap int")
+            rows.append((name, "failed", None))
+    return spark.createDataFrame(rows, "table_name string, status string, row_count bigint")
 
 
 def copy_source_tables_job(spark, source_dir):
@@ -214,14 +214,22 @@ class WriteRejected(ValueError):
     """An ad-hoc statement is not a read-only query."""
 
 
-_QUERY_START = re.compile(r"^\s*(\(\s*)*(select|with)\b", re.IGNORECASE)
+# Functions that run any Java method, and so may change anything.
+_RUNS_JAVA = re.compile(r"\b(try_reflect|reflect|java_method)\b[`\s]*\(", re.IGNORECASE)
 
 
 def register_views(spark: SparkSession, src: Sources) -> list[str]:
     """Publish the raw tables and the silver and gold models as views."""
     views = {name: src.table(name) for name in SCHEMAS}
     views.update({
-        "fct_sales_clean": silver.sales_transactions(src),
+        "sales_transactions": silver.sales_transactions(src),
+        "fct_sales_clean": silver.fct_sales_clean(
+            bronze.ingest(src.store_sales, bronze.STORE_SALES), src),
+        "dim_date": silver.dim_date(src),
+        "dim_products": silver.dim_products(src),
+        "dim_stores": silver.dim_stores(src),
+        "dim_warehouses": silver.dim_warehouses(src),
+        "dim_customers": silver.dim_customers(src),
         "semantic_sales_mart": silver.semantic_sales_mart(src),
         "mart_store_sales_kpis": gold.mart_store_sales_kpis(src),
         "mart_omnichannel_performance": gold.mart_omnichannel_performance(src),
@@ -235,14 +243,14 @@ def register_views(spark: SparkSession, src: Sources) -> list[str]:
 def run_readonly_sql(spark: SparkSession, text: str) -> DataFrame:
     """Run a user's SELECT or WITH statement; reject anything that writes.
 
-    The statement is wrapped as a subquery, which Spark only accepts for a
-    query, so a ``WITH ... INSERT`` is rejected before anything runs.
+    The statement is wrapped as a subquery, which Spark's parser only accepts
+    for a single query; comments and semicolons inside texts are its business.
+    Functions that call Java methods are rejected too.
     """
-    body = text.strip().rstrip(";").strip()
-    if not _QUERY_START.match(body) or ";" in body:
-        raise WriteRejected("only a single SELECT or WITH statement may run")
+    if _RUNS_JAVA.search(text):
+        raise WriteRejected("functions that run Java methods are not allowed")
     try:
-        return spark.sql(f"SELECT * FROM ({body}) AS adhoc")
+        return spark.sql(f"SELECT * FROM (\n{text.strip().rstrip(';')}\n) AS adhoc")
     except ParseException as exc:
         raise WriteRejected(f"not a read-only query: {exc}") from exc
 
