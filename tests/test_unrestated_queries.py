@@ -51,9 +51,10 @@ def test_returns_jobs_match_brute_force(spark, folder):
     per_reason = Counter()
     units = Counter()
     refund = Counter()
+    described = {r["r_reason_sk"]: r["r_reason_desc"] for r in table(folder, "reason")}
     for r in kept:
-        reason = ("Not Specified" if r["sr_reason_sk"] is None
-                  else f"Reason {r['sr_reason_sk']}")
+        text = described.get(r["sr_reason_sk"])
+        reason = "Not Specified" if text is None else text.strip(" ")
         per_reason[reason] += 1
         units[reason] += r["sr_return_quantity"] or 0
         refund[reason] += r["sr_return_amt"]
@@ -62,26 +63,29 @@ def test_returns_jobs_match_brute_force(spark, folder):
                               Decimal(str(m.total_refunded_amount))) for m in mart} == \
         {k: (per_reason[k], units[k], refund[k]) for k in per_reason}
     unified = silver.fct_returns_unified(Sources(spark, folder))
-    assert unified.count() == len(returns)
+    counts = {r[0]: r[1] for r in unified.groupBy("return_channel").count().collect()}
+    assert counts == {"Store": len(returns), "Web": len(table(folder, "web_returns"))}
 
 
 def test_promotions_match_brute_force(spark, folder):
-    lines = table(folder, "store_sales")
-    keys = {r["ss_promo_sk"] for r in lines + [
-        {"ss_promo_sk": w["ws_promo_sk"]} for w in table(folder, "web_sales")]}
-    keys.discard(None)
+    promotions = {p["p_promo_sk"]: p for p in table(folder, "promotion")}
     revenue = Counter()
-    for r in lines:
+    for r in table(folder, "store_sales"):
         if (r["ss_promo_sk"] is not None and r["ss_net_paid"] is not None
                 and (r["ss_quantity"] or 0) > 0):
             revenue[r["ss_promo_sk"]] += r["ss_net_paid"]
     perf = kpis.mart_promotion_sales_performance(Sources(spark, folder)).collect()
-    assert {p.promo_id for p in perf} == keys
+    assert Counter(p.promo_id for p in perf) == Counter(p["p_promo_sk"] for p in table(folder, "promotion"))
     for p in perf:
+        given = promotions[p.promo_id]
         assert Decimal(str(p.promo_revenue)) == revenue.get(p.promo_id, 0)
-        assert (p.promo_name, p.promo_cost, p.is_active) == ("Standard Promotion", 0.0, False)
-    roi = kpis.kpi_promotion_roi(Sources(spark, folder)).collect()
-    assert all(r.promo_roi_pct is None for r in roi)
+        assert p.promo_name == (given["p_promo_name"] or "Standard Promotion").strip(" ")
+        assert p.promo_cost == float(given["p_cost"] or 0)
+        assert p.is_active == (given["p_discount_active"] == "Y")
+    for p in kpis.kpi_promotion_roi(Sources(spark, folder)).collect():
+        cost = float(promotions[p.promo_id]["p_cost"] or 0)
+        want = (float(revenue.get(p.promo_id, 0)) - cost) / cost * 100 if cost else None
+        assert p.promo_roi_pct == (want if want is None else pytest.approx(want, abs=0.006))
 
 
 def test_copies_are_whole_and_skip_what_fails(spark, mid_dir, tmp_path):
