@@ -158,3 +158,17 @@ def test_a_table_name_follows_the_latest_warehouse(spark, tmp_path):
     second.write(frame(spark, [(2, "b")]), "gold", "t", "overwrite")
     assert rows_of(spark.table("moved_gold.t")) == [(2, "b")]
     assert rows_of(first.read("gold", "t")) == [(1, "a")]
+
+
+def test_failed_overwrite_keeps_the_old_rows(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from tillroll.sources import Warehouse
+    wh = Warehouse(spark, str(tmp_path), prefix="failing")
+    wh.write(spark.range(3), "gold", "kept", "overwrite")
+    broken = spark.range(9).select(F.when(F.col("id") < 8, F.col("id")).otherwise(
+        F.raise_error(F.lit("stopped on purpose")).cast("bigint")).alias("id"))
+    with pytest.raises(Exception, match="stopped on purpose"):
+        wh.write(broken, "gold", "kept", "overwrite")
+    wh.upsert(spark.range(3, 4), "gold", "kept", ["id"])
+    assert sorted(r.id for r in wh.read("gold", "kept").collect()) == [0, 1, 2, 3]

@@ -2,10 +2,10 @@
 
 Tables are Parquet folders below one root, ``<root>/<layer>/<table>``, and
 are also registered in the session catalog as ``<prefix>_<layer>.<table>``
-so that SQL can name them.  Plain Parquet has no transactions: overwrite and
-upsert first write the new table to a staging folder and then replace the
-target from there, which is safe against failures but not against
-concurrent writers.
+so that SQL can name them.  Plain Parquet has no transactions: a full write
+goes to a staging folder, which takes the table's place once it is complete.
+A failed write so leaves the old table as it was.  Concurrent writers of one
+table are not guarded against.
 """
 
 from __future__ import annotations
@@ -38,6 +38,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.prefix = prefix
         self._ensured: set[str] = set()
+        self._made: set[str] = set()
 
     # -- naming ---------------------------------------------------------
     def path(self, layer: str, name: str) -> str:
@@ -141,14 +142,36 @@ class Warehouse:
         prefix = target.rstrip("/") + "/"
         return any(prefix in f for f in df.inputFiles())
 
+    def _replace(self, staging: str, layer: str, name: str) -> None:
+        """Put a complete table in the place of an older one.
+
+        The older one is kept below ``_replaced`` unless this object wrote it.
+        """
+        target = self.path(layer, name)
+        fs, new = self._fs(staging)
+        place = self._fs(target)[1]
+        old = self._fs(f"{self.root}/_replaced/{layer}/{name}-{uuid.uuid4().hex[:8]}")[1]
+        there = fs.exists(place)
+        fs.mkdirs(place.getParent())
+        if there:
+            fs.mkdirs(old.getParent())
+            if not fs.rename(place, old):
+                raise OSError(f"cannot move {target} aside")
+        if not fs.rename(new, place):
+            if there:
+                fs.rename(old, place)
+            raise OSError(f"cannot move {staging} to {target}")
+        if there and target in self._made:
+            fs.delete(old, True)
+        self._made.add(target)
+
     def write(self, df: DataFrame, layer: str, name: str, mode: str = "ignore",
               partition_by: list[str] | None = None) -> WriteResult:
         """Write ``df`` as a layer table and report its row count.
 
         ``ignore`` creates the table only if absent, so a rerun keeps a
         table already written; ``append`` adds rows; ``overwrite`` rebuilds
-        the table, through a staging folder when ``df`` reads its own
-        target;
+        the table, which ``df`` may read;
         ``append_partition`` replaces only the partitions ``df`` holds, so
         rewriting the same batch is idempotent.
         The count is observed during the write, without a second pass.
@@ -158,23 +181,22 @@ class Warehouse:
             return WriteResult(self.qualified(layer, name), False, None)
         # The overwrite flavour is stated on every write, so that a session
         # default never turns a full rebuild into a partial one.
-        flavour = {"partitionOverwriteMode": "dynamic"} \
-            if mode == "append_partition" else {"partitionOverwriteMode": "static"}
-        if mode in ("overwrite", "append_partition") and self._reads(df, target):
-            staging = f"{self.root}/_staging/{layer}/{name}-{uuid.uuid4().hex[:8]}"
-            self._write(df, staging, "overwrite", None,
-                        {"partitionOverwriteMode": "static"})
+        whole, part = ({"partitionOverwriteMode": m} for m in ("static", "dynamic"))
+        staging = f"{self.root}/_staging/{layer}/{name}-{uuid.uuid4().hex[:8]}"
+        if mode == "append":
+            rows = self._write(df, target, "append", partition_by, whole)
+        elif mode != "append_partition":
+            rows = self._write(df, staging, "overwrite", partition_by, whole)
+            self._replace(staging, layer, name)
+        elif self._reads(df, target):
+            self._write(df, staging, "overwrite", None, whole)
             staged = self.spark.read.parquet(staging)
-            rows = self._write(staged, target, "overwrite", partition_by, flavour)
+            rows = self._write(staged, target, "overwrite", partition_by, part)
             # The staging copy was made by this call alone; drop it now.
             fs, staged_path = self._fs(staging)
             fs.delete(staged_path, True)
-        elif mode == "append_partition":
-            rows = self._write(df, target, "overwrite", partition_by, flavour)
         else:
-            rows = self._write(df, target,
-                               "append" if mode == "append" else "overwrite",
-                               partition_by, flavour)
+            rows = self._write(df, target, "overwrite", partition_by, part)
         self.register(layer, name, df.schema, partition_by)
         log.info("wrote %s rows to %s (%s)", rows, self.qualified(layer, name), mode)
         return WriteResult(self.qualified(layer, name), True, rows)
