@@ -3,7 +3,8 @@
 A word's adjacent pairs are the leaves of a segment tree that keeps the lowest
 (rank, position) at its root.  The root therefore always names the leftmost
 merge of lowest rank, and a merge changes three leaves, so even a word of a
-hundred thousand letters takes n log n steps.  Words repeat, so each task
+hundred thousand letters takes n log n steps.  Nodes have many children, so
+that the tree of a usual word is a root and its leaves.  Words repeat, so each task
 keeps the ids of those it has met.
 """
 
@@ -13,8 +14,8 @@ import json
 import os
 import re
 import unicodedata
+from array import array
 from collections.abc import Callable
-from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,8 @@ from tillroll.llm import texts
 
 #: Words whose ids a task keeps; once that many are new, those not seen since the last time go.
 KNOWN_WORDS = 200_000
+#: Children of a node of the segment tree.
+FAN = 16
 #: Token ids that are turned into text at a time.
 DECODED_AT_ONCE = 1 << 20
 
@@ -45,47 +48,37 @@ def _byte_letters() -> list[str]:
 LETTERS = _byte_letters()
 
 
-def merged(symbols: list[str], ranks: dict[tuple[str, str], int]) -> list[str]:
-    """Symbols after all merges, always the leftmost pair of lowest rank first."""
-    n = len(symbols)
-    if n == 1:
-        return symbols
-    size = 1 << (n - 1).bit_length()
-    none = (len(ranks) + 1) * size
-    rank = ranks.get
-    level = [r * size + i if (r := rank(pair)) is not None else none
-             for i, pair in enumerate(zip(symbols, symbols[1:]))]
-    level += [none] * (size - n + 1)
-    tree = level
-    while len(level) > 1:
-        level = list(map(min, level[::2], level[1::2]))
-        tree = level + tree
-    tree = [none, *tree]
+def merged(symbols: list[int], ranks: dict[tuple[int, int], int], results: list[int]) -> list[int]:
+    """Symbols after all merges, always the leftmost pair of lowest rank first.
+
+    ``ranks`` has the rank of every pair that merges, ``results`` what each rank makes.
+    """
+    n, none, rank = len(symbols), len(results), ranks.get
+    last = none * n
+    leaves = [rank(pair, none) * n + i for i, pair in enumerate(zip(symbols, symbols[1:]))] + [last]
+    tree = [leaves]
+    while len(tree[-1]) > FAN:
+        tree.append([min(tree[-1][i:i + FAN]) for i in range(0, len(tree[-1]), FAN)])
+    top, above = tree[-1], list(zip(tree, tree[1:]))
+    symbols = [*symbols, -1]
     after, before = list(range(1, n + 1)), list(range(-1, n))
-    while (top := tree[1]) < none:
-        i = top % size
-        j = after[i]
+    while (least := min(top)) < last:
+        made, i = divmod(least, n)
+        h, j = before[i], after[i]
         k = after[i] = after[j]
         before[k] = i
-        symbols[i] += symbols[j]
-        symbols[j] = ""
-        changed = [(j, none), (i, none)]
-        if k < n and (r := rank((symbols[i], symbols[k]))) is not None:
-            changed[1] = i, r * size + i
-        if (h := before[i]) >= 0:
-            r = rank((symbols[h], symbols[i]))
-            changed.append((h, none if r is None else r * size + h))
-        for at, value in changed:
-            at += size
-            while tree[at] != value:
-                tree[at] = value
-                if at == 1:
-                    break
-                other = tree[at ^ 1]
-                at >>= 1
-                if other < value:
-                    value = other
-    return [s for s in symbols if s]
+        new = symbols[i] = results[made]
+        symbols[j] = -1
+        leaves[j] = last
+        leaves[i] = rank((new, symbols[k]), none) * n + i
+        if h >= 0:
+            leaves[h] = rank((symbols[h], new), none) * n + h
+        changed = (max(h, 0), i, j)
+        for below, level in above:
+            changed = {at // FAN for at in changed}
+            for at in changed:
+                level[at] = min(below[at * FAN:at * FAN + FAN])
+    return [s for s in symbols if s >= 0]
 
 
 class Memory(dict):
@@ -117,8 +110,11 @@ class Codec:
     def __init__(self, spec: dict) -> None:
         model = spec["model"]
         self.ids = model["vocab"] | {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.ranks = {tuple(pair): i for i, pair in enumerate(model["merges"])}
-        self.suffix = model["end_of_word_suffix"]
+        vocabulary, suffix = model["vocab"], model["end_of_word_suffix"]
+        self.ranks = {(vocabulary[a], vocabulary[b]): i for i, (a, b) in enumerate(model["merges"])}
+        self.results = [vocabulary[a + b] for a, b in model["merges"]]
+        self.bytes = [vocabulary[c] for c in LETTERS]
+        self.last_bytes = [vocabulary[c + suffix] for c in LETTERS]
         self.special = [t["content"] for t in spec["added_tokens"]]
         self.split = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
         self.chunks, self.words = Memory(self._chunk), Memory(self._word)
@@ -132,10 +128,10 @@ class Codec:
 
     def _word(self, word: str) -> bytes:
         """Ids of one word, packed as 32-bit numbers."""
-        symbols = [LETTERS[b] for b in word.encode()]
-        symbols[-1] += self.suffix
-        ids = [self.ids[s] for s in merged(symbols, self.ranks)]
-        return pack(f"{len(ids)}i", *ids)
+        data = word.encode()
+        symbols = [self.bytes[b] for b in data]
+        symbols[-1] = self.last_bytes[data[-1]]
+        return array("i", merged(symbols, self.ranks, self.results)).tobytes()
 
     def _chunk(self, chunk: str) -> bytes:
         """Packed ids of a run of text without white space."""
