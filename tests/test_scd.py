@@ -178,3 +178,27 @@ def test_load_times_are_the_same_instant_in_any_zone(spark, monkeypatch):
         monkeypatch.undo()
         time.tzset()
     assert abs(seconds - time.time()) < 600
+
+
+def test_a_customer_with_most_lines_is_split(spark):
+    """Against a stored history, adaptive execution deals a hot key to several tasks."""
+    from tillroll.session import stored
+    rows = [(i, i, "x", "y", "z", d("2023-01-01"), LOAD) for i in range(50)]
+    versions = stored(scd.scd2_history(feed(spark, rows), "customer_sk", T), "hot-history")
+    fact = spark.range(200_000, numPartitions=8).select(
+        F.when(F.col("id") % 10 < 9, 7).otherwise(F.col("id") % 50).alias("who"),
+        F.lit(d("2023-06-01")).alias("day"), F.sha2(F.col("id").cast("string"), 256).alias("note"))
+    limits = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+              "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+              "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+              "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5"}
+    before = {k: spark.conf.get(k, None) for k in limits}
+    try:
+        for k, v in limits.items():
+            spark.conf.set(k, v)
+        joined = scd.scd_as_of_join(fact, versions, "who", "day", "customer_sk")
+        assert len(joined.collect()) == 200_000
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)

@@ -172,3 +172,22 @@ def test_failed_overwrite_keeps_the_old_rows(spark, tmp_path):
         wh.write(broken, "gold", "kept", "overwrite")
     wh.upsert(spark.range(3, 4), "gold", "kept", ["id"])
     assert sorted(r.id for r in wh.read("gold", "kept").collect()) == [0, 1, 2, 3]
+
+
+def test_every_delivered_file_is_checked(spark, tmp_path):
+    # Made-up warehouse deliveries; the second lacks its city, then the first is replaced.
+    good = pa.table({"w_warehouse_sk": pa.array([1], pa.int64()), "w_warehouse_id": ["A"],
+                     "w_warehouse_name": ["x"], "w_warehouse_sq_ft": pa.array([5], pa.int32()),
+                     "w_city": ["c"], "w_state": ["s"], "w_country": ["n"]})
+    folder = tmp_path / "warehouse.parquet"
+    folder.mkdir()
+    pq.write_table(good, folder / "a.parquet")
+    assert read_source(spark, str(tmp_path), "warehouse").count() == 1
+    pq.write_table(good.drop_columns("w_city"), folder / "b.parquet")
+    with pytest.raises(SchemaMismatch):
+        read_source(spark, str(tmp_path), "warehouse")
+    pq.write_table(good, folder / "b.parquet")
+    assert read_source(spark, str(tmp_path), "warehouse").count() == 2
+    pq.write_table(good.drop_columns("w_state"), folder / "a.parquet")
+    with pytest.raises(SchemaMismatch):
+        read_source(spark, str(tmp_path), "warehouse")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -12,7 +13,7 @@ from conftest import compare_with_sql, rows_of
 from tillroll.plans import customers, gold
 from tillroll.plans.bronze import STORE_SALES
 from tillroll.sources import Sources, Warehouse
-from tillroll.streaming.bronze_stream import start_bronze_stream
+from tillroll.streaming.bronze_stream import start_bronze_stream, stream_store_sales_bronze_job
 from tillroll.streaming.common import run_until_caught_up
 from tillroll.streaming.customer_stream import start_customer_stream
 from tillroll.streaming.kpi_stream import start_kpi_stream
@@ -74,3 +75,25 @@ def test_customer_stream_equals_batch_history(spark, arriving):
     streamed = wh.read("silver", "customer_history").drop("_bucket")
     batch = customers.history(Sources(spark, arriving))
     assert sorted(rows_of(streamed), key=str) == sorted(rows_of(batch), key=str)
+
+
+def test_kpi_stream_passes_batches_without_clean_lines(spark, data_dir):
+    folder = split_source(data_dir, 2)
+    first = os.path.join(folder, "store_sales.parquet", "part-000.parquet")
+    lines = pq.read_table(first)
+    at = lines.schema.get_field_index("ss_net_paid")
+    # Made-up first delivery in which no line was paid.
+    unpaid = pa.nulls(lines.num_rows, lines.schema.field(at).type)
+    pq.write_table(lines.set_column(at, lines.schema.field(at), unpaid), first)
+    os.utime(first, (1, 1))
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    wh = Warehouse(spark, root)
+    run_until_caught_up(start_kpi_stream(spark, folder, wh, f"{root}/cp", max_files_per_trigger=1))
+    compare_with_sql(wh.read("gold", "mart_store_sales_kpis"),
+                     gold.MART_STORE_SALES_KPIS_SQL, folder)
+
+
+def test_streaming_jobs_resume_at_their_root(spark, arriving, tmp_path):
+    first = rows_of(stream_store_sales_bronze_job(spark, arriving, str(tmp_path)))
+    again = rows_of(stream_store_sales_bronze_job(spark, arriving, str(tmp_path)))
+    assert sorted(first, key=str) == sorted(again, key=str)

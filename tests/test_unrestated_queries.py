@@ -224,3 +224,23 @@ def test_catalog_channel_joins_on_request(spark, data_dir, tmp_path):
     cat = [r for r in wide.collect() if r.channel == "Catalog"]
     assert [(r.total_orders, r.total_units_sold, r.total_revenue, r.total_profit)
             for r in cat] == [(1, 2, 10.0, 0.0)]
+
+
+@pytest.mark.parametrize("job", [
+    etl.omnichannel_sales_etl_job, etl.store_performance_etl_job,
+    etl.returns_analysis_etl_job, etl.customer_360_etl_job])
+def test_layered_jobs_keep_finished_tables(spark, data_dir, tmp_path, job):
+    from tillroll.sources import Warehouse
+    wh = Warehouse(spark, str(tmp_path))
+    first = sorted(map(str, job(spark, data_dir, wh).collect()))
+    files = {p: p.stat().st_mtime_ns for p in tmp_path.rglob("*.parquet")}
+    assert first == sorted(map(str, job(spark, data_dir, wh).collect()))
+    assert files == {p: p.stat().st_mtime_ns for p in tmp_path.rglob("*.parquet")}
+
+
+def test_ratios_are_rounded_once(spark):
+    from tillroll.functions.money import ratio
+    rows = [("49999999.99", 10**10, 0.0), ("0.05", 10, 0.01), ("-0.05", 10, -0.01),
+            ("-0.04", 10, 0.0), ("1.00", 3, 0.33), ("2.00", -3, -0.67), ("1.00", 0, None), (None, 1, None)]
+    df = spark.createDataFrame([(n and Decimal(n), d) for n, d, _ in rows], "n decimal(38,2), d bigint")
+    assert [r[0] for r in df.select(ratio("n", "d")).collect()] == [want for *_, want in rows]

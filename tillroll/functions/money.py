@@ -56,11 +56,14 @@ def ratio(num: str | Column, den: str | Column, scale: int = 1,
           digits: int | None = 2) -> Column:
     """``num / den * scale``; NULL when the divisor is zero or NULL.
 
-    The scale is applied to the numerator first so that a decimal numerator
-    keeps its precision; rounding (if any) is half away from zero.
+    Both are exact (decimals or whole numbers).  Rounding is half away from
+    zero and done once: a decimal quotient is itself cut to few places, so
+    the last digit comes from a whole-number division instead.
     """
-    n = col(num)
-    if scale != 1:
-        n = n * F.lit(scale)
-    q = F.try_divide(n, col(den))
-    return to_double(rounded(q, digits)) if digits is not None else to_double(q)
+    n, d = col(num), col(den)
+    if digits is None:
+        return to_double(F.try_divide(n if scale == 1 else n * F.lit(scale), d))
+    size = F.abs(d)
+    units = F.call_function("div", F.abs(n) * F.lit(2 * scale * 10**digits) + size, size * F.lit(2))
+    signed = F.when((n < 0) != (d < 0), -units).otherwise(units)
+    return F.when(d != 0, to_double(signed) / F.lit(float(10**digits)))

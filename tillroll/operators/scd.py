@@ -127,7 +127,8 @@ def scd_as_of_join(fact: DataFrame, history: DataFrame, fact_key: str,
 
     An equi-join on the key with the interval as a join condition: Spark
     hashes or sorts on the key only, and adaptive execution splits hot keys
-    on the fact side.  A key's versions are bounded by the calendar.
+    on the fact side if ``history`` is a stored table.  A key's versions are
+    bounded by the calendar.
     """
     h = history.alias("h")
     cond = ((F.col(fact_key) == F.col(f"h.{key}"))

@@ -17,6 +17,7 @@ from tillroll.operators import scd
 from tillroll.plans.duck import CLEAN_STORE_LINES
 from tillroll.plans.lines import store_lines
 from tillroll.plans.publish import run_warehouse, source_job
+from tillroll.session import stored
 from tillroll.sources.readers import Sources
 
 KEY = "customer_sk"
@@ -277,9 +278,14 @@ FROM changed
 
 
 def scd_as_of_join(src: Sources) -> DataFrame:
-    """Each clean store line with the customer version valid on its date."""
+    """Each clean store line with the customer version valid on its date.
+
+    The history is written first: joined straight from its window, it would
+    bring that window's partitioning along, and adaptive execution could not
+    split a customer with very many lines.
+    """
     lines = store_lines(src).filter(F.col("customer_key").isNotNull())
-    joined = scd.scd_as_of_join(lines, history(src), "customer_key",
+    joined = scd.scd_as_of_join(lines, stored(history(src), "customer_history"), "customer_key",
                                 "order_date", KEY)
     return joined.select("order_id", "item_id", F.col(f"h.{KEY}").alias(KEY),
                          "order_date", to_double("paid").alias("net_revenue"),

@@ -1,7 +1,8 @@
 """End-to-end layered jobs: bronze, silver and gold written in order.
 
 Every job writes its layers with ``ignore`` semantics: a table already
-committed is kept, so a rerun after a stop builds only what is missing.
+committed is kept, so a rerun after a stop, given the same warehouse, builds
+only what is missing.  Without a warehouse a job starts in a new one.
 Row counts are observed while each table is written.  Silver reads the
 bronze copy, gold reads silver, so each layer's lineage is the stored
 table below it.
@@ -74,8 +75,9 @@ def run_store_sales_etl(wh: Warehouse, src: Sources,
              _count(wh, g, "gold", "mart_monthly_store_performance"))]
 
 
-def store_sales_etl_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    wh = run_warehouse(spark, "store_sales_etl")
+def store_sales_etl_job(spark: SparkSession, source_dir: str,
+                        wh: Warehouse | None = None) -> DataFrame:
+    wh = wh or run_warehouse(spark, "store_sales_etl")
     run_store_sales_etl(wh, Sources(spark, source_dir))
     return wh.read("gold", "mart_monthly_store_performance").drop(*ALL_STAMPS)
 
@@ -132,10 +134,11 @@ def channel_mart(lines: DataFrame) -> DataFrame:
                       ratio("rev", "total_orders").alias("avg_order_value"))
 
 
-def omnichannel_sales_etl_job(spark: SparkSession, source_dir: str) -> DataFrame:
+def omnichannel_sales_etl_job(spark: SparkSession, source_dir: str,
+                              wh: Warehouse | None = None) -> DataFrame:
     """Land store and web lines, unify them, publish the channel mart."""
     src = Sources(spark, source_dir)
-    wh = run_warehouse(spark, "omnichannel_sales_etl")
+    wh = wh or run_warehouse(spark, "omnichannel_sales_etl")
     ts = run_timestamp()
     wh.write_many({
         "store_sales_raw": bronze.ingest(src.store_sales, bronze.STORE_SALES_RAW,
@@ -186,10 +189,11 @@ def store_summary(clean: DataFrame, src: Sources) -> DataFrame:
         money("prof").alias("total_net_profit"))
 
 
-def store_performance_etl_job(spark: SparkSession, source_dir: str) -> DataFrame:
+def store_performance_etl_job(spark: SparkSession, source_dir: str,
+                              wh: Warehouse | None = None) -> DataFrame:
     """Land raw transactions, clean them (no calendar), summarize per store."""
     src = Sources(spark, source_dir)
-    wh = run_warehouse(spark, "store_performance_etl")
+    wh = wh or run_warehouse(spark, "store_performance_etl")
     ts = run_timestamp()
     land(wh, src, "store_sales", "raw_transactions", bronze.STORE_SALES_RAW, run_ts=ts)
     bsrc = BronzeSources(wh, src, {"store_sales": ("raw_transactions",
@@ -226,10 +230,11 @@ def returns_by_reason(returns: DataFrame) -> DataFrame:
                       money("refund").alias("total_refunded_amount"))
 
 
-def returns_analysis_etl_job(spark: SparkSession, source_dir: str) -> DataFrame:
+def returns_analysis_etl_job(spark: SparkSession, source_dir: str,
+                             wh: Warehouse | None = None) -> DataFrame:
     """Land store returns, clean and label them, count them per reason."""
     src = Sources(spark, source_dir)
-    wh = run_warehouse(spark, "returns_analysis_etl")
+    wh = wh or run_warehouse(spark, "returns_analysis_etl")
     ts = run_timestamp()
     land(wh, src, "store_returns", "store_returns_raw", run_ts=ts)
     bsrc = BronzeSources(wh, src, {"store_returns": ("store_returns_raw",
@@ -249,10 +254,11 @@ def demographic_segments(profile: DataFrame) -> DataFrame:
         F.count_distinct("customer_id").alias("total_customers"))
 
 
-def customer_360_etl_job(spark: SparkSession, source_dir: str) -> DataFrame:
+def customer_360_etl_job(spark: SparkSession, source_dir: str,
+                         wh: Warehouse | None = None) -> DataFrame:
     """Land customers and demographics, build the profile, count segments."""
     src = Sources(spark, source_dir)
-    wh = run_warehouse(spark, "customer_360_etl")
+    wh = wh or run_warehouse(spark, "customer_360_etl")
     ts = run_timestamp()
     wh.write_many({
         "customer_raw": bronze.ingest(src.shopper, bronze.SHOPPER_RAW, run_ts=ts),

@@ -19,13 +19,10 @@ MONTH = ["sales_year", "sales_month"]
 
 def kpi_average_unit_price(src: Sources) -> DataFrame:
     """Net revenue per unit sold, per month and product category."""
-    lines = attach_item(store_lines(src), src, L.UNCATEGORIZED, L.NO_BRAND)
-    agg = lines.groupBy(*MONTH, "category").agg(
-        F.sum("paid").alias("rev"),
-        F.sum("quantity").cast("bigint").alias("units_sold"))
-    return agg.select(*MONTH, "category", money("rev").alias("net_revenue"),
-                      "units_sold",
-                      ratio("rev", "units_sold").alias("average_unit_price"))
+    return category_month_sales(src).select(
+        *MONTH, "category", money("revenue").alias("net_revenue"),
+        F.col("units").alias("units_sold"),
+        ratio("revenue", "units").alias("average_unit_price"))
 
 
 KPI_AVERAGE_UNIT_PRICE_SQL = f"""

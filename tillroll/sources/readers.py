@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,8 +27,41 @@ def check_schema(found: StructType, declared: StructType, name: str) -> None:
             f"declared {declared.simpleString()}")
 
 
-# Parquet paths whose file schema has been checked in this application.
-_CHECKED: set[tuple[str, str]] = set()
+# Parquet files (path, size, time of change) whose schema has been checked.
+_CHECKED: set[tuple[str, int, int]] = set()
+
+
+def check_files(spark: SparkSession, path: str, declared: StructType, name: str) -> None:
+    """Check the schema of every Parquet file at ``path`` that is new or has changed.
+
+    Only footers are read, several at a time; files that state the same schema
+    are checked through one of them.
+    """
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(conf)
+    if not fs.exists(root):
+        spark.read.parquet(path)  # says that the path is missing
+    listed, new = fs.listFiles(root, True), {}
+    while listed.hasNext():
+        status = listed.next()
+        key = (status.getPath().toString(), status.getLen(), status.getModificationTime())
+        if key not in _CHECKED and not status.getPath().getName().startswith(("_", ".")):
+            new[key] = status
+
+    def stated(status) -> str:
+        file = jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromStatus(status, conf)
+        reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(file)
+        try:
+            return reader.getFileMetaData().getSchema().toString()
+        finally:
+            reader.close()
+
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        one_of_each = dict(zip(pool.map(stated, new.values()), new))
+    for file, *_ in one_of_each.values():
+        check_schema(spark.read.parquet(file).schema, declared, name)
+    _CHECKED.update(new)
 
 
 def read_source(spark: SparkSession, source_dir: str, name: str,
@@ -36,19 +70,15 @@ def read_source(spark: SparkSession, source_dir: str, name: str,
     """Scan raw table ``name`` below ``source_dir`` and check its schema.
 
     Parquet files carry their own schema, which must equal the declared one;
-    it is checked once per path and application, and later scans use the
-    declared schema directly, so planning reads no file footers again.
+    every file is checked once, and again if it changes.  The scan then uses
+    the declared schema directly.
     CSV and other text formats are read with the declared schema in
     ``FAILFAST`` mode, so a malformed row stops the read.
     """
     declared = SCHEMAS[name]
     path = f"{source_dir.rstrip('/')}/{name}.{fmt}"
     if fmt == "parquet":
-        key = (spark.sparkContext.applicationId, path)
-        if key not in _CHECKED:
-            found = spark.read.options(**(options or {})).parquet(path).schema
-            check_schema(found, declared, name)
-            _CHECKED.add(key)
+        check_files(spark, path, declared, name)
         return spark.read.options(**(options or {})).schema(declared).parquet(path)
     reader = spark.read.schema(declared).option("mode", "FAILFAST")
     return reader.options(**(options or {})).format(fmt).load(path)
@@ -78,9 +108,15 @@ def read_optional(spark: SparkSession, source_dir: str, name: str,
 
 
 def read_jdbc(spark: SparkSession, url: str, table: str, name: str,
-              properties: dict[str, str] | None = None) -> DataFrame:
-    """Read a raw table from a relational database and check its schema."""
-    df = spark.read.jdbc(url, table, properties=properties or {})
+              properties: dict[str, str] | None = None,
+              ranges: tuple[str, int, int, int] | None = None) -> DataFrame:
+    """Read a raw table from a relational database and check its schema.
+
+    ``ranges`` (a numeric column, its lowest and highest value, and a number of
+    parts) reads the table over that many connections; give it for large ones.
+    """
+    split = dict(zip(("column", "lowerBound", "upperBound", "numPartitions"), ranges or ()))
+    df = spark.read.jdbc(url, table, properties=properties or {}, **split)
     check_schema(df.schema, SCHEMAS[name], name)
     return df
 

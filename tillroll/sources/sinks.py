@@ -197,7 +197,8 @@ class Warehouse:
             fs.delete(staged_path, True)
         else:
             rows = self._write(df, target, "overwrite", partition_by, part)
-        self.register(layer, name, df.schema, partition_by)
+        if rows or not partition_by:  # without rows there is no partition to list
+            self.register(layer, name, df.schema, partition_by)
         log.info("wrote %s rows to %s (%s)", rows, self.qualified(layer, name), mode)
         return WriteResult(self.qualified(layer, name), True, rows)
 

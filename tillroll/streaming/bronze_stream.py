@@ -31,10 +31,14 @@ def start_bronze_stream(spark: SparkSession, source_dir: str, target: str,
     return writer.start(target)
 
 
-def stream_store_sales_bronze_job(spark: SparkSession, source_dir: str
-                                  ) -> DataFrame:
-    """Run the stream until caught up; return the bronze table it wrote."""
-    root = run_dir(spark, "stream_store_sales_bronze")
+def stream_store_sales_bronze_job(spark: SparkSession, source_dir: str,
+                                  root: str | None = None) -> DataFrame:
+    """Run the stream until caught up; return the bronze table it wrote.
+
+    A later run with the same ``root`` goes on where the last one stopped;
+    without one the stream starts afresh.
+    """
+    root = root or run_dir(spark, "stream_store_sales_bronze")
     target, checkpoint = f"{root}/bronze/store_sales", f"{root}/_checkpoints/bronze"
     run_until_caught_up(start_bronze_stream(spark, source_dir, target, checkpoint))
     return spark.read.parquet(target)

@@ -67,9 +67,14 @@ def start_customer_stream(spark: SparkSession, source_dir: str, wh: Warehouse,
     return writer.start()
 
 
-def stream_customer_scd2_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Run the stream until caught up; return the history it maintains."""
-    root = run_dir(spark, "stream_customer_scd2")
+def stream_customer_scd2_job(spark: SparkSession, source_dir: str,
+                             root: str | None = None) -> DataFrame:
+    """Run the stream until caught up; return the history it maintains.
+
+    A later run with the same ``root`` goes on where the last one stopped;
+    without one the stream starts afresh.
+    """
+    root = root or run_dir(spark, "stream_customer_scd2")
     wh = Warehouse(spark, root)
     run_until_caught_up(start_customer_stream(spark, source_dir, wh,
                                               f"{root}/_checkpoints/scd2"))

@@ -57,8 +57,9 @@ def apply_batch(wh: Warehouse, src: Sources, batch: DataFrame, batch_id: int
     reads only the touched months (the semi join prunes partitions).
     """
     part = ticket_partials(batch, src).withColumn("batch_id", F.lit(batch_id))
-    wh.write(part, "silver", "kpi_partials", "append_partition",
-             partition_by=PARTIAL_PARTITIONS)
+    if not wh.write(part, "silver", "kpi_partials", "append_partition",
+                    partition_by=PARTIAL_PARTITIONS).rows:
+        return  # no clean line, so no month changes
     written = wh.read("silver", "kpi_partials")
     touched = (written.filter(F.col("batch_id") == batch_id)
                .select(*STORE_GRAIN).distinct())
@@ -80,11 +81,18 @@ def start_kpi_stream(spark: SparkSession, source_dir: str, wh: Warehouse,
     return writer.start()
 
 
-def stream_store_sales_kpis_job(spark: SparkSession, source_dir: str
-                                ) -> DataFrame:
-    """Run the stream until caught up; return the mart it maintains."""
-    root = run_dir(spark, "stream_store_sales_kpis")
+def stream_store_sales_kpis_job(spark: SparkSession, source_dir: str,
+                                root: str | None = None) -> DataFrame:
+    """Run the stream until caught up; return the mart it maintains.
+
+    A later run with the same ``root`` goes on where the last one stopped;
+    without one the stream starts afresh.
+    """
+    root = root or run_dir(spark, "stream_store_sales_kpis")
     wh = Warehouse(spark, root)
     run_until_caught_up(start_kpi_stream(spark, source_dir, wh,
                                          f"{root}/_checkpoints/kpis"))
+    if not wh.exists("gold", "mart_store_sales_kpis"):  # no clean line so far
+        return kpis_from_partials(ticket_partials(
+            Sources(spark, source_dir).store_sales.where(F.lit(False)), Sources(spark, source_dir)))
     return wh.read("gold", "mart_store_sales_kpis")
