@@ -26,7 +26,8 @@ INDEX_BYTES = 8 << 20
 #: Postings that share a largest weight.
 BLOCK = 16
 #: An item's postings of terms in more than this share of all items only add to
-#: scores; they don't make an item a candidate.
+#: scores; they don't make it a candidate, unless its rarer terms weigh too little
+#: to be sure of finding it.
 COMMON = 0.1
 
 K1, B = 1.2, 0.75
@@ -51,7 +52,8 @@ def shingles(words: np.ndarray, size: int) -> np.ndarray:
 
 @dataclass
 class Item:
-    id: int
+    ids: list[int]
+    """All items with these words."""
     words: np.ndarray
     answer_at: int
     """The first word of the answer."""
@@ -62,11 +64,13 @@ class Index:
 
     def __init__(self, items: list[tuple[int, str, str]], threshold: float) -> None:
         self.threshold = threshold
-        self.items = []
+        distinct: dict[tuple[bytes, int], Item] = {}
         for i, question, answer in items:
             words, row = word_hashes(pa.array([question, answer], pa.string()))
             if len(words):
-                self.items.append(Item(i, words, int((row == 0).sum())))
+                answer_at = int((row == 0).sum())
+                distinct.setdefault((words.tobytes(), answer_at), Item([], words, answer_at)).ids.append(i)
+        self.items = list(distinct.values())
         n = len(self.items)
         size = np.array([len(x.words) for x in self.items])
         self.width = int(size.max(initial=1))
@@ -84,8 +88,17 @@ class Index:
         self.blocks = [[(int(self.item[min(b + BLOCK, e) - 1]), float(self.weight[b:min(b + BLOCK, e)].max()))
                         for b in range(s, e, BLOCK)] for s, e in zip(self.start, self.start[1:])]
         self.most = np.array([max(m for _, m in b) for b in self.blocks])
-        self.rare = self.count <= max(COMMON * n, 1)
-        self.rest = np.bincount(self.item, self.weight * ~self.rare[term], n)
+        # The postings that make candidates: of rare terms, and of an item's rarest
+        # ones until the others weigh less than half the threshold.
+        order = np.lexsort((-self.count[term], self.item))
+        held = np.cumsum(self.weight[order])
+        before = np.append(0, held)[np.searchsorted(self.item[order], self.item[order])]
+        makes = self.count[term] <= max(COMMON * n, 1)
+        makes[order] |= held - before >= threshold / 2
+        self.rest = np.bincount(self.item, self.weight * ~makes, n)
+        self.makes = np.flatnonzero(makes)
+        self.made = np.bincount(term[makes], minlength=len(self.terms))
+        self.first = np.cumsum(self.made) - self.made
         self.seen = np.zeros(1 << 20, bool)
         self.seen[self.terms & np.uint64((1 << 20) - 1)] = True
 
@@ -145,7 +158,7 @@ class Index:
         A passage is two neighbouring stretches of the longest item's length,
         so that each item lies within one.
         """
-        if not len(row):
+        if not len(row) or not self.items:
             return
         first = np.searchsorted(row, row)
         stretch = np.arange(len(row)) - first
@@ -154,16 +167,16 @@ class Index:
         number = np.cumsum(new) - 1
         begin = np.append(np.flatnonzero(new), len(row))
         follows = stretch[begin[:-1]] > 0
-        use = np.flatnonzero((term >= 0) & self.rare[term])
+        use = np.flatnonzero((term >= 0) & (self.made[term] > 0))
         place = number[use]
         back = follows[place]
-        # Each term counts once in a passage, so this is the exact score but for common terms.
+        # Each term counts once in a passage, so this is the exact score but for the other postings.
         pair = np.sort(np.concatenate([place, place[back] - 1]) * len(self.terms)
                        + np.concatenate([term[use], term[use[back]]]))
         pair = pair[np.append(True, np.diff(pair) != 0)[:len(pair)]]
         place, held = pair // len(self.terms), pair % len(self.terms)
-        count = self.count[held]
-        posting = np.repeat(self.start[held] - np.cumsum(count) + count, count) + np.arange(count.sum())
+        count = self.made[held]
+        posting = self.makes[np.repeat(self.first[held] - np.cumsum(count) + count, count) + np.arange(count.sum())]
         key, weight = np.repeat(place, count) * len(self.items) + self.item[posting], self.weight[posting]
         order = np.argsort(key)
         key, weight = key[order], weight[order]
@@ -235,7 +248,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.5, words:
                         own = hashes[np.searchsorted(row, r):np.searchsorted(row, r, "right")]
                         shares = index.overlap(index.items[i], own, words)
                         if shares[2] >= overlap:
-                            rows.append((batch.column(0)[start + r].as_py(), index.items[i].id, score, *shares))
+                            doc = batch.column(0)[start + r].as_py()
+                            rows += [(doc, item, score, *shares) for item in index.items[i].ids]
                     columns = list(zip(*rows)) or [()] * len(schema)
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(columns[0], batch.schema.field(0).type), pa.array(columns[1], pa.int64()),
