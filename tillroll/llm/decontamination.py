@@ -219,13 +219,15 @@ def indexes(items: DataFrame, threshold: float) -> Iterator[Index]:
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.5, words: int = 5,
-               overlap: float = 0.8) -> DataFrame:
+               overlap: float = 0.8, part: float = 0.1) -> DataFrame:
     """A row for every document and benchmark item that it contains.
 
     Returns ``doc_id``, ``item_id``, the best passage's ``bm25`` share, and
     which shares of the question's, the answer's and all shingles of ``words``
-    words the document has; the last is ``overlap`` or more.  Null or empty
-    texts contain nothing; empty items are nowhere.
+    words the document has; the last is ``overlap`` or more.  The question's and
+    the answer's are ``part`` or more each, so a long question without its short
+    answer is no leak; one changed word alters ``words`` shingles, hence the low
+    value.  Null or empty texts contain nothing; empty items are nowhere.
     """
     schema = docs.select("doc_id").schema
     for field in FOUND.split(", "):
@@ -247,7 +249,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.5, words:
                     for (r, i), score in best.items():
                         own = hashes[np.searchsorted(row, r):np.searchsorted(row, r, "right")]
                         shares = index.overlap(index.items[i], own, words)
-                        if shares[2] >= overlap:
+                        if shares[2] >= overlap and min(shares[:2]) >= part:
                             doc = batch.column(0)[start + r].as_py()
                             rows += [(doc, item, score, *shares) for item in index.items[i].ids]
                     columns = list(zip(*rows)) or [()] * len(schema)
