@@ -16,10 +16,10 @@ from tillroll.llm import bpe, decontamination, language, secrets, simhash, texts
 
 
 def known_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents whose language can be told; those without letters go."""
+    """Documents with letters, whether or not there are labels to tell languages by."""
     learn = F.crc32(F.col("doc_id").cast("string")) % 4 != 2
     found = language.identify(docs.withColumnRenamed("lang", "given"), learn, "given")
-    return (found.where(F.col("lang_pred") != language.UNDETERMINED)
+    return (found.where((F.col("lang_pred") != language.UNDETERMINED) | F.col("text").rlike(r"\p{L}"))
             .withColumnRenamed("given", "lang").select(*docs.columns))
 
 

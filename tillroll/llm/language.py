@@ -8,6 +8,7 @@ tables, so that many documents advance by a letter at a time together.
 
 from __future__ import annotations
 
+from collections import Counter
 from functools import lru_cache
 
 import numpy as np
@@ -127,28 +128,47 @@ def _parser(known: tuple[tuple[str, str], ...]) -> Parser:
     return Parser(known)
 
 
-def samples(docs: DataFrame, learn: Column, label: str, documents: int, longest: int) -> tuple[tuple[str, str], ...]:
-    """Labelled text per language: at most ``documents`` whole ones of up to ``longest`` characters."""
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    usable = docs.where(learn & docs[label].isNotNull() & F.char_length("text").between(1, longest))
-    ids = [r[0] for r in usable.select("doc_id", docs[label].alias("lang")).withColumn("rank", rank)
-           .where(F.col("rank") <= documents).select("doc_id").collect()]
-    found: dict[str, list[str]] = {}
-    for r in usable.where(F.col("doc_id").isin(ids)).select("doc_id", docs[label].alias("lang"), "text").distinct().orderBy("doc_id").collect():
-        found.setdefault(r["lang"], []).append(r["text"])
-    return tuple((lang, "\n".join(found[lang])) for lang in sorted(found))
+def samples(docs: DataFrame, learn: Column, label: str, documents: int, longest: int,
+            least: int) -> tuple[tuple[str, str], ...]:
+    """Labelled text per language: at most ``documents`` whole ones of up to ``longest`` characters.
+
+    Where these hold fewer than ``least`` characters, the beginnings of longer
+    documents make up for the rest, in equal parts as far as they go.
+    """
+    size = F.char_length("text")
+    rank = F.row_number().over(Window.partitionBy("lang", "long").orderBy(F.xxhash64("doc_id"), "doc_id"))
+    usable = (docs.where(learn & docs[label].isNotNull() & F.col("text").rlike(r"\p{L}"))
+              .select("doc_id", docs[label].alias("lang"), (size > longest).alias("long"), size.alias("size"), "text"))
+    chosen = usable.drop("text").withColumn("rank", rank).where(F.col("rank") <= documents).collect()
+    held: Counter[str] = Counter()
+    for r in chosen:
+        held[r["lang"]] += 0 if r["long"] else r["size"]
+    ids = [r["doc_id"] for r in chosen if not r["long"] or held[r["lang"]] < least]
+    begun = F.regexp_replace("text", r"^\P{L}+", "")
+    found: dict[str, tuple[list[str], list[str]]] = {}
+    for r in (usable.where(F.col("doc_id").isin(ids)).select("doc_id", "lang", "long", F.substring(
+            begun, 1, max(longest, least)).alias("text")).distinct().orderBy("doc_id").collect()):
+        found.setdefault(r["lang"], ([], []))[r["long"]].append(r["text"])
+    for short, more in found.values():
+        room = least - sum(map(len, short))
+        for left, text in zip(range(len(more), 0, -1), sorted(more, key=len)):
+            if room > 0:
+                short.append(text[:-(-room // left)])
+                room -= len(short[-1])
+    return tuple((lang, "\n".join(found[lang][0])) for lang in sorted(found))
 
 
 def identify(docs: DataFrame, learn: Column, label: str = "lang", documents: int = 60, longest: int = 1500,
-             keep: list[str] | None = None) -> DataFrame:
+             least: int = 20_000, keep: list[str] | None = None) -> DataFrame:
     """``docs`` with ``lang_pred`` and its ``score`` (0 to 1; 0.5: a tie of two languages).
 
     Learns from ``documents`` short labelled documents per language where
-    ``learn`` holds.  ``und`` with score 0 stands for a null text, one without
+    ``learn`` holds, and from longer ones where those have fewer than ``least``
+    characters.  ``und`` with score 0 stands for a null text, one without
     letters, or an absence of labelled rows.  Ties go to the first language
     by name.
     """
-    known = samples(docs, learn, label, documents, longest)
+    known = samples(docs, learn, label, documents, longest, least)
 
     def predict(text: pa.Array) -> list[pa.Array]:
         if not known:
