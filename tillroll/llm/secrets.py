@@ -12,6 +12,8 @@ Only SQL functions are used.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -138,17 +140,26 @@ def find_secrets(docs: DataFrame, share: float = 0.05) -> DataFrame:
     return tested.withColumn("found", found).drop("__base", "__other")
 
 
-def redacted(text: Column, found: Column, mark: str = "[SECRET]") -> Column:
-    """``text`` with every found span, from the last to the first, replaced by ``mark``."""
-    start = F.struct(text.alias("text"), F.lit(2**31 - 1).alias("next"))
+def replaced(text: Column, spans: Column, sign: Callable[[Column, Column], Column]) -> Column:
+    """``text`` with all that ``spans``, ordered by start, cover replaced.
+
+    ``sign`` makes each span's replacement, from the span and where the cover
+    of those before it ends.
+    """
+    start = F.struct(F.lit("").alias("text"), F.lit(0).alias("at"))
 
     def step(state: Column, s: Column) -> Column:
-        end = F.least(s["end"], state["next"])
-        cut = F.concat(F.substring(state["text"], F.lit(1), s["start"]), F.lit(mark),
-                       F.substring(state["text"], end + 1, F.lit(2**31 - 1)))
-        return F.struct(cut.alias("text"), s["start"].alias("next"))
+        between = F.substring(text, state["at"] + 1, F.greatest(s["start"] - state["at"], F.lit(0)))
+        return F.struct(F.concat(state["text"], between, sign(s, state["at"])).alias("text"),
+                        F.greatest(state["at"], s["end"]).alias("at"))
 
-    return F.aggregate(F.reverse(found), start, step, lambda s: s["text"])
+    return F.aggregate(spans, start, step, lambda s: F.concat(
+        s["text"], F.substring(text, s["at"] + 1, F.lit(2**31 - 1))))
+
+
+def redacted(text: Column, found: Column, mark: str = "[SECRET]") -> Column:
+    """``text`` with every found span replaced by ``mark``; spans that overlap get one together."""
+    return replaced(text, found, lambda s, at: F.when(s["start"] >= at, mark).otherwise(""))
 
 
 def secrets_job(spark: SparkSession, source_dir: str) -> DataFrame:
