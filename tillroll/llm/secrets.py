@@ -115,9 +115,12 @@ def find_secrets(docs: DataFrame, share: float = 0.05) -> DataFrame:
     long = lambda least: lambda m: F.char_length(m["value"]) >= least
     known = [F.transform(F.filter(matches(text, pattern, group), long(least)), span(kind, rank))
              for rank, (kind, pattern, group, least) in enumerate(FORMS)]
-    searched = docs.withColumn("__base", F.array_sort(F.concat(*known))).withColumn("__other", matches(text, CANDIDATE))
-    apart = lambda m: ~F.exists("__base", lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"]))
-    tested = texts.stored(searched.withColumn("__other", F.transform(F.filter("__other", apart), lambda m: F.struct(
+    # Known forms are blanked out, so that what stands next to them is tested by itself.
+    blank = lambda s, at: F.repeat(F.lit(" "), s["end"] - F.greatest(s["start"], at))
+    based = docs.withColumn("__base", F.array_sort(F.concat(*known)))
+    rest = F.when(F.size("__base") > 0, replaced(text, F.col("__base"), blank)).otherwise(text)
+    searched = based.withColumn("__rest", rest).withColumn("__other", matches(F.col("__rest"), CANDIDATE)).drop("__rest")
+    tested = texts.stored(searched.withColumn("__other", F.transform("__other", lambda m: F.struct(
         m["start"].alias("start"), m["end"].alias("end"), randomness(m["value"]).alias("p")))), "secrets")
 
     length = (F.col("s.end") - F.col("s.start")).cast("double")
