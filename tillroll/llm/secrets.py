@@ -25,7 +25,7 @@ _NAMED = (r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["'
 FORMS = [("assign", _NAMED, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]{24,}+", 0, 24)]
 
 _WORD = "A-Za-z0-9+/_-"
-CANDIDATE = f"(?<![{_WORD}])(?=[A-Za-z+/_-]*+[0-9])(?=[0-9+/_-]*+[A-Za-z])[{_WORD}]{{20,}}+"
+CANDIDATE = f"(?<![{_WORD}])(?=[0-9+/_-]*+[A-Za-z])[{_WORD}]{{20,}}+"
 
 #: Encodings in the order in which they are tried: pattern and alphabet.
 ENCODINGS = [("^[0-9a-f]+$", "0123456789abcdef"), ("^[0-9A-F]+$", "0123456789ABCDEF"),
