@@ -84,14 +84,14 @@ def merged(symbols: list[int], ranks: dict[tuple[int, int], int], results: list[
 class Memory(dict):
     """Results of a function of a string, kept for the strings met lately."""
 
-    def __init__(self, make: Callable[[str], bytes]) -> None:
-        self.make, self.older = make, {}
+    def __init__(self, make: Callable[[str], bytes], size: int = KNOWN_WORDS) -> None:
+        self.make, self.size, self.older = make, size, {}
 
     def __missing__(self, text: str) -> bytes:
         found = self.older.get(text)
         if found is None:
             found = self.make(text)
-        if len(self) >= KNOWN_WORDS:
+        if len(self) >= self.size:
             self.older = dict(self)
             self.clear()
         self[text] = found

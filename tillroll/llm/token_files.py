@@ -17,6 +17,7 @@ import json
 import os
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -40,9 +41,9 @@ from tillroll.session import run_dir
 NO_ID = -2**63
 #: Token ids that a reading task turns into rows at a time; a longer document is one piece.
 READ_AT_ONCE = 1 << 20
+#: Words whose ids a task keeps.
+KNOWN_WORDS = 1 << 19
 
-# A space before a visible character always begins a new word.
-_CHUNKS = regex.compile(r" (?=[!-~\p{L}\p{N}])").split
 # How byte-level vocabularies split text into words.
 _WORDS = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+").findall
@@ -59,26 +60,21 @@ class WordEncoder:
         tokenizer.no_padding()
         self.tokenizer, self.model = tokenizer, tokenizer.model
         self.special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
-        self.words = Memory(self._word)
-        self.first, self.later = Memory(self._chunk), Memory(lambda chunk: self._chunk(" " + chunk))
+        self.words = Memory(self._word, KNOWN_WORDS)
 
     def __reduce__(self):
         return WordEncoder, (self.tokenizer,)
 
     def _word(self, word: str) -> bytes:
         letters = word.encode().decode("latin-1").translate(_LETTERS)
-        return np.array([t.id for t in self.model.tokenize(letters)], np.int32).tobytes()
-
-    def _chunk(self, chunk: str) -> bytes:
-        return b"".join([self.words[w] for w in _WORDS(chunk)])
+        return array("i", [t.id for t in self.model.tokenize(letters)]).tobytes()
 
     def packed(self, text: str) -> bytes:
         """Ids of a whole text as 32-bit numbers."""
         if any(s in text for s in self.special):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.int32).tobytes()
-        first, *later = _CHUNKS(text)
-        known = self.later
-        return self.first[first] + b"".join([known[c] for c in later])
+        known = self.words
+        return b"".join([known[w] for w in _WORDS(text)])
 
 
 def encode(docs: DataFrame, tokenizer: Tokenizer, end: int | None = None) -> DataFrame:
