@@ -7,8 +7,8 @@ import pytest
 
 from conftest import compare_with_sql
 from tillroll.plans import (
-    configured, customers, etl, gold, kpis, maintenance, metrics, scorecard,
-    silver,
+    baskets, configured, customers, etl, gold, kpis, landing, maintenance, metrics,
+    quarantine, returns, scorecard, shopping, silver, stockouts,
 )
 
 CASES = [
@@ -47,6 +47,12 @@ CASES = [
     (configured, "config_store_sales_etl"), (configured, "config_inventory_etl"),
     (maintenance, "incremental_sales_load"), (maintenance, "upsert_store_kpis_mart"),
     (maintenance, "adhoc_sql_query"),
+    (returns, "channel_net_sales_etl"), (returns, "returns_audit_etl"),
+    (quarantine, "store_sales_quarantine_etl"), (shopping, "mart_customer_value"),
+    (shopping, "customer_cohort_retention"), (shopping, "active_customers"),
+    (baskets, "mart_product_affinity"), (stockouts, "inventory_stockouts"),
+    (metrics, "metrics_by_dimension"), (landing, "bronze_layer_load"),
+    (silver, "fct_catalog_sales_clean"),
 ]
 
 ORDERED = {"scorecard_monthly_trend", "scorecard_channel_distribution",

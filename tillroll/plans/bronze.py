@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.operators.relational import rename, stamp
 from tillroll.plans.publish import run_warehouse
 from tillroll.sources.readers import Sources
+from tillroll.sources.schemas import COMPLETE_SCHEMAS
 from tillroll.sources.sinks import Warehouse
 
 STORE_SALES = {
@@ -105,6 +106,25 @@ STG_DEMOGRAPHICS = {
 STG_WAREHOUSE = {**{k: v for k, v in WAREHOUSE.items() if k != "w_warehouse_sq_ft"},
                  "w_warehouse_sq_ft": "warehouse_sq_ft"}
 
+CATALOG_SALES = {
+    "cs_order_number": "order_id", "cs_item_sk": "item_id",
+    "cs_bill_customer_sk": "customer_id", "cs_call_center_sk": "call_center_id",
+    "cs_sold_date_sk": "date_id", "cs_quantity": "raw_quantity",
+    "cs_net_paid": "raw_net_paid", "cs_net_profit": "raw_net_profit"}
+
+WEB_RETURNS = {
+    "wr_order_number": "return_order_id", "wr_item_sk": "item_id",
+    "wr_refunded_customer_sk": "customer_id", "wr_reason_sk": "reason_id",
+    "wr_returned_date_sk": "return_date_id",
+    "wr_return_quantity": "return_quantity", "wr_return_amt": "return_amount"}
+
+PROMOTION = {
+    "p_promo_sk": "promo_id", "p_promo_id": "promo_code",
+    "p_promo_name": "promo_name", "p_cost": "promo_cost"}
+
+REASON = {"r_reason_sk": "reason_id", "r_reason_id": "reason_code",
+          "r_reason_desc": "reason_desc"}
+
 # The staging model of every delivered extract: source table -> mapping.
 STAGING = {"store_sales": STORE_SALES, "web_sales": WEB_SALES,
            "store_returns": STORE_RETURNS, "inventory": INVENTORY,
@@ -113,6 +133,21 @@ STAGING = {"store_sales": STORE_SALES, "web_sales": WEB_SALES,
            "customer_address": CUSTOMER_ADDRESS,
            "customer_demographics": STG_DEMOGRAPHICS}
 
+def all_columns(table: str, mapping: dict[str, str]) -> dict[str, str]:
+    """``mapping`` with every other column of the extract, named after the source column.
+
+    The table's prefix goes; a key ends in ``_id``, and a business code in ``_code``.
+    """
+    ends = {"_sk": "_id", "_id": "_code"}
+    rest = {c: c.split("_", 1)[1] for c in COMPLETE_SCHEMAS[table].names if c not in mapping}
+    return {**mapping, **{c: n[:-3] + ends.get(n[-3:], n[-3:]) for c, n in rest.items()}}
+
+
+# Every extract of a complete delivery, whole: source table -> mapping.
+LANDING = {table: all_columns(table, mapping) for table, mapping in {
+    **STAGING, "catalog_sales": CATALOG_SALES, "web_returns": WEB_RETURNS,
+    "promotion": PROMOTION, "reason": REASON}.items()}
+
 MAPPINGS = {"store_sales": STORE_SALES, "web_sales": WEB_SALES,
             "store_returns": STORE_RETURNS, "inventory": INVENTORY,
             "warehouse": WAREHOUSE, "shopper": SHOPPER,

@@ -96,6 +96,26 @@ def metrics_on_spine(src: Sources) -> DataFrame:
         ratio("_profit", "_revenue", digits=None).alias("profit_margin"))
 
 
+DIMENSIONS = ("order_date", "sales_year", "store_name", "store_state")
+
+
+def metrics_by_dimension(src: Sources) -> DataFrame:
+    """The declared metrics for every combination of the declared dimensions.
+
+    ``grouped_by`` names a row's dimensions, which tells a total from an unknown value.
+    Lines are added up per ticket first; all combinations then come from one scan.
+    """
+    lines = attach_store(store_lines(src), src)
+    tickets = lines.groupBy(*DIMENSIONS, "order_id").agg(
+        *[F.sum(c).alias(c) for c in ("paid", "profit", "quantity")])
+    agg = tickets.cube(*DIMENSIONS).agg(F.grouping_id().alias("_left_out"), *metric_columns())
+    held = [F.when(F.col("_left_out").bitwiseAND(8 >> i) == 0, name) for i, name in enumerate(DIMENSIONS)]
+    return finish(agg.withColumn("grouped_by", F.concat_ws(",", *held)).where("orders > 0"), ["grouped_by", *DIMENSIONS])
+
+
+metrics_by_dimension_job = source_job(metrics_by_dimension)
+
+
 def _metric_select(keys: str) -> str:
     return f"""{keys},
        CAST(SUM(ss_net_paid) AS DOUBLE) AS revenue,
@@ -151,3 +171,14 @@ metrics_by_customer_job = source_job(metrics_by_customer)
 
 
 metrics_on_spine_job = source_job(metrics_on_spine)
+
+METRICS_BY_DIMENSION_SQL = f"""
+WITH l AS (SELECT c.*, COALESCE(s.s_store_name, 'Online / Non-Store') AS store_name,
+                  COALESCE(s.s_state, 'Unknown State') AS store_state
+           FROM ({duck.CLEAN_STORE_LINES}) c LEFT JOIN store s ON c.ss_store_sk = s.s_store_sk)
+SELECT CONCAT_WS(',', CASE GROUPING(d_date) WHEN 0 THEN 'order_date' END, CASE GROUPING(d_year) WHEN 0 THEN 'sales_year' END,
+                 CASE GROUPING(store_name) WHEN 0 THEN 'store_name' END,
+                 CASE GROUPING(store_state) WHEN 0 THEN 'store_state' END) AS grouped_by,
+       {_metric_select("d_date AS order_date, d_year AS sales_year, store_name, store_state")}
+FROM l GROUP BY CUBE (d_date, d_year, store_name, store_state) HAVING COUNT(*) > 0
+"""

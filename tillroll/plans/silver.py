@@ -15,7 +15,7 @@ from tillroll.functions import labels as L
 from tillroll.functions.money import to_double
 from tillroll.operators.relational import STAMPS, lookup, stamp
 from tillroll.plans import duck
-from tillroll.plans.bronze import STORE_SALES, WEB_SALES, ingest
+from tillroll.plans.bronze import CATALOG_SALES, STORE_SALES, WEB_SALES, ingest
 from tillroll.plans.lines import (
     BRONZE_STORE_LINE, attach_item, attach_store, clean_lines, stock_rows,
     store_lines, web_lines,
@@ -294,6 +294,31 @@ FROM ({duck.CLEAN_WEB_LINES})
 """
 
 
+def fct_catalog_sales_clean(bronze_catalog: DataFrame, src: Sources) -> DataFrame:
+    """Clean, dated catalog lines from the bronze table, with year and month."""
+    names = {**BRONZE_STORE_LINE, "center_key": "call_center_id", "_ingested_at": "_ingested_at"}
+    del names["store_key"]
+    return clean_lines(bronze_catalog, names, src).select(
+        "order_id", "item_id",
+        F.coalesce("customer_key", _zero()).alias("customer_id"),
+        F.coalesce("center_key", _zero()).alias("call_center_id"),
+        "sales_year", "sales_month", "quantity",
+        to_double("paid").alias("net_revenue"),
+        to_double("profit").alias("net_profit"), "_ingested_at")
+
+
+FCT_CATALOG_SALES_CLEAN_SQL = """
+SELECT cs_order_number AS order_id, cs_item_sk AS item_id,
+       COALESCE(cs_bill_customer_sk, 0) AS customer_id,
+       COALESCE(cs_call_center_sk, 0) AS call_center_id,
+       d_year AS sales_year, d_moy AS sales_month, cs_quantity AS quantity,
+       CAST(cs_net_paid AS DOUBLE) AS net_revenue,
+       CAST(COALESCE(cs_net_profit, 0) AS DOUBLE) AS net_profit
+FROM catalog_sales JOIN date_dim ON cs_sold_date_sk = d_date_sk
+WHERE cs_net_paid IS NOT NULL AND cs_quantity > 0
+"""
+
+
 # Silver facts are stored partitioned by calendar month, so time-bounded
 # reads and incremental rebuilds touch only the months they need.
 MONTH_PARTITIONS = ["sales_year", "sales_month"]
@@ -321,6 +346,11 @@ def fct_web_sales_clean_job(spark, source_dir):
                                "fct_web_sales_clean", fct_web_sales_clean)
 
 
+def fct_catalog_sales_clean_job(spark, source_dir):
+    return _silver_from_bronze(spark, source_dir, "catalog_sales", CATALOG_SALES,
+                               "fct_catalog_sales_clean", fct_catalog_sales_clean)
+
+
 def sales_transactions(src: Sources) -> DataFrame:
     """The store sales job's silver lines: calendar, product, store labels."""
     lines = attach_store(store_lines(src), src)

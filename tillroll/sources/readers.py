@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillroll.sources.schemas import OPTIONAL_SCHEMAS, SCHEMAS
+from tillroll.sources.schemas import COMPLETE_SCHEMAS, OPTIONAL_SCHEMAS, SCHEMAS
 
 
 class SchemaMismatch(ValueError):
@@ -75,7 +75,7 @@ def read_source(spark: SparkSession, source_dir: str, name: str,
     CSV and other text formats are read with the declared schema in
     ``FAILFAST`` mode, so a malformed row stops the read.
     """
-    declared = SCHEMAS[name]
+    declared = COMPLETE_SCHEMAS[name]
     path = f"{source_dir.rstrip('/')}/{name}.{fmt}"
     if fmt == "parquet":
         check_files(spark, path, declared, name)

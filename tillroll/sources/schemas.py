@@ -101,6 +101,26 @@ OPTIONAL_SCHEMAS: dict[str, StructType] = {
         " p_discount_active string"),
 }
 
+# The same extracts where a delivery must be complete: every column, in order.
+COMPLETE_SCHEMAS: dict[str, StructType] = {
+    **SCHEMAS,
+    "catalog_sales": _schema(
+        "cs_order_number bigint, cs_item_sk bigint, cs_sold_date_sk bigint,"
+        " cs_bill_customer_sk bigint, cs_ship_customer_sk bigint,"
+        " cs_call_center_sk bigint, cs_ship_mode_sk bigint, cs_promo_sk bigint,"
+        " cs_quantity int, cs_list_price money, cs_net_paid money,"
+        " cs_net_profit money"),
+    "web_returns": _schema(
+        "wr_order_number bigint, wr_item_sk bigint, wr_returned_date_sk bigint,"
+        " wr_refunded_customer_sk bigint, wr_reason_sk bigint,"
+        " wr_return_quantity int, wr_return_amt money, wr_net_loss money"),
+    "promotion": _schema(
+        "p_promo_sk bigint, p_promo_id string, p_promo_name string,"
+        " p_cost decimal15, p_channel_dmail string, p_channel_email string,"
+        " p_channel_tv string, p_discount_active string"),
+    "reason": _schema("r_reason_sk bigint, r_reason_id string, r_reason_desc string"),
+}
+
 # Dimensions whose row count does not grow with the data (a calendar, a
 # store list, warehouses, every demographic combination).  Only these are
 # broadcast unconditionally; growing dimensions are left to the planner's

@@ -10,6 +10,7 @@ table are not guarded against.
 
 from __future__ import annotations
 
+import json
 import logging
 import uuid
 from concurrent.futures import ThreadPoolExecutor
@@ -17,6 +18,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 LAYERS = ("bronze", "silver", "gold")
 
@@ -117,7 +119,13 @@ class Warehouse:
 
     # -- reads ----------------------------------------------------------
     def read(self, layer: str, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(layer, name))
+        """The stored rows; a partitioned table without any keeps its schema too."""
+        path = self.path(layer, name)
+        fs, noted = self._fs(f"{path}/_schema")
+        if fs.exists(noted) and not any("=" in st.getPath().getName() for st in fs.listStatus(noted.getParent())):
+            schema = StructType.fromJson(json.loads(self.spark.read.text(f"{path}/_schema/*").first()[0]))
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.parquet(path)
 
     # -- writes ---------------------------------------------------------
     def _write(self, df: DataFrame, path: str, mode: str,
@@ -134,7 +142,12 @@ class Warehouse:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        return int(obs.get["rows"])
+        rows = int(obs.get["rows"])
+        if partition_by and not rows:  # no partition, so no file that tells the schema
+            fields = sorted(df.schema.fields, key=lambda f: f.name in partition_by)
+            self.spark.createDataFrame([(StructType(fields).json(),)], "schema string").coalesce(1).write.mode(
+                "overwrite").text(f"{path}/_schema")
+        return rows
 
     @staticmethod
     def _reads(df: DataFrame, target: str) -> bool:
@@ -165,6 +178,15 @@ class Warehouse:
             fs.delete(old, True)
         self._made.add(target)
 
+    def set_aside(self, layer: str, name: str, partition: str) -> None:
+        """Take one partition folder out of a table; it is kept below ``_replaced``."""
+        fs, old = self._fs(f"{self.path(layer, name)}/{partition}")
+        kept = self._fs(f"{self.root}/_replaced/{layer}/{name}-{uuid.uuid4().hex[:8]}/{partition}")[1]
+        fs.mkdirs(kept.getParent())
+        if not fs.rename(old, kept):
+            raise OSError(f"cannot move {old} aside")
+        self.spark.catalog.refreshByPath(self.path(layer, name))
+
     def write(self, df: DataFrame, layer: str, name: str, mode: str = "ignore",
               partition_by: list[str] | None = None) -> WriteResult:
         """Write ``df`` as a layer table and report its row count.
@@ -245,7 +267,7 @@ class Warehouse:
 
 def merge_rows(target: DataFrame, source: DataFrame, keys: list[str],
                update_columns: list[str] | None = None) -> DataFrame:
-    """Upsert as a DataFrame: one full outer join on ``keys``."""
+    """Upsert as a DataFrame: one full outer join on ``keys``, which ``source`` must not repeat."""
     columns = target.columns
     updates = set(update_columns or [c for c in columns if c not in keys])
     t = target.select([F.col(c).alias(f"t__{c}") for c in columns]

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tillroll.operators import scd
 from tillroll.plans.customers import KEY, TRACKED
 from tillroll.session import run_dir
+from tillroll.sources.schemas import SCHEMAS
 from tillroll.sources.sinks import Warehouse
 from tillroll.streaming.common import read_stream, run_until_caught_up
 
@@ -33,8 +34,10 @@ def apply_changes(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
 
     The log is partitioned by key bucket and batch id: a replayed batch
     rewrites exactly its own partitions, and rebuilding the touched keys
-    reads only their buckets.
+    reads only their buckets.  An empty batch changes nothing.
     """
+    if batch.isEmpty():
+        return
     logged = batch.withColumns({"_bucket": key_bucket(), "batch_id": F.lit(batch_id)})
     wh.write(logged, "bronze", "customer_change_log", "append_partition",
              partition_by=["_bucket", "batch_id"])
@@ -78,4 +81,7 @@ def stream_customer_scd2_job(spark: SparkSession, source_dir: str,
     wh = Warehouse(spark, root)
     run_until_caught_up(start_customer_stream(spark, source_dir, wh,
                                               f"{root}/_checkpoints/scd2"))
+    if not wh.exists("silver", "customer_history"):  # no change has arrived yet
+        none = spark.createDataFrame([], SCHEMAS["customer_changes"])
+        return scd.scd2_history(none, KEY, TRACKED)
     return wh.read("silver", "customer_history").drop("_bucket")
