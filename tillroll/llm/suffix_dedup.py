@@ -289,8 +289,8 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     a character.  Strings repeat wherever they start twice, in one document or
     two, overlapping or not, but never across documents.  A null text is empty.
     """
-    if length <= BLOCK:
-        raise ValueError(f"length must be over {BLOCK}")
+    if not BLOCK < length <= 1000:  # what rolling hashes are safe for
+        raise ValueError(f"length must be over {BLOCK} and at most 1000")
     # What was found is zipped to the texts, which are read three times.  From
     # written files they come in the same order each time, whatever is lost.
     source = texts.stored(docs.select("doc_id", docs["text"].cast("string").alias("text")), "suffixes").rdd.map(tuple)

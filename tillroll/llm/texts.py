@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -67,9 +68,12 @@ class SpanHash:
     """64-bit hashes of any byte spans of one buffer, from one prefix sum.
 
     The hash is a polynomial over random byte values, taken modulo 2**64 and
-    then mixed; equal spans have equal hashes wherever they lie.
+    then mixed; equal spans have equal hashes wherever they lie.  Some patterns
+    of over 1,000 bytes defeat such a polynomial, so longer spans are hashed whole.
     """
 
+    LONG = 512
+
     STEP = 0x9E3779B97F4A7C15
     BYTES = np.random.default_rng(20).integers(1, 2**63, (2, 256), dtype=np.uint64)
     powers = inverses = np.zeros(0, np.uint64)
@@ -82,14 +86,18 @@ class SpanHash:
                 table = np.full(size, step, np.uint64)
                 table[0] = 1
                 setattr(cls, name, np.multiply.accumulate(table))
+        self.data, self.lane = data, lane
         self.sums = np.zeros(n, np.uint64)
         np.cumsum(self.BYTES[lane][data] * cls.powers[:n - 1], out=self.sums[1:])
 
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return mixed((self.sums[ends] - self.sums[starts]) * SpanHash.inverses[starts])
+        hashes = mixed((self.sums[ends] - self.sums[starts]) * SpanHash.inverses[starts])
+        for i in np.flatnonzero(ends - starts > self.LONG):
+            hashes[i] = xxhash.xxh3_64_intdigest(self.data[starts[i]:ends[i]], self.lane)
+        return hashes
 
     def rolling(self, length: int) -> np.ndarray:
-        """Hashes of all spans of ``length`` bytes, by where they start."""
+        """Hashes of all spans of ``length`` bytes (1,000 at most), by where they start."""
         sums = self.sums[length:] - self.sums[:-length]
         return mixed(sums * SpanHash.inverses[:len(sums)])
 
