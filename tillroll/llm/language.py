@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tillroll.llm import texts
 
 UNDETERMINED = "und"
-#: Phrases end at the latest after so many letters, for texts to be parsed side by side.
+#: Letters of a stretch that is parsed beside others.
 STRETCH = 512
 
 
@@ -100,8 +100,27 @@ class Parser:
             self.roots.append(root)
         self.table = np.concatenate(tables)
 
+    def parsed(self, code: np.ndarray, start: np.ndarray, size: np.ndarray, state: np.ndarray):
+        """Phrases that end in each stretch of ``code``, per language, and the states after it."""
+        order = np.argsort(-size, kind="stable")
+        start, size, state = start[order], size[order], state[:, order]
+        ended = np.zeros(state.shape, np.int32)
+        active = np.searchsorted(-size, -np.arange(size[0] if len(size) else 0), "left")
+        for k, n in enumerate(active):
+            to = self.table[state[:, :n] + code[start[:n] + k]]
+            new = to < 0
+            ended[:, :n] += new
+            state[:, :n] = np.where(new, ~to, to)
+        back = np.argsort(order)
+        return ended[:, back], state[:, back]
+
     def phrases(self, text: pa.Array) -> np.ndarray:
-        """Phrases per text and language; 0 where a text has no letter."""
+        """Phrases per text and language; 0 where a text has no letter.
+
+        Stretches of a text are parsed side by side as if each began a phrase.  Where the
+        stretch before ended in another state, the next is parsed again from there, until
+        all fit; so phrases run on over the cuts.
+        """
         point, at = letters(text)
         code = self.code[point]
         sizes = np.diff(at)
@@ -109,17 +128,15 @@ class Parser:
         row = np.repeat(np.arange(len(sizes)), count)
         start = at[row] + (np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)) * STRETCH
         size = np.minimum(at[row + 1] - start, STRETCH)
-        order = np.argsort(-size, kind="stable")
-        row, start, size = row[order], start[order], size[order]
         state = np.repeat(np.array(self.roots, np.int32)[:, None], len(row), 1)
-        ended = np.ones(state.shape, np.int32)
-        active = np.searchsorted(-size, -np.arange(size[0] if len(size) else 0), "left")
-        for k, n in enumerate(active):
-            to = self.table[state[:, :n] + code[start[:n] + k]]
-            new = to < 0
-            ended[:, :n] += new
-            state[:, :n] = np.where(new, ~to, to)
-        return np.stack([np.bincount(row, e, len(sizes)) for e in ended], 1)
+        ended, after, again = np.zeros(state.shape, np.int32), state.copy(), np.arange(len(row))
+        while len(again):
+            ended[:, again], after[:, again] = self.parsed(code, start[again], size[again], state[:, again])
+            goes_on = again[again + 1 < len(row)] + 1
+            goes_on = goes_on[row[goes_on] == row[goes_on - 1]]
+            again = goes_on[(state[:, goes_on] != after[:, goes_on - 1]).any(0)]
+            state[:, again] = after[:, again - 1]
+        return np.stack([np.bincount(row, e, len(sizes)) for e in ended], 1) + (sizes > 0)[:, None]
 
 
 @lru_cache(maxsize=2)
