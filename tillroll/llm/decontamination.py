@@ -10,8 +10,10 @@ of question and answer must be found in the document.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.llm import texts
 
-#: Bytes of item text in one index, which is sent to all executors; more
-#: items make more indexes, each searched with all documents.
-INDEX_BYTES = 8 << 20
+#: Words of the items in one index, which is sent to all executors; more items make
+#: more indexes, each searched with all documents.  Weights count over all items.
+INDEX_WORDS = 1 << 20
 #: Postings that share a largest weight.
 BLOCK = 16
 #: An item's postings of terms in more than this share of all items only add to
@@ -35,11 +37,37 @@ K1, B = 1.2, 0.75
 FOUND = "item_id long, bm25 double, question_overlap double, answer_overlap double, overlap double"
 
 
+#: Scripts that leave no gaps between words: each of their characters is a word.
+UNSPACED = ((0xE00, 0xEFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3040, 0x30FF), (0x3400, 0x4DBF),
+            (0x4E00, 0x9FFF), (0xF900, 0xFAFF), (0x20000, 0x3FFFF))
+
+
+@lru_cache(maxsize=1)
+def _kinds() -> np.ndarray:
+    """For every character whether it is a gap (0), part of a word (1) or a word by itself (2)."""
+    kinds = np.array([chr(i).isalnum() or unicodedata.category(chr(i))[0] == "M" for i in range(0x110000)], np.uint8)
+    for first, last in UNSPACED:
+        kinds[first:last + 1] *= 2
+    return kinds
+
+
 def word_hashes(text: pa.Array):
     """Hash and row of every word; case and punctuation don't count."""
     data, at = texts.raw(pc.utf8_lower(text))
-    start, end, row = texts.words(data, at, texts.PUNCTUATION)
-    return texts.SpanHash(data)(start, end), row
+    if not len(data) or data.max() < 128:
+        start, end, row = texts.words(data, at, texts.PUNCTUATION)
+        return texts.SpanHash(data)(start, end), row
+    head = np.flatnonzero((data & 0xC0) != 0x80)
+    kind = _kinds()[np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)]
+    size = np.diff(head, append=len(data))
+    inside = np.repeat(kind > 0, size)
+    breaks = np.ones(len(data) + 1, bool)
+    breaks[1:-1] = ~inside[:-1] | ~inside[1:]
+    breaks[at] = True
+    alone = kind == 2
+    breaks[head[alone]] = breaks[(head + size)[alone]] = True
+    start, end = np.flatnonzero(inside & breaks[:-1]), np.flatnonzero(inside & breaks[1:]) + 1
+    return texts.SpanHash(data)(start, end), np.searchsorted(at, start, "right") - 1
 
 
 def shingles(words: np.ndarray, size: int) -> np.ndarray:
@@ -59,18 +87,23 @@ class Item:
     """The first word of the answer."""
 
 
+class Rarity:
+    """In how many of all items each term stands, and their mean length."""
+
+    def __init__(self, items: list[Item]) -> None:
+        self.n, self.mean = len(items), max(float(np.mean([len(x.words) for x in items])), 1.0)
+        self.terms, self.count = np.unique(np.concatenate([np.unique(x.words) for x in items]), return_counts=True)
+
+    def of(self, terms: np.ndarray) -> np.ndarray:
+        return self.count[np.searchsorted(self.terms, terms)]
+
+
 class Index:
     """Inverted index of benchmark items with BM25 weights."""
 
-    def __init__(self, items: list[tuple[int, str, str]], threshold: float) -> None:
+    def __init__(self, items: list[Item], threshold: float, every: Rarity) -> None:
         self.threshold = threshold
-        distinct: dict[tuple[bytes, int], Item] = {}
-        for i, question, answer in items:
-            words, row = word_hashes(pa.array([question, answer], pa.string()))
-            if len(words):
-                answer_at = int((row == 0).sum())
-                distinct.setdefault((words.tobytes(), answer_at), Item([], words, answer_at)).ids.append(i)
-        self.items = list(distinct.values())
+        self.items = items
         n = len(self.items)
         size = np.array([len(x.words) for x in self.items])
         self.width = int(size.max(initial=1))
@@ -81,8 +114,9 @@ class Index:
         term, self.item = pair // max(n, 1), pair % max(n, 1)
         self.count = np.bincount(term, minlength=len(self.terms))
         self.start = np.append(0, np.cumsum(self.count))
-        rarity = np.log1p((n - self.count + 0.5) / (self.count + 0.5))[term]
-        length = K1 * (1 - B + B * size / max(size.mean() if n else 1, 1))
+        known = every.of(self.terms)
+        rarity = np.log1p((every.n - known + 0.5) / (known + 0.5))[term]
+        length = K1 * (1 - B + B * size / every.mean)
         weight = rarity * times * (K1 + 1) / (times + length[self.item])
         self.weight = weight / np.bincount(self.item, weight, n)[self.item]
         self.blocks = [[(int(self.item[min(b + BLOCK, e) - 1]), float(self.weight[b:min(b + BLOCK, e)].max()))
@@ -90,10 +124,10 @@ class Index:
         self.most = np.array([max(m for _, m in b) for b in self.blocks])
         # The postings that make candidates: of rare terms, and of an item's rarest
         # ones until the others weigh less than half the threshold.
-        order = np.lexsort((-self.count[term], self.item))
+        order = np.lexsort((-known[term], self.item))
         held = np.cumsum(self.weight[order])
         before = np.append(0, held)[np.searchsorted(self.item[order], self.item[order])]
-        makes = self.count[term] <= max(COMMON * n, 1)
+        makes = known[term] <= max(COMMON * every.n, 1)
         makes[order] |= held - before >= threshold / 2
         self.rest = np.bincount(self.item, self.weight * ~makes, n)
         self.makes = np.flatnonzero(makes)
@@ -205,17 +239,33 @@ def question_and_answer(text: str) -> tuple[str, str]:
     return (text[:cut], text[cut:]) if cut > 1 else (text, "")
 
 
-def indexes(items: DataFrame, threshold: float) -> Iterator[Index]:
-    """Indexes of at most ``INDEX_BYTES`` of items each (one item at least)."""
-    held, size = [], 0
+def distinct_items(items: DataFrame) -> list[Item]:
+    """The words of all items, each distinct text once.  A benchmark doesn't grow with the corpus."""
+    distinct: dict[tuple[bytes, int], Item] = {}
     for row in items.where("item_id is not null and text is not null").select("item_id", "text").toLocalIterator():
-        if held and size + len(row["text"]) * 4 > INDEX_BYTES:
-            yield Index(held, threshold)
+        words, part = word_hashes(pa.array(question_and_answer(row["text"]), pa.string()))
+        if len(words):
+            answer_at = int((part == 0).sum())
+            distinct.setdefault((words.tobytes(), answer_at), Item([], words, answer_at)).ids.append(row["item_id"])
+    return list(distinct.values())
+
+
+def indexes(items: DataFrame, threshold: float) -> Iterator[Index]:
+    """Indexes of at most ``INDEX_WORDS`` words each (one item at least).
+
+    Weights are those of one index over all items, so it doesn't matter which share one.
+    """
+    distinct = distinct_items(items)
+    if not distinct:
+        return
+    every, held, size = Rarity(distinct), [], 0
+    for item in distinct:
+        if held and size + len(item.words) > INDEX_WORDS:
+            yield Index(held, threshold, every)
             held, size = [], 0
-        held.append((row["item_id"], *question_and_answer(row["text"])))
-        size += len(row["text"]) * 4
-    if held:
-        yield Index(held, threshold)
+        held.append(item)
+        size += len(item.words)
+    yield Index(held, threshold, every)
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.5, words: int = 5,
@@ -257,8 +307,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.5, words:
                         [pa.array(columns[0], batch.schema.field(0).type), pa.array(columns[1], pa.int64()),
                          *(pa.array(c, pa.float64()) for c in columns[2:])], names=schema.names)
 
-        part = docs.select("doc_id", docs["text"].cast("string")).mapInArrow(search, schema)
-        found = part if found is None else found.union(part)
+        leaks = docs.select("doc_id", docs["text"].cast("string")).mapInArrow(search, schema)
+        found = leaks if found is None else found.union(leaks)
     return docs.sparkSession.createDataFrame([], schema) if found is None else found
 
 
