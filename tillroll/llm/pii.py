@@ -124,10 +124,19 @@ class Words:
         i = np.arange(max(len(self.doc) - 1, 0))
         near = (self.doc[1:] == self.doc[:-1]) & (self.start[1:] - self.end[:-1] <= 1)
         self.chain = np.stack([i[near], i[near] + 1])
-        # Each word is linked to the next alike, which joins all of them.
+        # Each word and the next alike tell how alike words agree.
         order = np.lexsort((self.start, self.alike, self.doc))
         same = (np.diff(self.alike[order]) == 0) & (np.diff(self.doc[order]) == 0)
         self.skip = np.stack([order[:-1][same], order[1:][same]]) if len(order) else self.chain
+        # All alike in a document hang on one node beyond the words, however many they are.
+        group = np.zeros(len(order), np.int64)
+        group[order] = np.cumsum(np.append(True, ~same)[:len(order)]) - 1
+        # Their shapes say the same thing, so together they count as one.
+        self.weight = np.ones(len(order))
+        if len(order):
+            self.weight[self.label == 0] /= np.bincount(group, self.label == 0)[group[self.label == 0]]
+        several = np.flatnonzero(np.bincount(group)[group] > 1) if len(order) else order
+        self.shared = np.stack([several, len(order) + group[several]])
 
 
 def learn(found: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -137,52 +146,64 @@ def learn(found: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     would by themselves; the counts are a small table however many documents.
     """
     def count(batches):
-        total = np.zeros(SHAPES * LABELS + 2 * LABELS**2, np.int64)
+        total = np.zeros(SHAPES * LABELS + 2 * LABELS**2)
         for batch in batches:
             w = Words(batch.column(0))
             pairs = [w.label[a] * LABELS + w.label[b] for a, b in (w.chain, w.skip)]
-            total += np.concatenate([np.bincount(w.shape * LABELS + w.label, minlength=SHAPES * LABELS),
+            total += np.concatenate([np.bincount(w.shape * LABELS + w.label, w.weight, SHAPES * LABELS),
                                      *(np.bincount(p, minlength=LABELS**2) for p in pairs)])
         at = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], names=["at", "n"])
 
-    total = np.full(SHAPES * LABELS + 2 * LABELS**2, 0.5)
-    for at, n in found.select("words").mapInArrow(count, "at long, n long").groupBy("at").agg(F.sum("n")).collect():
+    total = np.zeros(SHAPES * LABELS + 2 * LABELS**2)
+    for at, n in found.select("words").mapInArrow(count, "at long, n double").groupBy("at").agg(F.sum("n")).collect():
         total[at] += n
     shapes, chain, skip = np.split(total, [SHAPES * LABELS, SHAPES * LABELS + LABELS**2])
-    shapes = shapes.reshape(SHAPES, LABELS)
+    shapes = shapes.reshape(SHAPES, LABELS) + 0.5
 
     def together(pairs: np.ndarray) -> np.ndarray:
         pairs = pairs.reshape(LABELS, LABELS)
         pairs = (pairs + pairs.T) / 2
-        alone = pairs.sum(1) / pairs.sum()
-        return np.log(pairs / pairs.sum() / np.outer(alone, alone))
+        alone = (pairs.sum(1) + 0.5) / (pairs.sum() + 0.5 * LABELS)
+        chance = np.outer(alone, alone)  # one more pair, dealt by chance, leaves no count at 0
+        return np.log((pairs + chance) / (pairs.sum() + 1) / chance)
 
     return np.log(shapes / shapes.sum(1, keepdims=True)), together(chain), together(skip)
 
 
-def beliefs(words: Words, potentials: tuple[np.ndarray, np.ndarray, np.ndarray], rounds: int = 20) -> np.ndarray:
-    """Probability of each label for each word after ``rounds`` of message passing."""
+def beliefs(words: Words, potentials: tuple[np.ndarray, np.ndarray, np.ndarray], change: float = 1e-3,
+            rounds: int = 1000) -> np.ndarray:
+    """Probability of each label for each word.
+
+    Messages pass until none changes by ``change``; fields in which they never settle end
+    after ``rounds``.
+    """
     shapes, chain, skip = potentials
-    own = shapes[words.shape].copy()
-    known = words.label > 0
+    n = len(words.doc)
+    own = np.zeros((2 * n, LABELS))  # the second half: what like words share
+    own[:n] = shapes[words.shape] * words.weight[:, None]
+    known = np.flatnonzero(words.label > 0)
     own[known] = -50.0
     own[known, words.label[known]] = 0.0
-    (a, b), n_chain = np.concatenate([words.chain, words.skip], 1), words.chain.shape[1]
+    (a, b), n_chain = np.concatenate([words.chain, words.shared], 1), words.chain.shape[1]
     source, target = np.concatenate([a, b]), np.concatenate([b, a])
     pair = np.where((np.arange(len(a)) < n_chain)[:, None, None], chain, skip)
     pair = np.concatenate([pair, pair])
     back = np.roll(np.arange(len(source)), len(a))
     message = np.zeros((len(source), LABELS))
-    for _ in range(rounds):
+    for _ in range(rounds if len(a) else 0):
         total = own.copy()
         np.add.at(total, target, message)
         sent = (total[source] - message[back])[:, :, None] + pair
         top = sent.max(1)
         new = top + np.log(np.exp(sent - top[:, None]).sum(1))
-        message = 0.5 * message + 0.5 * (new - new.max(1, keepdims=True))
+        step = 0.5 * (new - new.max(1, keepdims=True) - message)
+        message += step
+        if np.abs(step).max() < change:
+            break
     total = own
     np.add.at(total, target, message)
+    total = total[:n]
     total = np.exp(total - total.max(1, keepdims=True))
     return total / total.sum(1, keepdims=True)
 
