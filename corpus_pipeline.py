@@ -15,12 +15,30 @@ from pyspark.sql import functions as F
 from tillroll.llm import bpe, decontamination, language, secrets, simhash, texts
 
 
+#: Score from which the language found in a text outranks the one given; 0.5 is a tie.
+CLEAR = 0.55
+
+
+def named_apart(docs: DataFrame, *added: str) -> tuple[DataFrame, dict[str, str]]:
+    """``docs`` with columns named like an operator's own out of the way, and where each column is."""
+    places = {c: f"_given_{c}" if c.lower() in added else c for c in docs.columns}
+    return docs.withColumnsRenamed({c: to for c, to in places.items() if c != to}), places
+
+
 def known_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents with letters, whether or not there are labels to tell languages by."""
+    """Documents in some language, with ``lang`` set to what their texts clearly are.
+
+    Where the texts leave it open, ``lang`` stays, or is the likeliest language if it was
+    missing.  Texts without letters go.  Without labels to learn from, all others stay as they are.
+    """
     learn = F.crc32(F.col("doc_id").cast("string")) % 4 != 2
-    found = language.identify(docs.withColumnRenamed("lang", "given"), learn, "given")
-    return (found.where((F.col("lang_pred") != language.UNDETERMINED) | F.col("text").rlike(r"\p{L}"))
-            .withColumnRenamed("given", "lang").select(*docs.columns))
+    apart, places = named_apart(docs, "lang", "lang_pred", "score")
+    found = language.identify(apart, learn, places["lang"])
+    told = F.when(F.col("lang_pred") != language.UNDETERMINED, F.col("lang_pred"))
+    given = F.col(places["lang"])
+    lang = F.when(F.col("score") >= CLEAR, F.coalesce(told, given)).otherwise(F.coalesce(given, told))
+    return found.where(told.isNotNull() | F.col("text").rlike(r"\p{L}")).select(
+        *[(lang if c == "lang" else F.col(to)).alias(c) for c, to in places.items()])
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -38,9 +56,11 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 
 def without_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """All documents, with every secret in their texts replaced by a mark."""
-    found = secrets.find_secrets(docs)
+    apart, places = named_apart(docs, "found")
+    found = secrets.find_secrets(apart)
     text = F.when(F.size("found") > 0, secrets.redacted(F.col("text"), F.col("found"))).otherwise(F.col("text"))
-    return found.withColumn("text", text).withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
+    clean = found.withColumn("text", text).withColumn("n_chars", F.char_length("text").cast("long"))
+    return clean.select(*[F.col(to).alias(c) for c, to in places.items()])
 
 
 def encoded(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
