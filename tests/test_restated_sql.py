@@ -7,7 +7,7 @@ import pytest
 
 from conftest import compare_with_sql
 from tillroll.plans import (
-    baskets, configured, customers, etl, gold, kpis, landing, maintenance, metrics,
+    baskets, configured, customers, etl, gold, identity, kpis, landing, maintenance, metrics,
     quarantine, returns, scorecard, shopping, silver, stockouts,
 )
 
@@ -52,7 +52,7 @@ CASES = [
     (shopping, "customer_cohort_retention"), (shopping, "active_customers"),
     (baskets, "mart_product_affinity"), (stockouts, "inventory_stockouts"),
     (metrics, "metrics_by_dimension"), (landing, "bronze_layer_load"),
-    (silver, "fct_catalog_sales_clean"),
+    (silver, "fct_catalog_sales_clean"), (identity, "customer_identity_resolution"),
 ]
 
 ORDERED = {"scorecard_monthly_trend", "scorecard_channel_distribution",

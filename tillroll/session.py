@@ -34,14 +34,14 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder, as named by ``spark.checkpoint.dir``.
 
     Written tables and stream checkpoints live below it so that they survive
-    the loss of any executor.  Without that setting the session's table
-    warehouse (``spark.sql.warehouse.dir``), the place the cluster keeps its
-    managed tables, is used instead.
+    the loss of any executor.  A local session without that setting uses its
+    table warehouse instead; on a cluster that folder may exist on one machine
+    only, so there the setting is required.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
-    if not path:
+    if not path and spark.sparkContext.master.startswith("local"):
         path = spark.conf.get("spark.sql.warehouse.dir", None)
     if not path:
         raise RuntimeError(
@@ -63,3 +63,30 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     path = run_dir(df.sparkSession, job)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+class Scratch:
+    """Named intermediate tables of one job in the shared folder.
+
+    Storing a table under a name that is taken deletes the earlier one, after the new one
+    is complete.  Loops thus hold one copy of their state.  Only folders made by the same
+    object are ever deleted.
+    """
+
+    def __init__(self, spark: SparkSession, job: str) -> None:
+        self.spark, self.job = spark, job
+        self._folders: dict[str, str] = {}
+
+    def store(self, df: DataFrame, name: str) -> DataFrame:
+        """``df`` written once and read back; it must not be read under this name later on."""
+        path = run_dir(self.spark, f"{self.job}-{name}")
+        df.write.parquet(path)
+        self.drop(name)
+        self._folders[name] = path
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def drop(self, *names: str) -> None:
+        """Delete tables that no result reads any more."""
+        for path in filter(None, (self._folders.pop(name, None) for name in names)):
+            folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
