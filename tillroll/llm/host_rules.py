@@ -97,10 +97,11 @@ def judge(docs: DataFrame, host: str = "source", max_rate: float = 0.5) -> DataF
     """
     named = docs.select("doc_id", "text", F.coalesce(docs[host].cast("string"), F.lit("")).alias("host"))
     measured = texts.stored(texts.with_columns(named, measure, MEASURES, ["doc_id", "host"]), "host-rules")
-    rates = host_rates(measured)
     bad = F.greatest(*[F.col(f"{k}_rate") for k in RULES]) > max_rate
+    # Stored before the join, so that the documents of a very large host are split over tasks.
+    verdicts = texts.stored(host_rates(measured).select("host", bad.alias("host_rejected")), "host-verdicts")
     failed = F.expr(" or ".join(f"({RULES[k]})" for k in DOCUMENT_RULES))
-    return (measured.join(rates.select("host", bad.alias("host_rejected")), "host")
+    return (measured.join(verdicts, "host")
             .withColumn("base_failed", failed)
             .withColumn("kept", ~F.col("base_failed") & ~F.col("host_rejected"))
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",

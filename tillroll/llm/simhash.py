@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import texts
-from tillroll.llm.components import components
+from tillroll.operators.components import connected
 
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 #: Fingerprints that one task compares with each other; fuller buckets are split.
@@ -178,7 +178,7 @@ def group_near_copies(docs: DataFrame, words: int = 4, distance: int = 4) -> Dat
         texts.with_columns(docs.select("doc_id", "text"), lambda t: fingerprints(t, words),
                            "fingerprint long", ["doc_id"]), "simhash")
     distinct = texts.stored(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("id")), "simhash-distinct")
-    roots = components(close_pairs(distinct, distance), "simhash-links")
+    roots = connected(close_pairs(distinct, distance), "simhash-links")
     groups = (distinct.join(roots, distinct["id"] == roots["node"], "left")
               .select("fingerprint", F.coalesce("root", "id").alias("component_id")))
     return marked.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
