@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import bpe, decontamination, language, secrets, simhash, texts
+from tillroll.session import Scratch
 
 
 #: Score from which the language found in a text outranks the one given; 0.5 is a tie.
@@ -81,6 +82,7 @@ STAGES = [
 def run(spark: SparkSession, source_dir: str) -> DataFrame:
     """Token ids of all documents that pass every stage."""
     docs = texts.documents(spark, source_dir)
-    for name, stage in STAGES:
-        docs = texts.stored(stage(spark, docs, source_dir), f"corpus-{name.replace(' ', '-')}")
+    kept = Scratch(spark, "corpus")  # holds one stage's documents at a time
+    for _, stage in STAGES:
+        docs = kept.store(stage(spark, docs, source_dir), "documents")
     return docs
