@@ -9,9 +9,10 @@ from collections import Counter
 
 import pytest
 
+from tillroll.plans import erasure
 from tillroll.plans.erasure import erase
 from tillroll.plans.sync import sync
-from tillroll.session import run_dir
+from tillroll.session import run_dir, shared_dir
 from tillroll.sources import Sources, Warehouse
 from tillroll.sources.keyed import KeyedTable, RepeatedKeys
 
@@ -89,6 +90,17 @@ def test_emptied_buckets_go_and_erasure_ends(spark, table):
     assert rows_in(table.read()) == {(None, 1, "n"): 1}
 
 
+@pytest.mark.parametrize("sent_whole", [0, 100])
+def test_erasure_writes_rows_once(spark, table, monkeypatch, sent_whole):
+    monkeypatch.setattr(erasure, "SENT_WHOLE", sent_whole)
+    work = f"{shared_dir(spark)}/tillroll".removeprefix("file://")
+    folders, want = set(os.listdir(work)), rows_in(table.read().where("k IS NULL OR k % 4 > 0"))
+    requests = spark.createDataFrame([(i,) for i in range(0, 40, 4)] + [(None,)], "customer bigint")
+    assert erase(table, requests, ["k"], True) == (101, 101 - want.total(), want.total())
+    assert rows_in(table.read()) == want
+    assert set(os.listdir(work)) == folders  # no other copy of the rows
+
+
 def test_unlinking_keeps_all_else(spark, data_dir):
     sales = Sources(spark, data_dir).web_sales
     table = KeyedTable(Warehouse(spark, run_dir(spark, "erase-test")), "bronze", "web", ["ws_order_number"], buckets=4)

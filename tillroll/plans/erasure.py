@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.session import stored
 from tillroll.sources.keyed import BUCKET, KeyedTable
 
+#: Requests for up to so many customers (16 MB of keys) go to every executor, and no stored row is shuffled.
+SENT_WHOLE = 2_000_000
+
 #: Key by which each table is stored, its customer columns, and whether their rows go.
 CUSTOMER_TABLES = {
     "shopper": ("c_customer_sk", ["c_customer_sk"], True),
@@ -27,6 +31,9 @@ def erase(table: KeyedTable, requests: DataFrame, columns: list[str], delete: bo
     """
     rows, wanted = table.stored_rows(), requests.distinct()
     names = rows.columns
+    few = wanted.count() <= SENT_WHOLE
+    if few:
+        wanted = F.broadcast(wanted)
     for c in columns:
         one = wanted.select(F.col("customer").alias(f"_{c}"))
         rows = rows.join(one, F.col(c) == F.col(f"_{c}"), "left")
@@ -38,13 +45,13 @@ def erase(table: KeyedTable, requests: DataFrame, columns: list[str], delete: bo
         rows = rows.where(~hit)
     else:
         rows = rows.withColumns({c: F.when(F.col(f"_{c}").isNull(), F.col(c)) for c in columns})
-    table.rewrite(rows.select(names), touched)
+    table.rewrite(rows.select(names), touched, clustered=few)
     return sum(r["n"] for r in counts), sum(r["hits"] for r in counts), table.stored_rows().count()
 
 
 def erase_customers(tables: dict[str, KeyedTable], requests: DataFrame) -> DataFrame:
     """Erase ``requests`` from all stored tables; one row of counts per table."""
-    rows = []
+    rows, requests = [], stored(requests.distinct(), "erasure-requests")
     for name, table in tables.items():
         _, columns, delete = CUSTOMER_TABLES[name]
         before, hits, after = erase(table, requests, columns, delete)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillroll.operators.relational import update_where
@@ -42,14 +42,18 @@ class KeyedTable:
     def read(self) -> DataFrame:
         return self.stored_rows().drop(BUCKET)
 
-    def rewrite(self, rows: DataFrame, touched: list[int]) -> None:
-        """Put ``rows`` in the place of all rows of the ``touched`` buckets."""
+    def rewrite(self, rows: DataFrame, touched: list[int], clustered: bool = False) -> None:
+        """Put ``rows`` in the place of all rows of the ``touched`` buckets.
+
+        ``rows`` may read the table and are written once.  ``clustered`` says that they
+        still lie as they were stored, so they need no shuffle.
+        """
         if not touched:
             return
-        rows = stored(rows, f"rewrite-{self.name}")
-        self.wh.write(rows, self.layer, self.name, "append_partition", [BUCKET])
-        left = {r[0] for r in rows.select(BUCKET).distinct().collect()}  # as many as buckets at most
-        for bucket in set(touched) - left:
+        seen = Observation()
+        self.wh.write(rows.observe(seen, F.collect_set(BUCKET).alias("left")),  # as many as buckets at most
+                      self.layer, self.name, "append_partition", [BUCKET], clustered)
+        for bucket in set(touched) - set(seen.get["left"]):
             self.wh.set_aside(self.layer, self.name, f"{BUCKET}={bucket}")
 
     @staticmethod
