@@ -35,6 +35,17 @@ def test_large_baskets_are_paired_whole(spark, monkeypatch):
     assert got == {p: n for p, n in want.items() if n >= 4} and got
 
 
+def test_many_pairs_are_counted_in_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(baskets, "COUNTED_AT_ONCE", 300)
+    rng = random.Random(5)
+    held = [(t, sorted(rng.sample(range(300), 20))) for t in range(150)]
+    want = Counter(p for _, items in held for p in combinations(items, 2))
+    counted = baskets.count_pairs(spark.createDataFrame(held, "basket int, items array<int>"))
+    rows = counted.withColumn("task", F.spark_partition_id()).collect()
+    assert {(r["item_a"], r["item_b"]): r["orders_together"] for r in rows} == want
+    assert max(Counter(r["task"] for r in rows).values()) < 900 < len(want) / 8
+
+
 def test_copies_are_written_out_in_parts(spark, monkeypatch):
     monkeypatch.setattr(quarantine, "COPIES_AT_ONCE", 7)
     df = spark.createDataFrame([("a", 0), ("b", 1), ("c", 7), ("d", 50)], "k string, n bigint")

@@ -12,23 +12,41 @@ from tillroll.sources.readers import Sources
 
 #: Items of one basket that a task pairs with all others of the basket.
 PAIRED_AT_ONCE = 200
+#: Pairs that a task counts, on average; this bounds its memory, however many pairs there are.
+COUNTED_AT_ONCE = 1_000_000
+
+
+def count_pairs(baskets: DataFrame) -> DataFrame:
+    """How many baskets hold both items, from one row per basket with its sorted ``items``.
+
+    Baskets are dealt by how many pairs they make, not by their size, which tells little.
+    The items of a very large basket are dealt over several tasks, each of which pairs
+    its share with the whole basket.
+    """
+    size = F.size("items")
+    made = baskets.agg(F.sum(size.cast("bigint") * (size - 1) / 2)).first()[0] or 0
+    tasks = int(made // COUNTED_AT_ONCE) + 1
+    shares = F.ceil(size / PAIRED_AT_ONCE).cast("int")
+    shared = baskets.select("basket", "items", shares.alias("shares"), F.explode(F.sequence(F.lit(1), shares)).alias("share"))
+    # Several groups per task even out what they hold; a task counts each group without a shuffle of pairs.
+    dealt = shared.withColumn("part", F.pmod(F.xxhash64("basket", "share"), F.lit(8 * tasks))).repartition(tasks, "part")
+    firsts = dealt.select("part", "items", F.explode(F.sequence("share", size, "shares")).alias("place"))
+    pairs = firsts.select("part", F.element_at("items", F.col("place")).alias("item_a"),
+                          F.explode(F.slice("items", F.col("place") + 1, size)).alias("item_b"))
+    counted = pairs.groupBy("part", "item_a", "item_b").agg(F.count(F.lit(1)).alias("n"))
+    return (counted.repartition(tasks, "item_a", "item_b").groupBy("item_a", "item_b")
+            .agg(F.sum("n").alias("orders_together")))
 
 
 def frequent_pairs(baskets: DataFrame, min_orders: int) -> DataFrame:
     """Pairs of items in at least ``min_orders`` baskets (``basket``, ``item``, without repeats).
 
     An item in fewer baskets can't be in such a pair and is dropped before any pairing.
-    The items of a very large basket are dealt over several tasks, each of which pairs
-    its share with the whole basket.
     """
     orders = stored(baskets.groupBy("item").agg(F.count(F.lit(1)).alias("orders")).where(F.col("orders") >= min_orders), "item-orders")
-    often = stored(baskets.join(orders.select("item"), "item", "left_semi"), "frequent-items")
-    large = often.groupBy("basket").agg(F.ceil(F.count(F.lit(1)) / PAIRED_AT_ONCE).cast("int").alias("shares")).where("shares > 1")
-    dealt = often.join(large, "basket", "left").withColumn("shares", F.coalesce("shares", F.lit(1)))
-    one = dealt.select("basket", F.col("item").alias("item_a"), F.pmod(F.xxhash64("item"), "shares").cast("int").alias("share"))
-    other = dealt.select("basket", F.col("item").alias("item_b"), F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"))
-    pairs = (one.join(other, ["basket", "share"]).where("item_a < item_b").groupBy("item_a", "item_b")
-             .agg(F.count(F.lit(1)).alias("orders_together")).where(F.col("orders_together") >= min_orders))
+    often = baskets.where("basket IS NOT NULL").join(orders.select("item"), "item", "left_semi")
+    whole = stored(often.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("items")), "frequent-items")
+    pairs = count_pairs(whole).where(F.col("orders_together") >= min_orders)
     for side in "ab":
         pairs = pairs.join(orders.select(F.col("item").alias(f"item_{side}"), F.col("orders").alias(f"orders_{side}")), f"item_{side}")
     return pairs
